@@ -51,11 +51,14 @@ class Lexicon:
                        | (boost.isNotNull() & F.try_element_at(self.negation, w["p2"]).isNotNull()))
             v = (pol * F.coalesce(boost, F.lit(1.0))
                  * F.when(negated, F.lit(-0.5)).otherwise(F.lit(1.0)))
-            return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), v))
+            # greatest/least skip nulls, so clip only the values of sentiment words.
+            return F.when(pol.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), v)))
 
         values = F.filter(F.transform(windows, value), lambda v: v.isNotNull())
         total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
-        return F.when(F.size(values) > 0, total / F.size(values)).otherwise(F.lit(0.0))
+        # Rounded to 12 places so that exact decimal ties (a mean of exactly 0.2,
+        # or 0) compare as ties at the cohort and label thresholds.
+        return F.when(F.size(values) > 0, F.round(total / F.size(values), 12)).otherwise(F.lit(0.0))
 
     def with_polarity(self, df: DataFrame, text: Column | str, out: str = "polarity") -> DataFrame:
         """Add the polarity of ``text``: tokens are computed once into a

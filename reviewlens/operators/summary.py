@@ -69,7 +69,7 @@ def best_bank(df: DataFrame, score="sentiment_score") -> DataFrame:
     """The bank with the highest mean score; ties go to the smallest name."""
     return (bank_sentiment(df, score)
             .filter(F.col("mean_sentiment").isNotNull())
-            .orderBy(F.col("mean_sentiment").desc(), F.col("bank").asc())
+            .orderBy(F.round("mean_sentiment", 12).desc(), F.col("bank").asc())
             .limit(1)
             .select("bank", "mean_sentiment"))
 

@@ -107,7 +107,9 @@ def top_keywords(weights: DataFrame, n: int = 10, by=()) -> DataFrame:
     """Terms with the highest summed weight per corpus (ties by term), ranked."""
     by = list(by)
     scores = weights.groupBy(*by, "term").agg(F.sum("weight").alias("score"))
-    w = Window.partitionBy(*by).orderBy(F.col("score").desc(), F.col("term").asc())
+    # Ranked on the score rounded to 12 places, so sums equal but for the
+    # order of additions count as ties and fall back to the term.
+    w = Window.partitionBy(*by).orderBy(F.round("score", 12).desc(), F.col("term").asc())
     return (scores.withColumn("rank", F.row_number().over(w))
                   .filter(F.col("rank") <= n)
                   .select(*by, "rank", "term", "score"))

@@ -10,6 +10,7 @@ from reviewlens.functions import text as tx
 from reviewlens.operators import cleaning as cl
 from reviewlens.operators import summary as sm
 from reviewlens.queries.common import raw_reviews, records, table
+from reviewlens.queries.sql_parts import WS_CHARS
 
 RAW_COLUMNS = ["reviewId", "userName", "content", "score", "thumbsUpCount", "reviewCreatedVersion",
                "at", "replyContent", "repliedAt", "appVersion", "app_name", "app_id", "ingest_seq"]
@@ -95,3 +96,82 @@ def combine_reviews(spark: SparkSession, base: str) -> DataFrame:
     out = cl.combine_reviews(table(spark, base, "review_exports"), table(spark, base, "scored_reviews"))
     return out.select("bank", "rating", "review_date", "review_text", "review_id", "source",
                       "file_name", "sentiment_score", "sentiment_label")
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+
+READ_RAW_REVIEWS_SQL = "SELECT * FROM store_reviews"
+
+_FIRST_RECORDS = """
+SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY app_id, reviewId ORDER BY ingest_seq) AS _rn
+    FROM store_reviews)
+WHERE _rn = 1"""
+
+DEDUPE_REVIEWS_SQL = _FIRST_RECORDS
+
+FILL_MISSING_SQL = """
+SELECT DISTINCT ingest_seq, coalesce(content, '') AS content,
+       CAST(trunc(coalesce(score, 0)) AS INTEGER) AS score
+FROM store_reviews"""
+
+NORMALIZE_DATES_SQL = 'SELECT DISTINCT ingest_seq, CAST("at" AS DATE) AS review_day FROM store_reviews'
+
+STRIP_TEXT_SQL = f"SELECT DISTINCT ingest_seq, trim(content, {WS_CHARS}) AS content FROM store_reviews"
+
+CLEAN_REVIEWS_SQL = f"""
+SELECT reviewId, userName, trim(coalesce(content, ''), {WS_CHARS}) AS content,
+       CAST(trunc(coalesce(score, 0)) AS INTEGER) AS score, thumbsUpCount, reviewCreatedVersion,
+       CAST("at" AS DATE) AS "at", replyContent, repliedAt, appVersion, app_name, app_id, ingest_seq
+FROM ({_FIRST_RECORDS})"""
+
+PREPARE_EXPORT_SQL = f"""
+SELECT app_name AS bank, score AS rating, "at" AS review_date, content AS review_text,
+       reviewId AS review_id, 'Google Play Store' AS source
+FROM ({CLEAN_REVIEWS_SQL})"""
+
+COERCE_RATING_SQL = """
+SELECT DISTINCT rating AS rating_text,
+       coalesce(TRY_CAST(trunc(TRY_CAST(trim(rating) AS DOUBLE)) AS INTEGER), 0) AS rating
+FROM review_exports"""
+
+LATEST_REVIEWS_SQL = """
+SELECT app_id, rank, reviewId, "at", ingest_seq FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY app_id ORDER BY "at" DESC, ingest_seq) AS INTEGER) AS rank
+    FROM store_reviews)
+WHERE rank <= 400"""
+
+TAG_APPS_SQL = """
+SELECT DISTINCT s.ingest_seq, s.app_id, c.app_name
+FROM store_reviews s JOIN app_catalog c ON c.app_id = s.app_id"""
+
+REVIEW_COUNTS_SQL = """
+SELECT app_name, count(*) AS reviews FROM store_reviews GROUP BY app_name
+UNION ALL
+SELECT NULL, count(*) FROM store_reviews"""
+
+DEDUPE_REPORT_SQL = """
+WITH d AS (SELECT app_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM store_reviews) GROUP BY app_id)
+SELECT s.app_id, count(*) AS raw_rows,
+       count(DISTINCT reviewId) + max(CASE WHEN reviewId IS NULL THEN 1 ELSE 0 END) AS kept_rows,
+       count(*) - (count(DISTINCT reviewId) + max(CASE WHEN reviewId IS NULL THEN 1 ELSE 0 END)) AS removed_rows,
+       count(*) - any_value(d.distinct_rows) AS copy_rows
+FROM store_reviews s JOIN d ON d.app_id = s.app_id
+GROUP BY s.app_id"""
+
+BANK_FROM_FILENAME_SQL = """
+SELECT coalesce(bank,
+         CASE WHEN strpos(file_name, '_reviews_') > 0 THEN split_part(file_name, '_reviews_', 1)
+              WHEN suffix(file_name, '_reviews.csv') THEN left(file_name, length(file_name) - 12)
+              ELSE file_name END) AS bank,
+       rating, review_date, review_text, review_id, source, file_name
+FROM review_exports"""
+
+COMBINE_REVIEWS_SQL = """
+SELECT bank, rating, review_date, review_text, review_id, source, file_name,
+       CAST(NULL AS DOUBLE) AS sentiment_score, CAST(NULL AS VARCHAR) AS sentiment_label
+FROM review_exports
+UNION ALL
+SELECT bank, CAST(rating AS VARCHAR), strftime(review_date, '%Y-%m-%d'), review_text, review_id, source,
+       file_name, sentiment_score, sentiment_label
+FROM scored_reviews"""

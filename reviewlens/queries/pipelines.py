@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.plans import pipelines as pl
+from reviewlens.queries.insights import BIAS_FLAGS_SQL, RECOMMENDATIONS_SQL
+from reviewlens.queries.sentiment import SUMMARY_AGGS_SQL
+from reviewlens.queries.sql_parts import WS_CHARS, polarity_cte
 from reviewlens.queries.common import raw_reviews, table
 from reviewlens.session import new_work_dir
 from reviewlens.sources import writers as wr
@@ -60,3 +63,60 @@ def insights_report(spark: SparkSession, base: str) -> DataFrame:
     out = new_work_dir(spark, "insights")
     return pl.insights_report(table(spark, base, "scored_reviews"), table(spark, base, "lexicon"),
                               table(spark, base, "advice_rules"), out)
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+
+def collected_reviews_sql(cap: int | None) -> str:
+    """Export rows of catalogued apps, optionally the newest ``cap`` per app first."""
+    capped = "TRUE" if cap is None else f"_latest <= {cap}"
+    return f"""
+WITH tagged AS (
+    SELECT s.* EXCLUDE (app_name), c.app_name,
+           row_number() OVER (PARTITION BY s.app_id ORDER BY s."at" DESC, s.ingest_seq) AS _latest
+    FROM store_reviews s JOIN app_catalog c ON c.app_id = s.app_id
+),
+first AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY app_id, reviewId ORDER BY ingest_seq) AS _first
+        FROM tagged WHERE {capped})
+    WHERE _first = 1
+)
+SELECT app_name AS bank, CAST(trunc(coalesce(score, 0)) AS INTEGER) AS rating,
+       CAST("at" AS DATE) AS review_date, trim(coalesce(content, ''), {WS_CHARS}) AS review_text,
+       reviewId AS review_id, 'Google Play Store' AS source
+FROM first"""
+
+
+INGEST_REVIEWS_SQL = collected_reviews_sql(400)
+
+WRITE_REVIEWS_BY_APP_SQL = f"""
+SELECT regexp_replace(bank, '[^\\p{{L}}\\p{{N}}]', '_', 'g') AS folder, bank, count(*) AS reviews
+FROM ({INGEST_REVIEWS_SQL}) GROUP BY bank"""
+
+WRITE_SCORED_TABLE_SQL = "SELECT * FROM scored_reviews"
+
+ANALYZE_SENTIMENT_SQL = f"""
+WITH exports AS MATERIALIZED (
+    SELECT row_number() OVER () AS rid,
+           coalesce(bank, CASE WHEN strpos(file_name, '_reviews_') > 0 THEN split_part(file_name, '_reviews_', 1)
+                               WHEN suffix(file_name, '_reviews.csv') THEN left(file_name, length(file_name) - 12)
+                               ELSE file_name END) AS bank,
+           coalesce(TRY_CAST(trunc(TRY_CAST(trim(rating) AS DOUBLE)) AS INTEGER), 0) AS rating,
+           coalesce(review_text, '') AS review_text
+    FROM review_exports),
+{polarity_cte("exports", "rid", "review_text")},
+scored AS (
+    SELECT e.bank, e.rating,
+           CASE WHEN p.polarity >= 0 THEN 1 ELSE -1 END * (0.5 + abs(p.polarity) / 2) AS sentiment_score,
+           CASE WHEN p.polarity >= 0 THEN 'POSITIVE' ELSE 'NEGATIVE' END AS sentiment_label
+    FROM exports e JOIN polarity p ON p.k = e.rid
+)
+SELECT bank, rating, {SUMMARY_AGGS_SQL}
+FROM scored WHERE bank IS NOT NULL GROUP BY bank, rating"""
+
+INSIGHTS_REPORT_SQL = f"""
+SELECT 'recommendation' AS kind, coalesce(CAST(rule_id AS VARCHAR), 'best_bank') AS item, bank
+FROM ({RECOMMENDATIONS_SQL})
+UNION ALL
+SELECT 'bias', "check", CAST(NULL AS VARCHAR) FROM ({BIAS_FLAGS_SQL}) WHERE flagged"""

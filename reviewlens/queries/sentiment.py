@@ -10,7 +10,9 @@ from reviewlens.operators import cleaning as cl
 from reviewlens.operators import sentiment as se
 from reviewlens.operators import summary as sm
 from reviewlens.operators.models import lexicon_model_loader
+from reviewlens.queries.cleaning import PREPARE_EXPORT_SQL
 from reviewlens.queries.common import raw_reviews, records, table
+from reviewlens.queries.sql_parts import polarity_cte
 
 SUMMARY_COLUMNS = ["bank", "rating", "review_count", "mean_sentiment", "std_sentiment",
                    "min_sentiment", "max_sentiment", "percent_positive"]
@@ -77,3 +79,67 @@ def model_sentiment_inference(spark: SparkSession, base: str) -> DataFrame:
     loader = lexicon_model_loader(table(spark, base, "lexicon"))
     scored = se.classify_with_model(exports, loader, text="review_text", batch_size=32)
     return se.signed_sentiment(scored)
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+
+SUMMARY_AGGS_SQL = """
+       count(sentiment_score) AS review_count, avg(sentiment_score) AS mean_sentiment,
+       stddev_samp(sentiment_score) AS std_sentiment, min(sentiment_score) AS min_sentiment,
+       max(sentiment_score) AS max_sentiment,
+       100.0 * count(*) FILTER (WHERE sentiment_label = 'POSITIVE') / count(*) AS percent_positive"""
+
+SENTIMENT_SUMMARY_SQL = f"""
+SELECT bank, rating, {SUMMARY_AGGS_SQL}
+FROM scored_reviews WHERE bank IS NOT NULL GROUP BY bank, rating"""
+
+SENTIMENT_SUMMARY_PER_FILE_SQL = f"""
+SELECT file_name, bank, rating, {SUMMARY_AGGS_SQL}
+FROM scored_reviews WHERE bank IS NOT NULL GROUP BY file_name, bank, rating"""
+
+BANK_SENTIMENT_SQL = """
+SELECT bank, count(sentiment_score) AS review_count, avg(sentiment_score) AS mean_sentiment
+FROM scored_reviews WHERE bank IS NOT NULL GROUP BY bank"""
+
+BEST_BANK_SQL = """
+SELECT bank, avg(sentiment_score) AS mean_sentiment
+FROM scored_reviews WHERE bank IS NOT NULL GROUP BY bank
+HAVING avg(sentiment_score) IS NOT NULL
+ORDER BY round(mean_sentiment, 12) DESC, bank LIMIT 1"""
+
+_RECORDS = "(SELECT DISTINCT ingest_seq, content FROM store_reviews)"
+
+LEXICON_POLARITY_SQL = f"""
+WITH recs AS {_RECORDS}, {polarity_cte("recs", "ingest_seq", "content")}
+SELECT k AS ingest_seq, polarity FROM polarity"""
+
+CLASSIFY_SENTIMENT_SQL = f"""
+WITH recs AS {_RECORDS}, {polarity_cte("recs", "ingest_seq", "content")}
+SELECT k AS ingest_seq, CASE WHEN polarity >= 0 THEN 'POSITIVE' ELSE 'NEGATIVE' END AS sentiment_label,
+       0.5 + abs(polarity) / 2 AS confidence
+FROM polarity"""
+
+SIGNED_SENTIMENT_SQL = f"""
+WITH recs AS {_RECORDS}, {polarity_cte("recs", "ingest_seq", "content")}
+SELECT k AS ingest_seq,
+       CASE WHEN polarity >= 0 THEN 1 ELSE -1 END * (0.5 + abs(polarity) / 2) AS sentiment_score,
+       CASE WHEN polarity >= 0 THEN 'POSITIVE' ELSE 'NEGATIVE' END AS sentiment_label
+FROM polarity"""
+
+POLARITY_COHORTS_SQL = f"""
+WITH recs AS {_RECORDS}, {polarity_cte("recs", "ingest_seq", "content")}
+SELECT k AS ingest_seq, polarity,
+       CASE WHEN polarity > 0.2 THEN 'positive' WHEN polarity < -0.2 THEN 'negative' ELSE 'neutral' END AS cohort
+FROM polarity"""
+
+RAW_TO_SENTIMENT_SUMMARY_SQL = f"""
+WITH export AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM ({PREPARE_EXPORT_SQL})),
+{polarity_cte("export", "rid", "review_text")},
+scored AS (
+    SELECT e.bank, e.rating,
+           CASE WHEN p.polarity >= 0 THEN 1 ELSE -1 END * (0.5 + abs(p.polarity) / 2) AS sentiment_score,
+           CASE WHEN p.polarity >= 0 THEN 'POSITIVE' ELSE 'NEGATIVE' END AS sentiment_label
+    FROM export e JOIN polarity p ON p.k = e.rid
+)
+SELECT bank, rating, {SUMMARY_AGGS_SQL}
+FROM scored WHERE bank IS NOT NULL GROUP BY bank, rating"""

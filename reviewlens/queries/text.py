@@ -11,6 +11,8 @@ from reviewlens.functions import text as tx
 from reviewlens.operators import terms as tm
 from reviewlens.operators import themes as th
 from reviewlens.queries.common import records, table
+from reviewlens.queries.sql_parts import (WS_RE, content_cte, keyword_tokens_sql, normalized_sql,
+                                          terms_cte, tfidf_cte)
 
 
 def normalize_text(spark: SparkSession, base: str) -> DataFrame:
@@ -112,3 +114,73 @@ def theme_terms(spark: SparkSession, base: str) -> DataFrame:
     """The ten heaviest centroid terms of each theme."""
     model, _ = _themes(spark, base)
     return th.theme_terms(spark, model, 10)
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+
+_RECORDS = "(SELECT DISTINCT ingest_seq, content FROM store_reviews)"
+
+NORMALIZE_TEXT_SQL = f"""
+SELECT ingest_seq, {normalized_sql("content")} AS normalized FROM {_RECORDS}"""
+
+KEYWORD_TOKENS_SQL = f"""
+SELECT ingest_seq, {keyword_tokens_sql("content")} AS tokens FROM {_RECORDS}"""
+
+_RECORD_DOCS = f"WITH recs AS {_RECORDS}, {content_cte('recs', 'ingest_seq', 'content')}"
+
+CONTENT_TOKENS_SQL = f"""
+WITH recs AS {_RECORDS},
+_ct_raw AS (
+    SELECT ingest_seq AS k, unnest(toks) AS tok, generate_subscripts(toks, 1) AS pos
+    FROM (SELECT ingest_seq, string_split_regex({normalized_sql("content")}, '[{WS_RE}]+') AS toks FROM recs)
+),
+kept AS (
+    SELECT k, list(tok ORDER BY pos) AS tokens FROM _ct_raw
+    WHERE length(tok) > 2 AND tok NOT IN (SELECT word FROM stop_words) GROUP BY k
+)
+SELECT r.ingest_seq, coalesce(kept.tokens, []::VARCHAR[]) AS tokens
+FROM recs r LEFT JOIN kept ON kept.k = r.ingest_seq"""
+
+LEMMATIZE_SQL = f"""
+{_RECORD_DOCS}
+SELECT k AS ingest_seq, tokens, cleaned_text FROM lemmatized"""
+
+DROP_EMPTY_TEXT_SQL = f"""
+{_RECORD_DOCS}
+SELECT k AS ingest_seq, cleaned_text FROM lemmatized WHERE cleaned_text <> ''"""
+
+NGRAM_TERMS_SQL = f"""
+{_RECORD_DOCS}, {terms_cte()}
+SELECT k AS ingest_seq, term, count(*) AS count FROM terms GROUP BY k, term"""
+
+VOCABULARY_SQL = f"""
+{_RECORD_DOCS}, {tfidf_cte()}
+SELECT CAST(rank AS INTEGER) AS rank, term, occurrences FROM vocab"""
+
+TFIDF_WEIGHTS_SQL = f"""
+{_RECORD_DOCS}, {tfidf_cte()}
+SELECT k AS ingest_seq, term, weight FROM weights"""
+
+_EXPORT_DOCS = ("WITH exports AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM review_exports), "
+                + content_cte("exports", "rid", "coalesce(review_text, '')"))
+
+_EXPORT_FILE_DOCS = (_EXPORT_DOCS + ", lemmatized_files AS (SELECT l.*, e.file_name FROM lemmatized l "
+                     "JOIN exports e ON e.rid = l.k)")
+
+TOP_KEYWORDS_SQL = f"""
+{_EXPORT_DOCS}, {tfidf_cte()}
+SELECT CAST(rank AS INTEGER) AS rank, term, score FROM (
+    SELECT term, score, row_number() OVER (ORDER BY round(score, 12) DESC, term) AS rank
+    FROM (SELECT term, sum(weight) AS score FROM weights GROUP BY term))
+WHERE rank <= 10"""
+
+TOP_KEYWORDS_PER_FILE_SQL = f"""
+{_EXPORT_FILE_DOCS}, {tfidf_cte("lemmatized_files", "file_name")}
+SELECT c AS file_name, CAST(rank AS INTEGER) AS rank, term, score FROM (
+    SELECT c, term, score, row_number() OVER (PARTITION BY c ORDER BY round(score, 12) DESC, term) AS rank
+    FROM (SELECT c, term, sum(weight) AS score FROM weights GROUP BY c, term))
+WHERE rank <= 10"""
+
+THEME_VOCABULARY_SQL = f"""
+{_EXPORT_DOCS}, {tfidf_cte(features=500)}
+SELECT CAST(rank AS INTEGER) AS rank, term, occurrences FROM vocab"""

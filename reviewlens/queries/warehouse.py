@@ -60,3 +60,23 @@ def rerun_safe_warehouse_load(spark: SparkSession, base: str) -> DataFrame:
         pl.load_warehouse(scored, target, LOAD_TIME, initial_banks=table(spark, base, "banks"),
                           load_id=f"{LOAD_TIME:%Y%m%d%H%M%S}")
     return pl.warehouse_reviews(spark, target)
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+
+UPSERT_BANKS_SQL = """
+WITH names AS (SELECT DISTINCT bank AS name FROM scored_reviews WHERE bank IS NOT NULL),
+new AS (SELECT name FROM names WHERE name NOT IN (SELECT name FROM banks))
+SELECT id, name, country, website, created_at, updated_at FROM banks
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM banks) + row_number() OVER (ORDER BY name) AS id, name,
+       'Ethiopia' AS country, CAST(NULL AS VARCHAR) AS website,
+       TIMESTAMP '2026-01-01 00:00:00' AS created_at, TIMESTAMP '2026-01-01 00:00:00' AS updated_at
+FROM new"""
+
+ATTACH_BANK_ID_SQL = f"""
+WITH upserted AS ({UPSERT_BANKS_SQL})
+SELECT s.bank, min(u.id) AS bank_id
+FROM (SELECT DISTINCT bank FROM scored_reviews WHERE bank IS NOT NULL) s
+JOIN upserted u ON u.name = s.bank
+GROUP BY s.bank"""

@@ -8,11 +8,15 @@ from pyspark.sql import types as T
 
 from reviewlens.schemas import EXPORT_HEADERS, RAW_REVIEW, SCORED_REVIEW
 
-# CSV options that keep commas, doubled quotes, line breaks and backslashes
-# of review text intact. Unquoted empty fields read as null and quoted empty
-# fields ("") as empty text.
+# CSV options that keep commas, doubled quotes, line breaks, backslashes and
+# surrounding spaces of review text intact. Null is written as an unquoted
+# empty field and empty text as "".
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"',
-               "mode": "FAILFAST"}
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# Reading back: only an unquoted empty field is null (the null marker is a
+# character that cannot occur in text), so "" stays empty text.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "mode": "FAILFAST"}
 
 REQUIRED_FOR_SENTIMENT = ("review_text", "rating")
 REQUIRED_FOR_THEMES = ("review_text",)
@@ -29,7 +33,7 @@ def _snake(name: str) -> str:
 
 def _csv_header(spark: SparkSession, path: str, glob: str | None) -> list[str]:
     """Column names of a folder of header CSV files (header line only)."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.csv(path).columns
@@ -51,7 +55,7 @@ def read_reviews_csv(spark: SparkSession, path: str, required=REQUIRED_FOR_SENTI
         raise ValueError(f"review files at {path} lack required columns: {missing}")
     types = {f.name: f.dataType for f in (schema.fields if schema else [])}
     fields = [T.StructField(h, types.get(_snake(h), T.StringType())) for h in header]
-    reader = spark.read.options(**CSV_OPTIONS).schema(T.StructType(fields))
+    reader = spark.read.options(**CSV_READ_OPTIONS).schema(T.StructType(fields))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.csv(path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
 from reviewlens.schemas import EXPORT_HEADERS, SCORED_FILE_REVIEW, WAREHOUSE_BANKS, WAREHOUSE_REVIEWS
-from reviewlens.sources.readers import CSV_OPTIONS
+from reviewlens.sources.readers import CSV_OPTIONS, CSV_READ_OPTIONS
 
 APP_FOLDER = "app"
 
@@ -54,7 +54,7 @@ def read_scored_table(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     """Read back a table written by ``write_table`` with scored-review types."""
     if fmt == "parquet":
         return spark.read.parquet(path)
-    return spark.read.options(**CSV_OPTIONS).schema(SCORED_FILE_REVIEW).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(SCORED_FILE_REVIEW).csv(path)
 
 
 def _ddl(columns) -> str:
