@@ -171,16 +171,31 @@ def sentiment_box_stats(df: DataFrame, by="bank", score="sentiment_score",
 
 
 def approx_sentiment_box_stats(df: DataFrame, by="bank", score="sentiment_score",
-                               accuracy: int = 10_000) -> DataFrame:
-    """Approximate quartiles per bank (rank error about n / accuracy) with
-    bounded memory per group; n is exact."""
+                               accuracy: int = 10_000, grid: int = 1000) -> DataFrame:
+    """Approximate quartiles per bank with bounded memory per group; n is exact.
+
+    One quantile sketch per bank (``percentile_approx``, rank error about
+    n / accuracy) is read at a fixed grid of ``grid`` probabilities. The
+    sketch answers p with the value at rank ceil(p * n); for banks with
+    fewer than ``grid / 2`` scores the grid point that lands on the nearest
+    rank to p * n is used instead, so small banks get exact nearest-rank
+    quartiles and large ones stay within 1% of n in rank.
+    """
     s = F.col(score)
-    q = F.percentile_approx(s, [0.25, 0.5, 0.75], accuracy)
-    return (df.filter(F.col(by).isNotNull() & s.isNotNull())
-              .groupBy(by)
-              .agg(F.count(s).alias("n"), q.alias("_q"))
-              .select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                      F.col("_q")[2].alias("q3")))
+    probs = [i / grid for i in range(1, grid + 1)]
+    g = (df.filter(F.col(by).isNotNull() & s.isNotNull())
+           .groupBy(by)
+           .agg(F.count(s).alias("n"), F.percentile_approx(s, probs, accuracy).alias("_q")))
+    n = F.col("n")
+
+    def quartile(p: float) -> Column:
+        nearest = F.greatest(F.lit(1), F.round(n * p))
+        small = F.ceil(F.lit(float(grid)) * (nearest - 0.5) / n)
+        idx = F.when(n < grid // 2, small).otherwise(F.lit(int(round(p * grid))))
+        return F.element_at(F.col("_q"), idx.cast("int"))
+
+    return g.select(by, "n", quartile(0.25).alias("q1"), quartile(0.5).alias("median"),
+                    quartile(0.75).alias("q3"))
 
 
 BIAS_THRESHOLDS = {"one_star_share": 0.4, "negative_share": 0.6, "mean_review_length": 50.0}
