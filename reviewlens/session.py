@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,8 +55,14 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only when the table is proven small; else leave the
-    choice (shuffle join, or AQE's runtime conversion) to Spark."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    choice (shuffle join, or AQE's runtime conversion) to Spark.
+
+    The candidate is persisted and counted in full, so the count caches it
+    and the join that follows reads the cached rows instead of computing
+    them again.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:

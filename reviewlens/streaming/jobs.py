@@ -4,11 +4,13 @@ Every job keeps its progress and state in a checkpoint folder, so it can be
 stopped and started again (or run with ``availableNow`` as a series of
 incremental batch runs) without losing or repeating a record:
 
-* first-record collection: a state flag per (app, review id) emits each
-  review exactly once, from the lowest ``ingest_seq`` seen; records of any
-  lateness are accepted because no watermark evicts the keys (state grows
-  with the number of distinct reviews; use the RocksDB state store for
-  large deployments);
+* first-record collection: each micro-batch keeps its lowest-``ingest_seq``
+  record per (app, review id), drops the keys earlier batches already
+  emitted (an anti-join on the key columns of the output table), and writes
+  the rest into the output's partition for that batch id. A replayed batch
+  overwrites its own partition, so every review lands exactly once; records
+  of any lateness are accepted because nothing is evicted. Daily counts are
+  kept the same way, as per-batch increments;
 * running counts and summaries: streaming aggregations in complete mode,
   whose whole result is rewritten to the output folder by ``foreachBatch``,
   which makes a replayed batch harmless.
@@ -16,12 +18,8 @@ incremental batch runs) without losing or repeating a record:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reviewlens.operators import cleaning as cl
 from reviewlens.operators import summary as sm
@@ -40,25 +38,6 @@ def read_stream(spark: SparkSession, source_dir: str, schema=RAW_REVIEW,
     return reader.load(source_dir)
 
 
-def first_records(records: DataFrame, keys=("app_id", "reviewId")) -> DataFrame:
-    """Each review's first record, emitted once (append mode): the group's
-    lowest-ingest_seq record the first time its key is seen, nothing later."""
-    def first_of_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        state.update((True,))
-        yield pdf.loc[[pdf["ingest_seq"].idxmin()]]
-
-    return (records.groupBy(*keys)
-                   .applyInPandasWithState(first_of_group, records.schema, "seen boolean",
-                                           "append", GroupStateTimeout.NoTimeout))
-
-
 def export_rows(first: DataFrame) -> DataFrame:
     """Cleaned export rows of first records (row-local steps only)."""
     cleaned = cl.strip_text(cl.normalize_dates(cl.fill_missing(first)))
@@ -72,28 +51,82 @@ def _run(writer, available_now: bool = True):
     return query
 
 
+BATCH = "batch_id"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as the partition of ``batch_id``, replacing it if present."""
+    (df.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
+
+
+def _new_first_records(batch: DataFrame, out_dir: str, batch_id: int, keys) -> DataFrame:
+    """The batch's first record per key, without keys earlier batches emitted."""
+    first = cl.dedupe_reviews(batch, keys=keys)
+    spark = batch.sparkSession
+    if not _exists(spark, out_dir):
+        return first
+    seen = spark.read.parquet(out_dir).filter(F.col(BATCH) != batch_id).select(*keys).distinct()
+    cond = None
+    for k in keys:
+        c = first[k].eqNullSafe(seen[k])
+        cond = c if cond is None else cond & c
+    return first.join(seen, cond, "left_anti")
+
+
+def start_first_records(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                        catalog: DataFrame | None = None, daily_dir: str | None = None,
+                        keys=("app_id", "reviewId"), available_now: bool = True):
+    """Stream first records per (app, review id) into ``out_dir``.
+
+    With a ``catalog`` only catalogued apps are kept and named from it. With
+    a ``daily_dir`` each batch also writes its new reviews per app and review
+    day there, so :func:`daily_counts` can sum them.
+    """
+    keys = list(keys)
+    records = read_stream(spark, source_dir)
+    if catalog is not None:
+        cat = catalog.select("app_id", F.col("app_name").alias("_catalog_name")).dropDuplicates(["app_id"])
+        records = (records.drop("app_name").join(broadcast_if_small(cat), "app_id")
+                          .withColumnRenamed("_catalog_name", "app_name")
+                          .select(*RAW_REVIEW.fieldNames()))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new = _new_first_records(batch, out_dir, batch_id, keys).persist()
+        _write_batch_partition(new, out_dir, batch_id)
+        if daily_dir is not None:
+            daily = (new.groupBy("app_id", F.to_date("at").alias("review_day"))
+                        .agg(F.count(F.lit(1)).alias("reviews")))
+            _write_batch_partition(daily, daily_dir, batch_id)
+        new.unpersist()
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    return _run(writer, available_now)
+
+
 def start_ingest(spark: SparkSession, source_dir: str, catalog: DataFrame, out_dir: str,
                  checkpoint: str, available_now: bool = True):
     """Continuous collection: catalogued apps only, first record per review,
-    cleaned and exported, appended exactly once to Parquet in ``out_dir``."""
-    records = read_stream(spark, source_dir)
-    cat = catalog.select("app_id", F.col("app_name").alias("_catalog_name")).dropDuplicates(["app_id"])
-    tagged = (records.drop("app_name").join(broadcast_if_small(cat), "app_id")
-                     .withColumnRenamed("_catalog_name", "app_name")
-                     .select(*RAW_REVIEW.fieldNames()))
-    out = export_rows(first_records(tagged))
-    writer = (out.writeStream.format("parquet").outputMode("append")
-                 .option("checkpointLocation", checkpoint).option("path", out_dir))
-    return _run(writer, available_now)
+    written exactly once; read the export rows with :func:`ingested_reviews`."""
+    return start_first_records(spark, source_dir, out_dir, checkpoint, catalog=catalog,
+                               available_now=available_now)
 
 
-def start_first_records(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                        available_now: bool = True):
-    """First record per (app, review id), raw columns, appended to ``out_dir``."""
-    first = first_records(read_stream(spark, source_dir))
-    writer = (first.writeStream.format("parquet").outputMode("append")
-                   .option("checkpointLocation", checkpoint).option("path", out_dir))
-    return _run(writer, available_now)
+def ingested_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Export rows of the first records collected so far."""
+    return export_rows(spark.read.parquet(out_dir).drop(BATCH))
+
+
+def daily_counts(spark: SparkSession, daily_dir: str) -> DataFrame:
+    """Distinct reviews per app and review day collected so far."""
+    return (spark.read.parquet(daily_dir).groupBy("app_id", "review_day")
+                 .agg(F.sum("reviews").cast("long").alias("reviews")))
 
 
 def _overwrite_each_batch(out_dir: str, finish=None):
@@ -118,18 +151,6 @@ def start_review_counts(spark: SparkSession, source_dir: str, out_dir: str, chec
     return _run(writer, available_now)
 
 
-def start_daily_counts(spark: SparkSession, first_dir: str, out_dir: str, checkpoint: str,
-                       available_now: bool = True):
-    """Running distinct reviews per app and review day, over the stream of
-    first records written by ``start_first_records``."""
-    first = read_stream(spark, first_dir)
-    daily = (first.withColumn("review_day", F.to_date("at"))
-                  .groupBy("app_id", "review_day").agg(F.count(F.lit(1)).alias("reviews")))
-    writer = (daily.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-                   .foreachBatch(_overwrite_each_batch(out_dir)))
-    return _run(writer, available_now)
-
-
 def start_sentiment_summary(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                             available_now: bool = True):
     """Running sentiment summary per bank and rating over scored reviews."""

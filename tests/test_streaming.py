@@ -34,7 +34,7 @@ def test_ingest_keeps_first_record_across_restarts(spark):
     late.write.mode("append").parquet(source)
     sj.start_ingest(spark, source, catalog, out, ckpt)
     sj.start_ingest(spark, source, catalog, out, ckpt)
-    got = sorted((r.review_id, r.review_text, r.rating, r.bank) for r in spark.read.parquet(out).collect())
+    got = sorted((r.review_id, r.review_text, r.rating, r.bank) for r in sj.ingested_reviews(spark, out).collect())
     assert got == [("r1", "first", 5, "Bank A"), ("r2", "other", 0, "Bank A"), ("r3", "late", 4, "Bank A")]
 
 
@@ -49,9 +49,8 @@ def test_counts_and_daily_counts_survive_restart(spark):
     for batch in (batch1, batch2):
         batch.write.mode("append").parquet(source)
         sj.start_review_counts(spark, source, counts_out, ckpt)
-        sj.start_first_records(spark, source, first_dir, ckpt2)
-        sj.start_daily_counts(spark, first_dir, out, ckpt2 + "_daily")
+        sj.start_first_records(spark, source, first_dir, ckpt2, daily_dir=out)
     counts = {r.app_name: r.reviews for r in spark.read.parquet(counts_out).collect()}
     assert counts == {"A": 4, "B": 1, None: 5}
-    daily = {(r.app_id, str(r.review_day)): r.reviews for r in spark.read.parquet(out).collect()}
+    daily = {(r.app_id, str(r.review_day)): r.reviews for r in sj.daily_counts(spark, out).collect()}
     assert daily == {("a", "2025-05-01"): 1, ("b", "2025-05-01"): 1, ("a", "2024-02-02"): 1}
