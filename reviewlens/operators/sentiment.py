@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from reviewlens.functions import text as tx
 from reviewlens.functions.lookup import word_map
+from reviewlens.session import spread
 
 POSITIVE = "POSITIVE"
 NEGATIVE = "NEGATIVE"
@@ -64,7 +65,7 @@ class Lexicon:
         """Add the polarity of ``text``: tokens are computed once into a
         column, then scored."""
         tok_col = "_lexicon_tokens"
-        return (df.withColumn(tok_col, tx.lexicon_tokens(text))
+        return (spread(df).withColumn(tok_col, tx.lexicon_tokens(text))
                   .withColumn(out, self.polarity_of_tokens(F.col(tok_col)))
                   .drop(tok_col))
 
@@ -154,4 +155,4 @@ def classify_with_model(df: DataFrame, load_model: Callable[[], Classifier],
                 scores.extend(conf)
             yield pdf.assign(sentiment_label=labels, confidence=np.asarray(scores, dtype="float64"))
 
-    return df.mapInPandas(run, schema)
+    return spread(df).mapInPandas(run, schema)

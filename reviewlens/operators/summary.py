@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
 from reviewlens.operators.sentiment import NEGATIVE, POSITIVE
-from reviewlens.session import broadcast_if_small
+from reviewlens.session import broadcast_if_small, spread
 
 
 def _sentiment_aggs(score="sentiment_score", label="sentiment_label") -> list[Column]:
@@ -235,7 +235,7 @@ def bias_flags(df: DataFrame, by: str | None = None, thresholds=None,
 def word_counts(df: DataFrame, text="review_text", by=()) -> DataFrame:
     """Occurrences of each keyword token (repeats within a review count)."""
     by = list(by)
-    return (df.select(*by, F.explode(tx.keyword_tokens(text)).alias("word"))
+    return (spread(df).select(*by, F.explode(tx.keyword_tokens(text)).alias("word"))
               .groupBy(*by, "word").agg(F.count(F.lit(1)).alias("mentions")))
 
 
@@ -247,7 +247,7 @@ def approx_top_words(df: DataFrame, k: int = 20, text="review_text",
     counters; only sketches are shuffled, never the vocabulary. The count
     error is at most about 3.5 / max_items_tracked of all tokens.
     """
-    words = df.select(F.explode(tx.keyword_tokens(text)).alias("word"))
+    words = spread(df).select(F.explode(tx.keyword_tokens(text)).alias("word"))
     top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(max_items_tracked)})").alias("top"))
     return top.select(F.inline("top")).select(
         F.col("item").alias("word"), F.col("count").cast("long").alias("mentions_estimate"))

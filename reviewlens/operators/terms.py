@@ -8,20 +8,21 @@ TF-IDF moves only the occurrences of vocabulary terms.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
 from reviewlens.functions.lookup import word_list, word_map
-from reviewlens.session import broadcast_if_small
+from reviewlens.session import broadcast_if_small, spread
 
 
 def content_tokens(df: DataFrame, stop_words: DataFrame, text="content", out="tokens") -> DataFrame:
     """Normalised text split at white space, without stop words (exact match)
     and without tokens of at most 2 characters; order and repeats kept."""
     raw = "_raw_tokens"
-    with_raw = df.withColumn(raw, tx.split_ws(tx.normalize_text(text)))
+    with_raw = spread(df).withColumn(raw, tx.split_ws(tx.normalize_text(text)))
     remover = StopWordsRemover(inputCol=raw, outputCol=out, caseSensitive=True,
                                stopWords=word_list(stop_words, what="stop word list"))
     return (remover.transform(with_raw)
@@ -44,8 +45,13 @@ def clean_text(df: DataFrame, stop_words: DataFrame, lemmas: DataFrame, text="co
 
 
 def drop_empty_text(df: DataFrame, cleaned="cleaned_text") -> DataFrame:
-    """Drop documents whose cleaned text is blank; fail when none remain."""
-    kept = df.filter(F.col(cleaned) != "")
+    """Drop documents whose cleaned text is blank; fail when none remain.
+
+    The documents are persisted first: the corpus is read again by the
+    vocabulary, TF-IDF and clustering steps, and a filter over a cached
+    relation is not pushed below it, which would otherwise repeat the whole
+    tokenizer inside the filter."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK).filter(F.col(cleaned) != "")
     if kept.isEmpty():
         raise ValueError("no document has any text left after cleaning")
     return kept

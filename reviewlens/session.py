@@ -65,6 +65,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(kept) if kept.count() <= max_rows else kept
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism before
+    CPU-heavy row work (tokenizing, scoring, model inference).
+
+    Large inputs already arrive in many file splits and pass through
+    unchanged; a small table stored as one file (one split) would otherwise
+    be processed by a single task.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a parameter table to the driver, refusing one above ``max_rows``."""
     rows = df.limit(max_rows + 1).collect()
