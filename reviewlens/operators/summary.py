@@ -7,6 +7,7 @@ then one shuffle of the partial results) or small follow-ups on their output.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,7 +130,10 @@ def sentiment_box_stats(df: DataFrame, by="bank", score="sentiment_score",
     s = F.col(score)
     vals = (df.filter(F.col(by).isNotNull() & s.isNotNull())
               .groupBy(by, score).agg(F.count(F.lit(1)).alias("_cnt")))
-    ranged = vals.repartitionByRange(parts, by, score).withColumn("_part", F.spark_partition_id())
+    # Persisted so the partition ids (from one sampling of the range bounds)
+    # are the same for the offsets and for the ranked rows.
+    ranged = (vals.repartitionByRange(parts, by, score).withColumn("_part", F.spark_partition_id())
+                  .persist(StorageLevel.MEMORY_AND_DISK))
     part_tot = ranged.groupBy(by, "_part").agg(F.sum("_cnt").alias("_pc"))
     before = Window.partitionBy(by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (part_tot
