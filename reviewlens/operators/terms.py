@@ -85,28 +85,27 @@ def tfidf_weights(docs: DataFrame, vocab: DataFrame, keys, by=(), terms="terms")
 
     idf(t) = ln((1 + N) / (1 + df(t))) + 1, where N counts every document of
     the corpus, also those without a vocabulary term. Only occurrences of
-    vocabulary terms are shuffled, once, by document; the document frequency
-    and corpus size are small per-corpus tables joined back by broadcast.
+    vocabulary terms are shuffled, once, by document: the per-document
+    counts and the per-document norm both run on that partitioning. The
+    document frequencies and corpus sizes are small per-corpus tables joined
+    back by broadcast (a scalar subquery for a single corpus).
     """
     keys, by = list(keys), list(by)
-    corpus = by or ["_corpus"]
-    if not by:
-        docs = docs.withColumn("_corpus", F.lit(0))
-        vocab = vocab.withColumn("_corpus", F.lit(0))
-    occ = (docs.select(*corpus, *keys, F.explode(terms).alias("term"))
-               .join(broadcast_if_small(vocab.select(*corpus, "term")), [*corpus, "term"], "left_semi"))
-    counts = (occ.repartition(*corpus, *keys)
-                 .groupBy(*corpus, *keys, "term").agg(F.count(F.lit(1)).alias("_tf")))
-    doc_freq = counts.groupBy(*corpus, "term").agg(F.count(F.lit(1)).alias("_df"))
-    n_docs = docs.groupBy(*corpus).agg(F.count(F.lit(1)).alias("_n"))
-    idf = (doc_freq.join(broadcast_if_small(n_docs), corpus)
-                   .select(*corpus, "term",
-                           (F.log((1 + F.col("_n")) / (1 + F.col("_df"))) + 1).alias("_idf")))
-    raw = (counts.join(broadcast_if_small(idf), [*corpus, "term"])
+    occ = (docs.select(*by, *keys, F.explode(terms).alias("term"))
+               .join(broadcast_if_small(vocab.select(*by, "term")), [*by, "term"], "left_semi"))
+    counts = (occ.repartition(*by, *keys)
+                 .groupBy(*by, *keys, "term").agg(F.count(F.lit(1)).alias("_tf")))
+    doc_freq = counts.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("_df"))
+    if by:
+        n_docs = docs.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+        with_n = doc_freq.join(broadcast_if_small(n_docs), by)
+    else:
+        with_n = doc_freq.withColumn("_n", docs.select(F.count(F.lit(1))).scalar())
+    idf = with_n.select(*by, "term", (F.log((1 + F.col("_n")) / (1 + F.col("_df"))) + 1).alias("_idf"))
+    raw = (counts.join(broadcast_if_small(idf), [*by, "term"])
                  .withColumn("_raw", F.col("_tf") * F.col("_idf")))
-    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(*corpus, *keys)))
-    out = raw.select(*corpus, *keys, "term", (F.col("_raw") / norm).alias("weight"))
-    return out if by else out.drop("_corpus")
+    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(*by, *keys)))
+    return raw.select(*by, *keys, "term", (F.col("_raw") / norm).alias("weight"))
 
 
 def top_keywords(weights: DataFrame, n: int = 10, by=()) -> DataFrame:
