@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions import text as tx
 from reviewlens.operators import cleaning as cl
 from reviewlens.operators import summary as sm
-from reviewlens.queries.common import raw_reviews, records, table
+from reviewlens.queries.common import per_record, raw_reviews, records, table
 from reviewlens.queries.sql_parts import WS_CHARS
 
 RAW_COLUMNS = ["reviewId", "userName", "content", "score", "thumbsUpCount", "reviewCreatedVersion",
@@ -33,8 +33,8 @@ def fill_missing(spark: SparkSession, base: str) -> DataFrame:
 
 def normalize_dates(spark: SparkSession, base: str) -> DataFrame:
     """Per record: the calendar day of the review time."""
-    return cl.normalize_dates(records(spark, base, "at"), "at", "review_day").select(
-        "ingest_seq", "review_day")
+    days = cl.normalize_dates(raw_reviews(spark, base).select("ingest_seq", "at"), "at", "review_day")
+    return per_record(days.select("ingest_seq", "review_day"))
 
 
 def strip_text(spark: SparkSession, base: str) -> DataFrame:

@@ -24,5 +24,12 @@ def records(spark: SparkSession, base: str, *cols: str) -> DataFrame:
     return raw_reviews(spark, base).select("ingest_seq", *cols).distinct()
 
 
+def per_record(df: DataFrame) -> DataFrame:
+    """One row per record from per-row results: rows sharing ``ingest_seq``
+    are copies, so their results are equal. Collapsing after a row-local
+    step shuffles only the (small) result columns, not the review text."""
+    return df.distinct()
+
+
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)

@@ -11,13 +11,17 @@ from reviewlens.operators import sentiment as se
 from reviewlens.operators import summary as sm
 from reviewlens.operators.models import lexicon_model_loader
 from reviewlens.queries.cleaning import PREPARE_EXPORT_SQL
-from reviewlens.queries.common import raw_reviews, records, table
+from reviewlens.queries.common import per_record, raw_reviews, table
 from reviewlens.queries.sql_parts import polarity_cte
 
 SUMMARY_COLUMNS = ["bank", "rating", "review_count", "mean_sentiment", "std_sentiment",
                    "min_sentiment", "max_sentiment", "percent_positive"]
 
 
+def _raw_text(spark: SparkSession, base: str) -> DataFrame:
+    return raw_reviews(spark, base).select("ingest_seq", "content")
+
+
 def sentiment_summary(spark: SparkSession, base: str) -> DataFrame:
     """Sentiment figures per bank and star rating over scored reviews."""
     return sm.sentiment_summary(table(spark, base, "scored_reviews")).select(*SUMMARY_COLUMNS)
@@ -42,26 +46,26 @@ def best_bank(spark: SparkSession, base: str) -> DataFrame:
 
 def lexicon_polarity(spark: SparkSession, base: str) -> DataFrame:
     """Lexicon polarity of every record's text."""
-    return se.lexicon_polarity(records(spark, base, "content"), table(spark, base, "lexicon")).select(
-        "ingest_seq", "polarity")
+    scored = se.lexicon_polarity(_raw_text(spark, base), table(spark, base, "lexicon"))
+    return per_record(scored.select("ingest_seq", "polarity"))
 
 
 def classify_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Default classifier label and confidence of every record."""
-    return se.classify_sentiment(records(spark, base, "content"), table(spark, base, "lexicon")).select(
-        "ingest_seq", "sentiment_label", "confidence")
+    scored = se.classify_sentiment(_raw_text(spark, base), table(spark, base, "lexicon"))
+    return per_record(scored.select("ingest_seq", "sentiment_label", "confidence"))
 
 
 def signed_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Signed sentiment score of every record."""
-    scored = se.classify_sentiment(records(spark, base, "content"), table(spark, base, "lexicon"))
-    return se.signed_sentiment(scored).select("ingest_seq", "sentiment_score", "sentiment_label")
+    scored = se.classify_sentiment(_raw_text(spark, base), table(spark, base, "lexicon"))
+    return per_record(se.signed_sentiment(scored).select("ingest_seq", "sentiment_score", "sentiment_label"))
 
 
 def polarity_cohorts(spark: SparkSession, base: str) -> DataFrame:
     """Positive, negative or neutral cohort of every record by polarity."""
-    p = se.lexicon_polarity(records(spark, base, "content"), table(spark, base, "lexicon"))
-    return se.polarity_cohorts(p).select("ingest_seq", "polarity", "cohort")
+    p = se.lexicon_polarity(_raw_text(spark, base), table(spark, base, "lexicon"))
+    return per_record(se.polarity_cohorts(p).select("ingest_seq", "polarity", "cohort"))
 
 
 def raw_to_sentiment_summary(spark: SparkSession, base: str) -> DataFrame:
