@@ -166,7 +166,8 @@ def load_warehouse(scored: DataFrame, target: str, load_time: dt.datetime,
     """Load step: create the warehouse tables when absent, get or create
     banks (written before the reviews), then add every row of each
     acceptable file. A file with any row breaking a not-null or length rule
-    loads nothing and is reported. Returns (rows added, rejected files).
+    loads nothing and is reported in ``_rejected/<load_id>`` beside the
+    tables. Returns (rows added, rejected files).
 
     Reviews land in the table's partition for ``load_id``, replaced as a
     whole. Without a ``load_id`` every run is a new load and only appends.
@@ -187,6 +188,9 @@ def load_warehouse(scored: DataFrame, target: str, load_time: dt.datetime,
     banks = spark.table(banks_table)
 
     accepted, rejected = wh.split_load_units(scored)
+    report = os.path.join(target, "_rejected", load_id)
+    rejected.write.mode("overwrite").parquet(report)
+    rejected = spark.read.parquet(report)
     others = spark.table(reviews_table).filter(F.col("load_id") != load_id)
     base = others.select(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     facts = wh.to_review_facts(accepted, banks, load_time, id_base=base)
