@@ -5,23 +5,34 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.functions import text as tx
-from reviewlens.functions.lookup import word_map
-from reviewlens.session import spread
+from reviewlens.functions.lookup import MAX_WORD_TABLE_ROWS, word_map
+from reviewlens.session import row_count_at_most, spread
 
 POSITIVE = "POSITIVE"
 NEGATIVE = "NEGATIVE"
 
 
 class Lexicon:
-    """A polarity lexicon as three in-plan lookups: sentiment polarity,
-    intensifier factor and negation words (``word, kind, polarity, intensity``)."""
+    """A polarity lexicon (``word, kind, polarity, intensity``).
 
-    def __init__(self, table: DataFrame):
+    A lexicon of up to ``max_inline_rows`` words becomes three in-plan
+    lookups (sentiment polarity, intensifier factor, negation words), so
+    scoring is row-local. A larger one is scored with joins instead: tokens
+    are exploded with the two tokens before them and joined to the lexicon,
+    and the mean value per review is joined back.
+    """
+
+    def __init__(self, table: DataFrame, max_inline_rows: int = MAX_WORD_TABLE_ROWS):
+        self.table = table
+        self.inline = row_count_at_most(table, max_inline_rows)
+        if not self.inline:
+            return
         kind = F.col("kind")
         self.polarity = word_map(table, "word", "polarity", "double",
                                  kind == "sentiment", "lexicon")
@@ -38,12 +49,7 @@ class Lexicon:
         just before that intensifier. Each token is zipped with the two
         tokens before it, so the per-token lambda reads only its own element.
         """
-        n = F.size(toks)
-        pad = F.array(F.lit(None).cast("string"))
-        prev1 = F.slice(F.concat(pad, toks), 1, n)
-        prev2 = F.slice(F.concat(pad, pad, toks), 1, n)
-        windows = F.arrays_zip(toks, prev1, prev2).cast(
-            "array<struct<t:string,p1:string,p2:string>>")
+        windows = _token_windows(toks)
 
         def value(w):
             pol = F.try_element_at(self.polarity, w["t"])
@@ -64,11 +70,45 @@ class Lexicon:
     def with_polarity(self, df: DataFrame, text: Column | str, out: str = "polarity") -> DataFrame:
         """Add the polarity of ``text``: tokens are computed once into a
         column, then scored."""
+        if not self.inline:
+            return self._with_polarity_by_join(df, text, out)
         tok_col = "_lexicon_tokens"
         return (spread(df).withColumn(tok_col, tx.lexicon_tokens(text))
                   .withColumn(out, self.polarity_of_tokens(F.col(tok_col)))
                   .drop(tok_col))
 
+    def _with_polarity_by_join(self, df: DataFrame, text: Column | str, out: str) -> DataFrame:
+        """Polarity by joins, for lexicons too large to embed in the plan."""
+        rid = "_lexicon_row"
+        keyed = spread(df).withColumn(rid, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+        toks = (keyed.select(rid, F.explode(_token_windows(tx.lexicon_tokens(text))).alias("w"))
+                     .select(rid, "w.t", "w.p1", "w.p2"))
+        lex, kind = self.table, F.col("kind")
+        sentiment = lex.filter(kind == "sentiment").select(F.col("word").alias("t"), "polarity")
+        boosts = lex.filter(kind == "intensifier").select(F.col("word").alias("p1"), "intensity")
+        neg1 = lex.filter(kind == "negation").select(F.col("word").alias("p1"), F.lit(True).alias("_n1"))
+        neg2 = lex.filter(kind == "negation").select(F.col("word").alias("p2"), F.lit(True).alias("_n2"))
+        hits = (toks.join(sentiment, "t").join(boosts, "p1", "left")
+                    .join(neg1, "p1", "left").join(neg2, "p2", "left"))
+        negated = F.coalesce(F.col("_n1"), F.lit(False)) | (
+            F.col("intensity").isNotNull() & F.coalesce(F.col("_n2"), F.lit(False)))
+        v = (F.col("polarity") * F.coalesce(F.col("intensity"), F.lit(1.0))
+             * F.when(negated, F.lit(-0.5)).otherwise(F.lit(1.0)))
+        means = (hits.select(rid, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), v)).alias("_v"))
+                     .groupBy(rid).agg(F.round(F.avg("_v"), 12).alias(out)))
+        return (keyed.join(means, rid, "left")
+                     .withColumn(out, F.coalesce(F.col(out), F.lit(0.0)))
+                     .drop(rid))
+
+
+def _token_windows(toks: Column) -> Column:
+    """Each token with the token before it and the one before that."""
+    n = F.size(toks)
+    pad = F.array(F.lit(None).cast("string"))
+    prev1 = F.slice(F.concat(pad, toks), 1, n)
+    prev2 = F.slice(F.concat(pad, pad, toks), 1, n)
+    return F.arrays_zip(toks, prev1, prev2).cast("array<struct<t:string,p1:string,p2:string>>")
+
 
 def lexicon_polarity(df: DataFrame, lexicon: DataFrame, text="content", out="polarity") -> DataFrame:
     """Add the lexicon polarity in [-1, 1] of each review's text."""

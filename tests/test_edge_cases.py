@@ -295,3 +295,16 @@ def test_classify_with_model_batches(spark):
 
     out = se.classify_with_model(df, load, batch_size=32)
     assert out.filter((F.col("sentiment_label") == "POSITIVE") & (F.col("confidence") == 0.75)).count() == 70
+
+
+def test_join_scoring_matches_inline_scoring(spark, data_root):
+    import os
+    base = os.path.join(data_root, "sf0.001")
+    lex = spark.read.parquet(os.path.join(base, "lexicon.parquet"))
+    texts = spark.read.parquet(os.path.join(base, "store_reviews.parquet")).select("ingest_seq", "content").distinct()
+    inline = se.Lexicon(lex).with_polarity(texts, F.col("content"))
+    joined = se.Lexicon(lex, max_inline_rows=0).with_polarity(texts, F.col("content"))
+    assert not se.Lexicon(lex, max_inline_rows=0).inline
+    a = {r.ingest_seq: round(r.polarity, 9) for r in inline.collect()}
+    b = {r.ingest_seq: round(r.polarity, 9) for r in joined.collect()}
+    assert a == b
