@@ -14,29 +14,76 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
-from reviewlens.functions.lookup import word_list, word_map
-from reviewlens.session import broadcast_if_small, spread
+from reviewlens.functions.lookup import MAX_WORD_TABLE_ROWS, word_list, word_map
+from reviewlens.session import broadcast_if_small, row_count_at_most, spread
 
 
-def content_tokens(df: DataFrame, stop_words: DataFrame, text="content", out="tokens") -> DataFrame:
+def content_tokens(df: DataFrame, stop_words: DataFrame, text="content", out="tokens",
+                   max_inline_rows: int = MAX_WORD_TABLE_ROWS) -> DataFrame:
     """Normalised text split at white space, without stop words (exact match)
-    and without tokens of at most 2 characters; order and repeats kept."""
+    and without tokens of at most 2 characters; order and repeats kept.
+
+    A stop list of up to ``max_inline_rows`` words runs in MLlib's
+    StopWordsRemover (a hash set in the plan); a larger one is anti-joined
+    to the exploded tokens, which are then put back in order per document.
+    """
     raw = "_raw_tokens"
     with_raw = spread(df).withColumn(raw, tx.split_ws(tx.normalize_text(text)))
-    remover = StopWordsRemover(inputCol=raw, outputCol=out, caseSensitive=True,
-                               stopWords=word_list(stop_words, what="stop word list"))
-    return (remover.transform(with_raw)
-                   .withColumn(out, tx.keep_long_tokens(F.col(out)))
-                   .drop(raw))
-
-
-def lemmatize(df: DataFrame, lemmas: DataFrame, tokens="tokens", out_text="cleaned_text") -> DataFrame:
+    if row_count_at_most(stop_words, max_inline_rows):
+        remover = StopWordsRemover(inputCol=raw, outputCol=out, caseSensitive=True,
+                                   stopWords=word_list(stop_words, what="stop word list"))
+        kept = remover.transform(with_raw)
+    else:
+        kept = _drop_stop_words_by_join(with_raw.withColumnRenamed(raw, out), stop_words, out)
+    return kept.withColumn(out, tx.keep_long_tokens(F.col(out))).drop(raw)
+
+
+def _drop_stop_words_by_join(df: DataFrame, stop_words: DataFrame, tokens: str) -> DataFrame:
+    rid = "_stop_row"
+    keyed = df.withColumn(rid, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    stops = stop_words.select(F.col("word").alias("_tok")).filter(F.col("_tok").isNotNull()).distinct()
+    kept = (keyed.select(rid, F.posexplode(tokens).alias("_pos", "_tok"))
+                 .join(stops, "_tok", "left_anti")
+                 .groupBy(rid)
+                 .agg(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))).alias("_pairs")))
+    return (keyed.join(kept, rid, "left")
+                 .withColumn(tokens, F.coalesce(F.transform("_pairs", lambda p: p["_tok"]),
+                                                F.array().cast("array<string>")))
+                 .drop(rid, "_pairs"))
+
+
+def lemmatize(df: DataFrame, lemmas: DataFrame, tokens="tokens", out_text="cleaned_text",
+              max_inline_rows: int = MAX_WORD_TABLE_ROWS) -> DataFrame:
     """Replace each token by its lemma where the lemma table lists it, and
-    join the tokens by single spaces."""
-    lemma = word_map(lemmas, "word", "lemma", "string", what="lemma table")
-    lemmatized = F.transform(F.col(tokens), lambda t: F.coalesce(F.try_element_at(lemma, t), t))
-    return (df.withColumn(tokens, lemmatized)
-              .withColumn(out_text, F.array_join(F.col(tokens), " ")))
+    join the tokens by single spaces.
+
+    A lemma table of up to ``max_inline_rows`` words is embedded in the plan
+    as a literal map (row-local). A larger one is joined: tokens are
+    exploded with their positions, joined to the table, and put back in
+    order per document (a group holds one document's tokens).
+    """
+    if row_count_at_most(lemmas, max_inline_rows):
+        lemma = word_map(lemmas, "word", "lemma", "string", what="lemma table")
+        lemmatized = F.transform(F.col(tokens), lambda t: F.coalesce(F.try_element_at(lemma, t), t))
+        out = df.withColumn(tokens, lemmatized)
+    else:
+        out = _lemmatize_by_join(df, lemmas, tokens)
+    return out.withColumn(out_text, F.array_join(F.col(tokens), " "))
+
+
+def _lemmatize_by_join(df: DataFrame, lemmas: DataFrame, tokens: str) -> DataFrame:
+    rid = "_lemma_row"
+    keyed = df.withColumn(rid, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    table = lemmas.select(F.col("word").alias("_tok"), F.col("lemma").alias("_lemma")).dropDuplicates(["_tok"])
+    exploded = keyed.select(rid, F.posexplode(tokens).alias("_pos", "_tok"))
+    replaced = (exploded.join(table, "_tok", "left")
+                        .select(rid, "_pos", F.coalesce("_lemma", "_tok").alias("_tok"))
+                        .groupBy(rid)
+                        .agg(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))).alias("_pairs")))
+    return (keyed.join(replaced, rid, "left")
+                 .withColumn(tokens, F.coalesce(F.transform("_pairs", lambda p: p["_tok"]),
+                                                F.array().cast("array<string>")))
+                 .drop(rid, "_pairs"))
 
 
 def clean_text(df: DataFrame, stop_words: DataFrame, lemmas: DataFrame, text="content") -> DataFrame:

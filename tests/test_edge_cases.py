@@ -308,3 +308,26 @@ def test_join_scoring_matches_inline_scoring(spark, data_root):
     a = {r.ingest_seq: round(r.polarity, 9) for r in inline.collect()}
     b = {r.ingest_seq: round(r.polarity, 9) for r in joined.collect()}
     assert a == b
+
+
+def test_join_lemmas_match_inline_lemmas(spark, data_root):
+    import os
+    base = os.path.join(data_root, "sf0.001")
+    stops = spark.read.parquet(os.path.join(base, "stop_words.parquet"))
+    lemmas = spark.read.parquet(os.path.join(base, "lemmas.parquet"))
+    texts = spark.read.parquet(os.path.join(base, "store_reviews.parquet")).select("ingest_seq", "content").distinct()
+    toks = tm.content_tokens(texts, stops)
+    inline = {r.ingest_seq: (r.tokens, r.cleaned_text) for r in tm.lemmatize(toks, lemmas).collect()}
+    joined = {r.ingest_seq: (r.tokens, r.cleaned_text)
+              for r in tm.lemmatize(toks, lemmas, max_inline_rows=0).collect()}
+    assert inline == joined
+
+
+def test_join_stop_words_match_inline_stop_words(spark, data_root):
+    import os
+    base = os.path.join(data_root, "sf0.001")
+    stops = spark.read.parquet(os.path.join(base, "stop_words.parquet"))
+    texts = spark.read.parquet(os.path.join(base, "store_reviews.parquet")).select("ingest_seq", "content").distinct()
+    inline = {r.ingest_seq: r.tokens for r in tm.content_tokens(texts, stops).collect()}
+    joined = {r.ingest_seq: r.tokens for r in tm.content_tokens(texts, stops, max_inline_rows=0).collect()}
+    assert inline == joined
