@@ -73,6 +73,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     unchanged; a small table stored as one file (one split) would otherwise
     be processed by a single task.
     """
+    if df.isStreaming:
+        return df
     n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
 

@@ -54,3 +54,20 @@ def test_counts_and_daily_counts_survive_restart(spark):
     assert counts == {"A": 4, "B": 1, None: 5}
     daily = {(r.app_id, str(r.review_day)): r.reviews for r in sj.daily_counts(spark, out).collect()}
     assert daily == {("a", "2025-05-01"): 1, ("b", "2025-05-01"): 1, ("a", "2024-02-02"): 1}
+
+
+def test_lexicon_scoring_runs_on_a_stream(spark):
+    from reviewlens.operators import sentiment as se
+    source, out, ckpt, _, _ = _dirs()
+    t = dt.datetime(2025, 5, 1, 10)
+    _raw(spark, [("r1", "very good", 5.0, t, "A", "a", 1), ("r2", "not good", 1.0, t, "A", "a", 2)]) \
+        .write.mode("append").parquet(source)
+    lexicon = spark.createDataFrame([("good", 0.5, None, "sentiment"), ("very", None, 1.3, "intensifier"),
+                                     ("not", None, None, "negation")],
+                                    "word string, polarity double, intensity double, kind string")
+    scored = se.score_reviews(sj.read_stream(spark, source), lexicon, text="content")
+    q = (scored.select("reviewId", "sentiment_score").writeStream.format("parquet")
+               .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = {r.reviewId: round(r.sentiment_score, 6) for r in spark.read.parquet(out).collect()}
+    assert got == {"r1": 0.825, "r2": -0.625}
