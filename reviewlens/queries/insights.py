@@ -4,7 +4,6 @@ drivers and pain points, recommendations and bias checks."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewlens.operators import insights as ins
 from reviewlens.operators import summary as sm

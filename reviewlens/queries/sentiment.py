@@ -4,7 +4,6 @@ model inference and sentiment summaries."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewlens.operators import cleaning as cl
 from reviewlens.operators import sentiment as se
