@@ -54,7 +54,7 @@ def fit_themes(docs: DataFrame, k: int = 5, max_features: int = 500, seed: int =
     if not vocab_terms:
         return ThemeModel([], None, {}), docs.withColumn("features", F.lit(None))
     feats = tfidf_features(docs, vocab_terms, terms).persist(StorageLevel.MEMORY_AND_DISK)
-    if feats.limit(k).count() < k:
+    if feats.count() < k:
         return ThemeModel(vocab_terms, None, {}), feats
     km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                 predictionCol="_cluster").fit(feats)
