@@ -61,7 +61,10 @@ class Lexicon:
             # greatest/least skip nulls, so clip only the values of sentiment words.
             return F.when(pol.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), v)))
 
-        values = F.filter(F.transform(windows, value), lambda v: v.isNotNull())
+        # Only sentiment words carry a value: keep their windows first, so the
+        # intensifier and negation lookups run for those tokens alone.
+        hits = F.filter(windows, lambda w: F.map_contains_key(self.polarity, w["t"]))
+        values = F.filter(F.transform(hits, value), lambda v: v.isNotNull())
         total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
         # Rounded to 12 places so that exact decimal ties (a mean of exactly 0.2,
         # or 0) compare as ties at the cohort and label thresholds.
