@@ -77,4 +77,5 @@ def minimizers(hashes: np.ndarray, width: int) -> np.ndarray:
         right = low[step:] < low[:size]
         low, at = np.where(right, low[step:], low[:size]), np.where(right, at[step:], at[:size])
         span += step
-    return np.unique(at[:n])
+    at = at[:n]  # never decreases
+    return at[np.concatenate(([True], at[1:] != at[:-1]))]

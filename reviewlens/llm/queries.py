@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import language_id, neighbours, packing, quality, sharding, warc
+from reviewlens.llm import language_id, neighbours, packing, quality, sharding, warc, word_repeats
 from reviewlens.session import new_work_dir, read_table
 
 SHARDS = 16
@@ -73,3 +73,9 @@ def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth embedding, against all others."""
     return neighbours.nearest_neighbours(
         read_table(spark, base, "embeddings"), "vec_id", "embedding", "vec_id % 100 = 0", k=10, probe=0.7)
+
+
+def documents_without_repeated_words(spark: SparkSession, base: str) -> DataFrame:
+    """Drop runs of 13 words that a document with a smaller id holds already."""
+    found = word_repeats.drop_repeated_words(read_table(spark, base, "documents"), "doc_id", "text", k=13)
+    return found.select(F.col("_key").alias("doc_id"), "n_words", "n_removed", "kept_sha256")
