@@ -41,7 +41,9 @@ def in_key_order(docs: DataFrame, key: str, text: str, chunk_bytes: int = CHUNK_
 
 
 def texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, key ranks, bytes and offsets of a chunk's documents."""
+    """Keys, key ranks, bytes and offsets of a chunk's documents, in an order
+    that doesn't depend on how they arrived."""
+    table = table.sort_by([("_key", "ascending"), ("_text", "ascending")])
     data, offsets = text_bytes(table.column("_text"))
     keys = table.column("_key").to_numpy()
     return keys, np.unique(keys, return_inverse=True)[1], data[offsets[0]:offsets[-1]], offsets - offsets[0]

@@ -62,13 +62,14 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def minimizers(hashes: np.ndarray, width: int) -> np.ndarray:
+def minimizers(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions that hold the smallest hash (the leftmost on ties) of some
-    window of ``width`` consecutive hashes. Any two sequences that share such
-    a window share its selected position."""
+    window of ``width`` consecutive hashes, and the first and last window that
+    selects each. Equal windows select the same place within them, whatever
+    surrounds them."""
     n = len(hashes) - width + 1
     if n <= 0:
-        return np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 3
     low, span = hashes, 1
     at = np.arange(len(hashes))
     while span < width:  # minima of windows of doubling size
@@ -78,4 +79,5 @@ def minimizers(hashes: np.ndarray, width: int) -> np.ndarray:
         low, at = np.where(right, low[step:], low[:size]), np.where(right, at[step:], at[:size])
         span += step
     at = at[:n]  # never decreases
-    return at[np.concatenate(([True], at[1:] != at[:-1]))]
+    first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
+    return at[first], first, np.concatenate((first[1:], [n])) - 1

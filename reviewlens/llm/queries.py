@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import language_id, neighbours, packing, quality, sharding, warc, word_repeats
+from reviewlens.llm import byte_repeats, language_id, neighbours, packing, quality, sharding, warc, word_repeats
 from reviewlens.session import new_work_dir, read_table
 
 SHARDS = 16
@@ -79,3 +79,9 @@ def documents_without_repeated_words(spark: SparkSession, base: str) -> DataFram
     """Drop runs of 13 words that a document with a smaller id holds already."""
     found = word_repeats.drop_repeated_words(read_table(spark, base, "documents"), "doc_id", "text", k=13)
     return found.select(F.col("_key").alias("doc_id"), "n_words", "n_removed", "kept_sha256")
+
+
+def documents_without_repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """Drop strings of 50 bytes that a document with a smaller id holds already."""
+    found = byte_repeats.drop_repeated_bytes(read_table(spark, base, "documents"), "doc_id", "text", width=50)
+    return found.select(F.col("_key").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
