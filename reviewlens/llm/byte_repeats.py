@@ -161,7 +161,7 @@ def drop_repeated_bytes(docs: DataFrame, key: str, text: str, width: int = 50, w
         return pa.table(out | ({"kept_text": pa.array([b.decode("utf-8", "ignore") for b in bodies], pa.string())} if with_text else {}))
 
     told = chunks.shared_hashes(placed.groupBy("_chunk").applyInArrow(send, chunks.SENT), later_only=False)
-    sent = placed.groupBy("_chunk").cogroup(told.groupBy("_chunk")).applyInArrow(
+    sent = placed.groupBy("_chunk").cogroup(told.select("_chunk", "_hashes").groupBy("_chunk")).applyInArrow(
         surroundings, "_bucket int, _chunk int, _around binary, _at binary, _rank binary")
     spans = sent.groupBy("_bucket").applyInArrow(merge, "_chunk int, _starts binary, _ends binary")
     schema = "_key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept_text string" * with_text

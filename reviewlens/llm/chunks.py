@@ -81,8 +81,9 @@ def send(chunk: int, hashes: np.ndarray, buckets: int) -> pa.Table:
 
 
 def shared_hashes(sent: DataFrame, later_only: bool) -> DataFrame:
-    """``_chunk`` and ``_hashes``: of each chunk's hashes, those that an
-    earlier chunk has too, or with ``later_only`` false, that any other has."""
+    """``_chunk``, ``_hashes`` and ``_spread``: of each chunk's hashes, those
+    that an earlier chunk has too, or with ``later_only`` false, that any other
+    has; and for each the bit length of the number of chunks that have it."""
     def meet(table: pa.Table) -> pa.Table:
         chunks = table.column("_chunk").to_numpy()
         parts = [unpack(p) for p in table.column("_hashes").to_pylist()]
@@ -93,13 +94,16 @@ def shared_hashes(sent: DataFrame, later_only: bool) -> DataFrame:
         hashes, origin = hashes[by_hash], origin[by_hash]
         again = np.concatenate(([False], hashes[1:] == hashes[:-1]))
         told = again if later_only else again | np.concatenate((again[1:], [False]))
-        hashes, origin = hashes[told], origin[told]
+        first = np.flatnonzero(~again)
+        spread = np.frexp(np.diff(np.append(first, len(hashes))))[1].astype(np.uint8)[np.cumsum(~again) - 1]
+        hashes, origin, spread = hashes[told], origin[told], spread[told]
         order = np.argsort(origin, kind="stable")
         found, first = np.unique(origin[order], return_index=True)
-        return pa.table({"_chunk": pa.array(found, pa.int32()),
-                         "_hashes": pa.array([pack(h) for h in np.split(hashes[order], first[1:])][:len(found)], pa.binary())})
+        cut = lambda x: np.split(x[order], first[1:])[:len(found)]
+        return pa.table({"_chunk": pa.array(found, pa.int32()), "_hashes": pa.array([pack(h) for h in cut(hashes)], pa.binary()),
+                         "_spread": pa.array([s.tobytes() for s in cut(spread)], pa.binary())})
 
-    return sent.groupBy("_bucket").applyInArrow(meet, "_chunk int, _hashes binary")
+    return sent.groupBy("_bucket").applyInArrow(meet, "_chunk int, _hashes binary, _spread binary")
 
 
 def received(table: pa.Table) -> np.ndarray:

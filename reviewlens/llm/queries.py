@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import byte_repeats, language_id, neighbours, packing, quality, sharding, warc, word_repeats
+from reviewlens.llm import (
+    byte_repeats, jaccard_join, language_id, neighbours, packing, quality, sharding, warc, word_repeats)
 from reviewlens.session import new_work_dir, read_table
 
 SHARDS = 16
@@ -85,3 +86,9 @@ def documents_without_repeated_bytes(spark: SparkSession, base: str) -> DataFram
     """Drop strings of 50 bytes that a document with a smaller id holds already."""
     found = byte_repeats.drop_repeated_bytes(read_table(spark, base, "documents"), "doc_id", "text", width=50)
     return found.select(F.col("_key").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def near_copy_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Group documents whose sets of three-word shingles are at least 90% alike."""
+    found = jaccard_join.near_copies(read_table(spark, base, "documents"), "doc_id", "text", n=3, percent=90)
+    return found.select(F.col("_key").alias("doc_id"), "n_shingles", "component_id")

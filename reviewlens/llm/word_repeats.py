@@ -64,4 +64,4 @@ def drop_repeated_words(docs: DataFrame, key: str, text: str, k: int = 13, with_
 
     told = chunks.shared_hashes(placed.groupBy("_chunk").applyInArrow(send, chunks.SENT), later_only=True)
     schema = "_key long, n_words long, n_removed long, n_spans long, kept_sha256 string" + ", kept_text string" * with_text
-    return placed.groupBy("_chunk").cogroup(told.groupBy("_chunk")).applyInArrow(remove, schema)
+    return placed.groupBy("_chunk").cogroup(told.select("_chunk", "_hashes").groupBy("_chunk")).applyInArrow(remove, schema)
