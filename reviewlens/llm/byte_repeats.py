@@ -94,18 +94,19 @@ def _changes(x: np.ndarray) -> np.ndarray:
     return np.concatenate(([True], x[1:] != x[:-1]))
 
 
-def drop_repeated_bytes(docs: DataFrame, key: str, text: str, width: int = 50, with_text: bool = False) -> DataFrame:
+def drop_repeated_bytes(docs: DataFrame, key: str, text: str, width: int = 50, carry: list[str] | None = None) -> DataFrame:
     """Remove each byte covered by a string of ``width`` bytes that also starts
     in a document with a smaller key; strings are judged on the input.
 
     Returns per document ``_key``, ``n_bytes``, ``n_removed``, ``n_spans``
-    (maximal removed runs), ``kept_sha256`` and, with ``with_text``,
-    ``kept_text``, in which characters that a cut left incomplete are dropped.
-    A null text is empty. Documents with equal keys don't remove from each other.
+    (maximal removed runs) and ``kept_sha256``. Given columns to ``carry``, it
+    returns these too, as the struct ``row``, and ``kept_text``, in which
+    characters that a cut left incomplete are dropped. A null text is empty.
+    Documents with equal keys don't remove from each other.
     """
     if width <= GRAM:
         raise ValueError(f"width must exceed {GRAM}")
-    placed, n = chunks.in_key_order(docs, key, text)
+    placed, n = chunks.in_key_order(docs, key, text, carry)
     buckets, merges, reach = max(1, n // CHUNKS_PER_BUCKET), max(1, n // CHUNKS_PER_MERGE), width - GRAM
 
     def send(table: pa.Table) -> pa.Table:
@@ -158,11 +159,16 @@ def drop_repeated_bytes(docs: DataFrame, key: str, text: str, width: int = 50, w
         bodies = [kept[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         out = {"_key": keys, "n_bytes": np.diff(offsets), "n_removed": total(gone), "n_spans": total(begins),
                "kept_sha256": pa.array([hashlib.sha256(b).hexdigest() for b in bodies])}
-        return pa.table(out | ({"kept_text": pa.array([b.decode("utf-8", "ignore") for b in bodies], pa.string())} if with_text else {}))
+        if carry:
+            out |= {"kept_text": pa.array([b.decode("utf-8", "ignore") for b in bodies], pa.string()),
+                    "row": chunks.ordered(table).column("_row")}
+        return pa.table(out)
 
     told = chunks.shared_hashes(placed.groupBy("_chunk").applyInArrow(send, chunks.SENT), later_only=False)
     sent = placed.groupBy("_chunk").cogroup(told.select("_chunk", "_hashes").groupBy("_chunk")).applyInArrow(
         surroundings, "_bucket int, _chunk int, _around binary, _at binary, _rank binary")
     spans = sent.groupBy("_bucket").applyInArrow(merge, "_chunk int, _starts binary, _ends binary")
-    schema = "_key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept_text string" * with_text
+    schema = "_key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    if carry:
+        schema += f", kept_text string, row {placed.schema['_row'].dataType.simpleString()}"
     return placed.groupBy("_chunk").cogroup(spans.groupBy("_chunk")).applyInArrow(remove, schema)

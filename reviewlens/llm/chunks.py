@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,25 +26,34 @@ CHUNK_BYTES = 4 << 20
 LAST_KEY = np.iinfo(np.int64).max
 
 
-def in_key_order(docs: DataFrame, key: str, text: str, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
+def in_key_order(docs: DataFrame, key: str, text: str, carry: list[str] | None = None,
+                 chunk_bytes: int | None = None) -> tuple[DataFrame, int]:
     """``_chunk``, ``_key`` and ``_text`` per document, and the number of chunks.
 
-    ``key`` is an integer column. Equal keys share a chunk; null keys come last."""
-    rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(int(LAST_KEY))).alias("_key"), F.col(text).alias("_text"))
+    ``key`` is an integer column. Equal keys share a chunk; null keys come
+    last. The columns ``carry`` travel along in the struct ``_row``."""
+    chunk_bytes = chunk_bytes or CHUNK_BYTES
+    rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(int(LAST_KEY))).alias("_key"), F.col(text).alias("_text"),
+                       *([F.struct(*carry).alias("_row")] if carry else []))
+    columns = ["_key", "_text", *(["_row"] if carry else [])]
     total = rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     n = -(-total // chunk_bytes)
     cuts = sorted(set(rows.approxQuantile("_key", [i / n for i in range(1, n)], 0.2 / n))) if n > 1 else []
     if not cuts:
-        return rows.select(F.lit(0).alias("_chunk"), "_key", "_text"), 1
+        return rows.select(F.lit(0).alias("_chunk"), *columns), 1
     place = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_at", outputCol="_place")
     placed = place.transform(rows.withColumn("_at", F.col("_key").cast("double")))
-    return placed.select(F.col("_place").cast("int").alias("_chunk"), "_key", "_text"), len(cuts) + 1
+    return placed.select(F.col("_place").cast("int").alias("_chunk"), *columns), len(cuts) + 1
+
+
+def ordered(table: pa.Table) -> pa.Table:
+    """A chunk's documents in an order that doesn't depend on how they arrived."""
+    return table.take(pc.sort_indices(table, sort_keys=[("_key", "ascending"), ("_text", "ascending")]))
 
 
 def texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, key ranks, bytes and offsets of a chunk's documents, in an order
-    that doesn't depend on how they arrived."""
-    table = table.sort_by([("_key", "ascending"), ("_text", "ascending")])
+    """Keys, key ranks, bytes and offsets of a chunk's documents, ``ordered``."""
+    table = ordered(table.select(["_key", "_text"]))
     data, offsets = text_bytes(table.column("_text"))
     keys = table.column("_key").to_numpy()
     return keys, np.unique(keys, return_inverse=True)[1], data[offsets[0]:offsets[-1]], offsets - offsets[0]

@@ -211,6 +211,15 @@ def score_quality(docs: DataFrame, model: AdditiveModel, key: str, text: str) ->
     return docs.select(key, F.col(text).alias("_text")).mapInArrow(score, f"`{key}` {kind}, score double")
 
 
+def keep_good(docs: DataFrame, model: AdditiveModel, text: str, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, that score ``least`` or more."""
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, offsets in slices(batches, text):
+            yield part.filter(pa.array(model.probability(text_features(data, offsets)) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(key: str) -> Column:
     """The third of documents that no model learns from."""
     return F.crc32(F.col(key).cast("string")) % 3 == 1

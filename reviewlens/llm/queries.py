@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm import (
-    byte_repeats, jaccard_join, language_id, neighbours, packing, quality, sharding, warc, word_repeats)
+    byte_repeats, decontamination, jaccard_join, language_id, neighbours, packing, quality, sharding, warc, word_repeats)
 from reviewlens.session import new_work_dir, read_table
 
 SHARDS = 16
@@ -92,3 +92,11 @@ def near_copy_groups(spark: SparkSession, base: str) -> DataFrame:
     """Group documents whose sets of three-word shingles are at least 90% alike."""
     found = jaccard_join.near_copies(read_table(spark, base, "documents"), "doc_id", "text", n=3, percent=90)
     return found.select(F.col("_key").alias("doc_id"), "n_shingles", "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """Count the words of every document that stand in a benchmark item."""
+    found = decontamination.contamination(
+        read_table(spark, base, "documents"), "doc_id", "text", read_table(spark, base, "benchmark"), "item_id", "text")
+    return found.select(F.col("_key").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
