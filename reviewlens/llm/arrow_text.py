@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text bytes handled at once; a longer document forms a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",

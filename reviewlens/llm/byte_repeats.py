@@ -154,8 +154,8 @@ def drop_repeated_bytes(docs: DataFrame, key: str, text: str, width: int = 50, c
         begins = gone & np.concatenate(([True], ~gone[:-1]))[:len(gone)]
         cuts = offsets[:-1][np.diff(offsets) > 0]
         begins[cuts] = gone[cuts]
-        total = lambda mask: np.diff(np.concatenate(([0], np.cumsum(mask)))[offsets])
-        kept, bounds = data[~gone].tobytes(), np.concatenate(([0], np.cumsum(~gone)))[offsets]
+        total = lambda mask: np.diff(np.searchsorted(np.flatnonzero(mask), offsets))
+        kept, bounds = data[~gone].tobytes(), offsets - np.searchsorted(np.flatnonzero(gone), offsets)
         bodies = [kept[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         out = {"_key": keys, "n_bytes": np.diff(offsets), "n_removed": total(gone), "n_spans": total(begins),
                "kept_sha256": pa.array([hashlib.sha256(b).hexdigest() for b in bodies])}

@@ -131,8 +131,10 @@ def contains(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``size`` places lie in any of the spans."""
-    depth = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(depth[:size]) > 0
+    depth = np.zeros(size + 1, np.int32)
+    np.add.at(depth, starts, 1)
+    np.subtract.at(depth, ends, 1)
+    return np.cumsum(depth[:size], dtype=np.int32) > 0
 
 
 def seen_earlier(hashes: np.ndarray, ranks: np.ndarray) -> np.ndarray:

@@ -62,6 +62,24 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                stretch: int = 1 << 18) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``words`` and a hash of each, worked out over about ``stretch`` bytes at
+    a time so that memory stays small beside the texts."""
+    found, row, total = [], 0, 0
+    firsts = [np.zeros(1, np.int64)]
+    while row < len(offsets) - 1:
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + stretch, side="right")) - 1)
+        base = offsets[row]
+        part = data[base:offsets[end]]
+        starts, ends, first = words(part, offsets[row:end + 1] - base)
+        found.append((starts + base, ends + base, span_hashes(part, starts, ends)))
+        firsts.append(first[1:] + total)
+        row, total = end, total + len(starts)
+    starts, ends, hashes = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+    return starts, ends, np.concatenate(firsts), hashes
+
+
 def minimizers(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions that hold the smallest hash (the leftmost on ties) of some
     window of ``width`` consecutive hashes, and the first and last window that

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm import chunks
 from reviewlens.llm.components import components
-from reviewlens.llm.hashing import span_hashes, window_hashes, words
+from reviewlens.llm.hashing import span_hashes, window_hashes, word_hashes
 from reviewlens.session import new_work_dir
 
 CHUNKS_PER_BUCKET = 2
@@ -31,8 +31,7 @@ def ngram_sets(table: pa.Table, n: int) -> tuple[np.ndarray, ...]:
     distinct n-gram, by text and hash. A text of fewer words is one n-gram."""
     keys, ranks, data, offsets = chunks.texts(table)
     data = np.where((data >= 65) & (data <= 90), data | 32, data)
-    starts, ends, first = words(data, offsets)
-    hashes = span_hashes(data, starts, ends)
+    _, _, first, hashes = word_hashes(data, offsets)
     owner = np.repeat(np.arange(len(keys)), np.diff(first))
     grams = window_hashes(hashes, n)
     whole = np.arange(len(grams)) + n <= first[owner[:len(grams)] + 1]

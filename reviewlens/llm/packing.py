@@ -18,7 +18,7 @@ from reviewlens.session import new_work_dir
 # one part-filled sequence each, and keep a task's memory small.
 GROUP_SEQUENCES = 4096
 # Distinct words whose token ids a worker remembers in each of two generations.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 120_000
 
 
 def token_pieces(docs: DataFrame, key: str, text: str, capacity: int, end_id: int,
@@ -40,8 +40,8 @@ def token_pieces(docs: DataFrame, key: str, text: str, capacity: int, end_id: in
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(model.value)
         for batch in batches:
-            for row in range(0, batch.num_rows, 256):
-                part = batch.slice(row, 256)
+            for row in range(0, batch.num_rows, 64):
+                part = batch.slice(row, 64)
                 out: list[tuple] = []
                 for at, body in enumerate(part.column(1).to_pylist()):
                     ids = words.encode(body or "") + last

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reviewlens.llm import chunks
-from reviewlens.llm.hashing import span_hashes, window_hashes, words
+from reviewlens.llm.hashing import window_hashes, word_hashes
 
 # Chunks whose edges fill one hash bucket.
 CHUNKS_PER_BUCKET = 2
@@ -36,9 +36,9 @@ def drop_repeated_words(docs: DataFrame, key: str, text: str, k: int = 13, with_
 
     def edges(table: pa.Table) -> tuple:
         keys, ranks, data, offsets = chunks.texts(table)
-        starts, ends, first = words(data, offsets)
+        starts, ends, first, hashes = word_hashes(data, offsets)
         owner = np.repeat(np.arange(len(keys)), np.diff(first))
-        hashes = window_hashes(span_hashes(data, starts, ends), k)
+        hashes = window_hashes(hashes, k)
         whole = np.flatnonzero(np.arange(len(hashes)) + k <= first[owner[:len(hashes)] + 1])
         return keys, ranks, data, offsets, starts, ends, first, owner, whole, hashes[whole]
 
@@ -54,7 +54,7 @@ def drop_repeated_words(docs: DataFrame, key: str, text: str, k: int = 13, with_
         mask = chunks.covered(len(data), starts[kept], ends[kept])
         mask[ends[kept[:-1][owner[kept[1:]] == owner[kept[:-1]]]]] = True
         clean = np.where((data == 32) | (data >= 9) & (data <= 13), np.uint8(32), data)[mask].tobytes()
-        bounds = np.concatenate(([0], np.cumsum(mask)))[offsets]
+        bounds = offsets - np.searchsorted(np.flatnonzero(~mask), offsets)
         bodies = [clean[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         begins = gone & np.concatenate(([True], ~gone[:-1] | (owner[1:] != owner[:-1])))[:len(gone)]
         out = {"_key": keys, "n_words": np.diff(first), "n_removed": np.bincount(owner[gone], minlength=len(keys)),
