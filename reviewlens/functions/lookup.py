@@ -1,9 +1,9 @@
 """Word tables as in-plan lookups.
 
-Parameter tables such as the lexicon, lemma list and stop words are small and
-fixed. They are read once on the driver, behind a row bound, and embedded in
-the plan as literal maps or arrays, so every token lookup runs inside the
-scan's stage with no join and no shuffle.
+Parameter tables such as the lexicon, lemma list and stop words are
+vocabularies, which don't grow with the reviews. They are read once on the
+driver and embedded in the plan as literal maps or arrays, so every token lookup
+runs inside the scan's stage with no join and no shuffle.
 """
 
 from __future__ import annotations
@@ -11,19 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.session import collect_bounded
-
-# Largest word table embedded in a plan.
-MAX_WORD_TABLE_ROWS = 50_000
-
 
 def word_map(table: DataFrame, key: str, value: str, value_type: str = "string",
-             where: Column | None = None, what: str = "word table") -> Column:
+             where: Column | None = None) -> Column:
     """A literal map ``key -> value`` built from a small table."""
     if where is not None:
         table = table.filter(where)
-    rows = collect_bounded(table.select(key, value).filter(F.col(key).isNotNull()),
-                           MAX_WORD_TABLE_ROWS, what)
+    rows = table.select(key, value).filter(F.col(key).isNotNull()).collect()
     pairs = {r[0]: r[1] for r in rows}
     if not pairs:
         return F.create_map().cast(f"map<string,{value_type}>")
@@ -32,8 +26,7 @@ def word_map(table: DataFrame, key: str, value: str, value_type: str = "string",
     return F.map_from_arrays(keys, values)
 
 
-def word_list(table: DataFrame, column: str = "word", what: str = "word list") -> list[str]:
+def word_list(table: DataFrame, column: str = "word") -> list[str]:
     """The distinct non-null words of a small table, sorted."""
-    rows = collect_bounded(table.select(column).filter(F.col(column).isNotNull()).distinct(),
-                           MAX_WORD_TABLE_ROWS, what)
+    rows = table.select(column).filter(F.col(column).isNotNull()).distinct().collect()
     return sorted(r[0] for r in rows)

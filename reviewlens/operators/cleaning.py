@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
 from reviewlens.schemas import EXPORT_SOURCE
-from reviewlens.session import broadcast_if_small
 
 
 def dedupe_reviews(df: DataFrame, keys=("app_id", "reviewId"), order="ingest_seq") -> DataFrame:
@@ -84,7 +83,7 @@ def latest_reviews(df: DataFrame, n: int = 400, by="app_id") -> DataFrame:
 def tag_apps(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep records of catalogued apps and take the app name from the catalog."""
     cat = catalog.select("app_id", F.col("app_name").alias("_catalog_name")).dropDuplicates(["app_id"])
-    joined = df.join(broadcast_if_small(cat), "app_id", "inner")
+    joined = df.join(cat, "app_id", "inner")
     if "app_name" in df.columns:
         joined = joined.drop("app_name")
     return joined.withColumnRenamed("_catalog_name", "app_name")

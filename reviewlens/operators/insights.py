@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
 from reviewlens.operators.sentiment import Lexicon
-from reviewlens.session import broadcast_if_small
 
 DRIVER = "driver"
 PAIN_POINT = "pain_point"
@@ -63,7 +62,7 @@ def best_bank_message(bank) -> F.Column:
 def recommendations(top: DataFrame, rules: DataFrame, best: DataFrame) -> DataFrame:
     """Advice lines: each rule whose trigger word is among its cohort's top
     words, once, in rule order; then one line naming the best bank."""
-    fired = (rules.join(broadcast_if_small(top.select("cohort", "word").distinct()),
+    fired = (rules.join(top.select("cohort", "word").distinct(),
                         ["cohort", "word"], "left_semi")
                   .groupBy("rule_id").agg(F.min("message").alias("message"))
                   .select(F.lit(0).alias("_part"), F.col("rule_id").cast("long").alias("rule_id"),

@@ -13,22 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.session import collect_bounded
 
-def lexicon_model_loader(lexicon: DataFrame, max_words: int = 100_000,
-                         bias: float = 0.0, scale: float = 4.0):
+def lexicon_model_loader(lexicon: DataFrame, bias: float = 0.0, scale: float = 4.0):
     """A loader for a logistic bag-of-words classifier whose weights are the
-    lexicon's sentiment polarities (read once, behind a size bound).
+    lexicon's sentiment polarities, read once.
 
     The classifier squashes the mean weight of a text's known words to a
     probability and says POSITIVE when it is at least 0.5. Everything the
     executors run is defined inside the loader, so Spark ships it to the
     Python workers by value and they need not import this package.
     """
-    rows = collect_bounded(
-        lexicon.filter((F.col("kind") == "sentiment") & F.col("polarity").isNotNull())
-               .select("word", "polarity"),
-        max_words, "lexicon")
+    rows = (lexicon.filter((F.col("kind") == "sentiment") & F.col("polarity").isNotNull())
+            .select("word", "polarity").collect())
     weights = {r["word"]: float(r["polarity"]) for r in rows}
 
     def load():

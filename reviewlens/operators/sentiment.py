@@ -5,14 +5,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-from pyspark import StorageLevel
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewlens.functions import text as tx
-from reviewlens.functions.lookup import MAX_WORD_TABLE_ROWS, word_map
-from reviewlens.session import row_count_at_most, spread
+from reviewlens.functions.lookup import word_list, word_map
+from reviewlens.session import materialize
 
 POSITIVE = "POSITIVE"
 NEGATIVE = "NEGATIVE"
@@ -21,25 +20,27 @@ NEGATIVE = "NEGATIVE"
 class Lexicon:
     """A polarity lexicon (``word, kind, polarity, intensity``).
 
-    A lexicon of up to ``max_inline_rows`` words becomes three in-plan
-    lookups (sentiment polarity, intensifier factor, negation words), so
-    scoring is row-local. A larger one is scored with joins instead: tokens
-    are exploded with the two tokens before them and joined to the lexicon,
-    and the mean value per review is joined back.
+    The lexicon becomes three in-plan lookups (sentiment polarity,
+    intensifier factor, negation words), so scoring is row-local. A hash-set
+    test passes only sentiment words on to them, so their size hardly
+    matters. For a lexicon too large to send with the plan, ask for
+    ``by_join``: tokens are exploded with the two tokens before them and
+    joined to the lexicon, and the mean value per review is joined back. Both
+    ways give the same polarity.
     """
 
-    def __init__(self, table: DataFrame, max_inline_rows: int = MAX_WORD_TABLE_ROWS):
-        self.table = table
-        self.inline = row_count_at_most(table, max_inline_rows)
-        if not self.inline:
+    def __init__(self, table: DataFrame, by_join: bool = False):
+        self.table, self.by_join = table, by_join
+        if by_join:
             return
+        self.words = word_list(table.filter("kind = 'sentiment' and polarity is not null"))
         kind = F.col("kind")
         self.polarity = word_map(table, "word", "polarity", "double",
-                                 kind == "sentiment", "lexicon")
+                                 kind == "sentiment")
         self.intensity = word_map(table, "word", "intensity", "double",
-                                  kind == "intensifier", "lexicon")
+                                  kind == "intensifier")
         self.negation = word_map(table, "word", "kind", "string",
-                                 kind == "negation", "lexicon")
+                                 kind == "negation")
 
     def polarity_of_tokens(self, toks: Column) -> Column:
         """Mean clipped value of the sentiment words of a token array; 0 when none.
@@ -63,7 +64,7 @@ class Lexicon:
 
         # Only sentiment words carry a value: keep their windows first, so the
         # intensifier and negation lookups run for those tokens alone.
-        hits = F.filter(windows, lambda w: F.map_contains_key(self.polarity, w["t"]))
+        hits = F.filter(windows, lambda w: w["t"].isin(self.words))
         values = F.filter(F.transform(hits, value), lambda v: v.isNotNull())
         total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
         # Rounded to 12 places so that exact decimal ties (a mean of exactly 0.2,
@@ -73,17 +74,17 @@ class Lexicon:
     def with_polarity(self, df: DataFrame, text: Column | str, out: str = "polarity") -> DataFrame:
         """Add the polarity of ``text``: tokens are computed once into a
         column, then scored."""
-        if not self.inline:
+        if self.by_join:
             return self._with_polarity_by_join(df, text, out)
         tok_col = "_lexicon_tokens"
-        return (spread(df).withColumn(tok_col, tx.lexicon_tokens(text))
+        return (df.withColumn(tok_col, tx.lexicon_tokens(text))
                   .withColumn(out, self.polarity_of_tokens(F.col(tok_col)))
                   .drop(tok_col))
 
     def _with_polarity_by_join(self, df: DataFrame, text: Column | str, out: str) -> DataFrame:
         """Polarity by joins, for lexicons too large to embed in the plan."""
         rid = "_lexicon_row"
-        keyed = spread(df).withColumn(rid, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+        keyed = materialize(df.withColumn(rid, F.monotonically_increasing_id()), "scoring")
         toks = (keyed.select(rid, F.explode(_token_windows(tx.lexicon_tokens(text))).alias("w"))
                      .select(rid, "w.t", "w.p1", "w.p2"))
         lex, kind = self.table, F.col("kind")
@@ -97,7 +98,8 @@ class Lexicon:
             F.col("intensity").isNotNull() & F.coalesce(F.col("_n2"), F.lit(False)))
         v = (F.col("polarity") * F.coalesce(F.col("intensity"), F.lit(1.0))
              * F.when(negated, F.lit(-0.5)).otherwise(F.lit(1.0)))
-        means = (hits.select(rid, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), v)).alias("_v"))
+        means = (hits.select(rid, F.when(F.col("polarity").isNotNull(),
+                                         F.greatest(F.lit(-1.0), F.least(F.lit(1.0), v))).alias("_v"))
                      .groupBy(rid).agg(F.round(F.avg("_v"), 12).alias(out)))
         return (keyed.join(means, rid, "left")
                      .withColumn(out, F.coalesce(F.col(out), F.lit(0.0)))
@@ -175,27 +177,21 @@ def classify_with_model(df: DataFrame, load_model: Callable[[], Classifier],
     """Distributed inference with a caller-supplied binary classifier.
 
     ``load_model`` runs once per task (on the executor), and the model sees
-    the whole texts of each Arrow batch in slices of ``batch_size``. Adds
+    the whole texts of each Arrow batch in slices of ``batch_size``. Only the
+    texts go to Python; all other columns stay as they are. Adds
     ``sentiment_label`` and ``confidence``.
     """
-    import numpy as np
-    import pandas as pd
-
-    schema = T.StructType(df.schema.fields + [
-        T.StructField("sentiment_label", T.StringType()),
-        T.StructField("confidence", T.DoubleType()),
-    ])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("sentiment_label string, confidence double")
+    def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = load_model()
-        for pdf in batches:
-            texts = pdf[text].fillna("").astype(str)
-            labels, scores = [], []
-            values = texts.tolist()
+        for texts in batches:
+            values, labels, scores = texts.fillna("").tolist(), [], []
             for start in range(0, len(values), batch_size):
-                lab, conf = model(values[start:start + batch_size])
-                labels.extend(lab)
-                scores.extend(conf)
-            yield pdf.assign(sentiment_label=labels, confidence=np.asarray(scores, dtype="float64"))
-
-    return spread(df).mapInPandas(run, schema)
+                found, confidence = model(values[start:start + batch_size])
+                labels.extend(found)
+                scores.extend(confidence)
+            yield pd.DataFrame({"sentiment_label": pd.Series(labels, dtype=object),
+                                "confidence": pd.Series(scores, dtype="float64")})
+
+    return (df.withColumn("_classified", classify(F.col(text).cast("string")))
+              .select(*df.columns, "_classified.sentiment_label", "_classified.confidence"))

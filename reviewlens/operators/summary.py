@@ -7,13 +7,12 @@ then one shuffle of the partial results) or small follow-ups on their output.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
 from reviewlens.operators.sentiment import NEGATIVE, POSITIVE
-from reviewlens.session import broadcast_if_small, spread
+from reviewlens.session import materialize
 
 
 def _sentiment_aggs(score="sentiment_score", label="sentiment_label") -> list[Column]:
@@ -130,10 +129,10 @@ def sentiment_box_stats(df: DataFrame, by="bank", score="sentiment_score",
     s = F.col(score)
     vals = (df.filter(F.col(by).isNotNull() & s.isNotNull())
               .groupBy(by, score).agg(F.count(F.lit(1)).alias("_cnt")))
-    # Persisted so the partition ids (from one sampling of the range bounds)
-    # are the same for the offsets and for the ranked rows.
-    ranged = (vals.repartitionByRange(parts, by, score).withColumn("_part", F.spark_partition_id())
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+    # Written once, so the partition ids (from one sampling of the range
+    # bounds) are the same for the offsets and for the ranked rows.
+    ranged = materialize(vals.repartitionByRange(parts, by, score)
+                         .withColumn("_part", F.spark_partition_id()), "score-ranges")
     part_tot = ranged.groupBy(by, "_part").agg(F.sum("_cnt").alias("_pc"))
     before = Window.partitionBy(by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (part_tot
@@ -141,7 +140,7 @@ def sentiment_box_stats(df: DataFrame, by="bank", score="sentiment_score",
                .withColumn("n", F.sum("_pc").over(Window.partitionBy(by)))
                .select(by, "_part", "_before", "n"))
     running = Window.partitionBy(by, "_part").orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
-    ranks = (ranged.join(broadcast_if_small(offsets), [by, "_part"])
+    ranks = (ranged.join(offsets, [by, "_part"])
              .withColumn("_end", F.col("_before") + F.sum("_cnt").over(running))
              .withColumn("_start", F.col("_end") - F.col("_cnt")))
 
@@ -163,7 +162,7 @@ def sentiment_box_stats(df: DataFrame, by="bank", score="sentiment_score",
 
     low = F.col("q1") - 1.5 * F.col("iqr")
     high = F.col("q3") + 1.5 * F.col("iqr")
-    whiskers = (vals.join(broadcast_if_small(quart), by)
+    whiskers = (ranged.join(quart, by)
                 .groupBy(by)
                 .agg(F.min(F.when(s >= low, s)).alias("lower_whisker"),
                      F.max(F.when(s <= high, s)).alias("upper_whisker"),
@@ -180,10 +179,9 @@ def approx_sentiment_box_stats(df: DataFrame, by="bank", score="sentiment_score"
 
     One quantile sketch per bank (``percentile_approx``, rank error about
     n / accuracy) is read at a fixed grid of ``grid`` probabilities. The
-    sketch answers p with the value at rank ceil(p * n); for banks with
-    fewer than ``grid / 2`` scores the grid point that lands on the nearest
-    rank to p * n is used instead, so small banks get exact nearest-rank
-    quartiles and large ones stay within 1% of n in rank.
+    sketch answers p with the value at rank ceil(p * n); the grid point that
+    lands on the nearest rank to p * n is read, so small banks get exact
+    nearest-rank quartiles and large ones stay within 1% of n in rank.
     """
     s = F.col(score)
     probs = [i / grid for i in range(1, grid + 1)]
@@ -194,9 +192,8 @@ def approx_sentiment_box_stats(df: DataFrame, by="bank", score="sentiment_score"
 
     def quartile(p: float) -> Column:
         nearest = F.greatest(F.lit(1), F.round(n * p))
-        small = F.ceil(F.lit(float(grid)) * (nearest - 0.5) / n)
-        idx = F.when(n < grid // 2, small).otherwise(F.lit(int(round(p * grid))))
-        return F.element_at(F.col("_q"), idx.cast("int"))
+        at = F.ceil(F.lit(float(grid)) * (nearest - 0.5) / n)
+        return F.element_at(F.col("_q"), at.cast("int"))
 
     return g.select(by, "n", quartile(0.25).alias("q1"), quartile(0.5).alias("median"),
                     quartile(0.75).alias("q3"))
@@ -239,7 +236,7 @@ def bias_flags(df: DataFrame, by: str | None = None, thresholds=None,
 def word_counts(df: DataFrame, text="review_text", by=()) -> DataFrame:
     """Occurrences of each keyword token (repeats within a review count)."""
     by = list(by)
-    return (spread(df).select(*by, F.explode(tx.keyword_tokens(text)).alias("word"))
+    return (df.select(*by, F.explode(tx.keyword_tokens(text)).alias("word"))
               .groupBy(*by, "word").agg(F.count(F.lit(1)).alias("mentions")))
 
 
@@ -251,7 +248,7 @@ def approx_top_words(df: DataFrame, k: int = 20, text="review_text",
     counters; only sketches are shuffled, never the vocabulary. The count
     error is at most about 3.5 / max_items_tracked of all tokens.
     """
-    words = spread(df).select(F.explode(tx.keyword_tokens(text)).alias("word"))
+    words = df.select(F.explode(tx.keyword_tokens(text)).alias("word"))
     top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(max_items_tracked)})").alias("top"))
     return top.select(F.inline("top")).select(
         F.col("item").alias("word"), F.col("count").cast("long").alias("mentions_estimate"))

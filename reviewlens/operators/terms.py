@@ -2,36 +2,35 @@
 
 Documents are rows with a token array. Tokenizing, stop-word removal and
 lemma lookup are narrow (row-local) steps. The corpus statistics shuffle only
-what they must: term counts are partially aggregated before the shuffle, and
-TF-IDF moves only the occurrences of vocabulary terms.
+what they must: term counts and document frequencies, partially aggregated.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
-from reviewlens.functions.lookup import MAX_WORD_TABLE_ROWS, word_list, word_map
-from reviewlens.session import broadcast_if_small, row_count_at_most, spread
+from reviewlens.functions.lookup import word_list, word_map
+from reviewlens.session import materialize
 
 
 def content_tokens(df: DataFrame, stop_words: DataFrame, text="content", out="tokens",
-                   max_inline_rows: int = MAX_WORD_TABLE_ROWS) -> DataFrame:
+                   by_join: bool = False) -> DataFrame:
     """Normalised text split at white space, without stop words (exact match)
     and without tokens of at most 2 characters; order and repeats kept.
 
-    A stop list of up to ``max_inline_rows`` words runs in MLlib's
-    StopWordsRemover (a hash set in the plan); a larger one is anti-joined
-    to the exploded tokens, which are then put back in order per document.
+    The stop list runs in MLlib's StopWordsRemover (a hash set in the plan).
+    For a list too large to send with the plan, ask for ``by_join``: it is
+    anti-joined to the exploded tokens, which are then put back in order per
+    document.
     """
     raw = "_raw_tokens"
-    with_raw = spread(df).withColumn(raw, tx.split_ws(tx.normalize_text(text)))
-    if row_count_at_most(stop_words, max_inline_rows):
+    with_raw = df.withColumn(raw, tx.split_ws(tx.normalize_text(text)))
+    if not by_join:
         remover = StopWordsRemover(inputCol=raw, outputCol=out, caseSensitive=True,
-                                   stopWords=word_list(stop_words, what="stop word list"))
+                                   stopWords=word_list(stop_words))
         kept = remover.transform(with_raw)
     else:
         kept = _drop_stop_words_by_join(with_raw.withColumnRenamed(raw, out), stop_words, out)
@@ -40,7 +39,7 @@ def content_tokens(df: DataFrame, stop_words: DataFrame, text="content", out="to
 
 def _drop_stop_words_by_join(df: DataFrame, stop_words: DataFrame, tokens: str) -> DataFrame:
     rid = "_stop_row"
-    keyed = df.withColumn(rid, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = materialize(df.withColumn(rid, F.monotonically_increasing_id()), "tokens")
     stops = stop_words.select(F.col("word").alias("_tok")).filter(F.col("_tok").isNotNull()).distinct()
     kept = (keyed.select(rid, F.posexplode(tokens).alias("_pos", "_tok"))
                  .join(stops, "_tok", "left_anti")
@@ -53,18 +52,19 @@ def _drop_stop_words_by_join(df: DataFrame, stop_words: DataFrame, tokens: str)
 
 
 def lemmatize(df: DataFrame, lemmas: DataFrame, tokens="tokens", out_text="cleaned_text",
-              max_inline_rows: int = MAX_WORD_TABLE_ROWS) -> DataFrame:
+              by_join: bool = False) -> DataFrame:
     """Replace each token by its lemma where the lemma table lists it, and
     join the tokens by single spaces.
 
-    A lemma table of up to ``max_inline_rows`` words is embedded in the plan
-    as a literal map (row-local). A larger one is joined: tokens are
-    exploded with their positions, joined to the table, and put back in
-    order per document (a group holds one document's tokens).
+    The lemma table is embedded in the plan as a literal map (row-local),
+    behind a hash-set test for the words that it lists. For a table too large
+    to send with the plan, ask for ``by_join``: tokens are exploded with their
+    positions, joined to the table, and put back in order per document.
     """
-    if row_count_at_most(lemmas, max_inline_rows):
-        lemma = word_map(lemmas, "word", "lemma", "string", what="lemma table")
-        lemmatized = F.transform(F.col(tokens), lambda t: F.coalesce(F.try_element_at(lemma, t), t))
+    if not by_join:
+        lemma, listed = word_map(lemmas, "word", "lemma", "string"), word_list(lemmas)
+        lemmatized = F.transform(F.col(tokens), lambda t: F.when(
+            t.isin(listed), F.coalesce(F.try_element_at(lemma, t), t)).otherwise(t))
         out = df.withColumn(tokens, lemmatized)
     else:
         out = _lemmatize_by_join(df, lemmas, tokens)
@@ -73,7 +73,7 @@ def lemmatize(df: DataFrame, lemmas: DataFrame, tokens="tokens", out_text="clean
 
 def _lemmatize_by_join(df: DataFrame, lemmas: DataFrame, tokens: str) -> DataFrame:
     rid = "_lemma_row"
-    keyed = df.withColumn(rid, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = materialize(df.withColumn(rid, F.monotonically_increasing_id()), "tokens")
     table = lemmas.select(F.col("word").alias("_tok"), F.col("lemma").alias("_lemma")).dropDuplicates(["_tok"])
     exploded = keyed.select(rid, F.posexplode(tokens).alias("_pos", "_tok"))
     replaced = (exploded.join(table, "_tok", "left")
@@ -94,11 +94,10 @@ def clean_text(df: DataFrame, stop_words: DataFrame, lemmas: DataFrame, text="co
 def drop_empty_text(df: DataFrame, cleaned="cleaned_text") -> DataFrame:
     """Drop documents whose cleaned text is blank; fail when none remain.
 
-    The documents are persisted first: the corpus is read again by the
-    vocabulary, TF-IDF and clustering steps, and a filter over a cached
-    relation is not pushed below it, which would otherwise repeat the whole
-    tokenizer inside the filter."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK).filter(F.col(cleaned) != "")
+    The documents are written to the shared folder first: the vocabulary,
+    TF-IDF and clustering steps read the corpus again, and the filter would
+    otherwise be pushed down and repeat the whole tokenizer."""
+    kept = materialize(df, "corpus").filter(F.col(cleaned) != "")
     if kept.isEmpty():
         raise ValueError("no document has any text left after cleaning")
     return kept
@@ -131,28 +130,33 @@ def tfidf_weights(docs: DataFrame, vocab: DataFrame, keys, by=(), terms="terms")
     """L2-normalised TF-IDF weight of each vocabulary term in each document.
 
     idf(t) = ln((1 + N) / (1 + df(t))) + 1, where N counts every document of
-    the corpus, also those without a vocabulary term. Only occurrences of
-    vocabulary terms are shuffled, once, by document: the per-document
-    counts and the per-document norm both run on that partitioning. The
-    document frequencies and corpus sizes are small per-corpus tables joined
-    back by broadcast (a scalar subquery for a single corpus).
+    the corpus, also those without a vocabulary term. A document is one row,
+    so its counts, weights and norm are worked out inside that row; only
+    document frequencies are shuffled, as partial counts. ``docs`` is read
+    more than once, so pass a stored table.
     """
     keys, by = list(keys), list(by)
-    occ = (docs.select(*by, *keys, F.explode(terms).alias("term"))
-               .join(broadcast_if_small(vocab.select(*by, "term")), [*by, "term"], "left_semi"))
-    counts = (occ.repartition(*by, *keys)
-                 .groupBy(*by, *keys, "term").agg(F.count(F.lit(1)).alias("_tf")))
-    doc_freq = counts.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("_df"))
-    if by:
-        n_docs = docs.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-        with_n = doc_freq.join(broadcast_if_small(n_docs), by)
-    else:
-        with_n = doc_freq.withColumn("_n", docs.select(F.count(F.lit(1))).scalar())
-    idf = with_n.select(*by, "term", (F.log((1 + F.col("_n")) / (1 + F.col("_df"))) + 1).alias("_idf"))
-    raw = (counts.join(broadcast_if_small(idf), [*by, "term"])
-                 .withColumn("_raw", F.col("_tf") * F.col("_idf")))
-    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(*by, *keys)))
-    return raw.select(*by, *keys, "term", (F.col("_raw") / norm).alias("weight"))
+
+    def per_corpus(rows: DataFrame, small: DataFrame, column: str) -> DataFrame:
+        """Add a corpus's one value to each of its documents."""
+        return rows.join(small, by) if by else rows.withColumn(column, small.scalar())
+
+    listed = vocab.groupBy(*by).agg(F.collect_list("term").alias("_vocab"))
+    found = F.array_intersect(F.col(terms), F.col("_vocab"))
+    counts = F.transform(found, lambda t: F.struct(
+        t.alias("term"), F.size(F.filter(F.col(terms), lambda x: x == t)).alias("n")))
+    counted = per_corpus(docs.select(*by, *keys, terms), listed, "_vocab").select(*by, *keys, counts.alias("_tf"))
+
+    n_docs = docs.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    frequency = counted.select(*by, F.explode("_tf.term").alias("term")).groupBy(*by, "term").agg(F.count(F.lit(1)).alias("_df"))
+    idf = F.log((1 + F.col("_n")) / (1 + F.col("_df"))) + 1
+    table = (per_corpus(frequency, n_docs, "_n").groupBy(*by)
+             .agg(F.map_from_entries(F.collect_list(F.struct("term", idf))).alias("_idf")))
+    raw = F.transform("_tf", lambda t: F.struct(t["term"].alias("term"), (t["n"] * F.col("_idf")[t["term"]]).alias("w")))
+    weighed = per_corpus(counted, table, "_idf").select(*by, *keys, raw.alias("_raw"))
+    norm = F.sqrt(F.aggregate("_raw", F.lit(0.0), lambda total, t: total + t["w"] * t["w"]))
+    return (weighed.select(*by, *keys, norm.alias("_norm"), F.explode("_raw").alias("_t"))
+            .select(*by, *keys, "_t.term", (F.col("_t.w") / F.col("_norm")).alias("weight")))
 
 
 def top_keywords(weights: DataFrame, n: int = 10, by=()) -> DataFrame:

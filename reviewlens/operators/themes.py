@@ -53,11 +53,15 @@ def fit_themes(docs: DataFrame, k: int = 5, max_features: int = 500, seed: int =
     vocab_terms = [r["term"] for r in vocab_rows]
     if not vocab_terms:
         return ThemeModel([], None, {}), docs.withColumn("features", F.lit(None))
-    feats = tfidf_features(docs, vocab_terms, terms).persist(StorageLevel.MEMORY_AND_DISK)
-    if feats.count() < k:
-        return ThemeModel(vocab_terms, None, {}), feats
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
-                predictionCol="_cluster").fit(feats)
+    feats = tfidf_features(docs, vocab_terms, terms)
+    vectors = feats.select("features").persist(StorageLevel.MEMORY_AND_DISK)  # read in every iteration
+    try:
+        if vectors.count() < k:
+            return ThemeModel(vocab_terms, None, {}), feats
+        km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
+                    predictionCol="_cluster").fit(vectors)
+    finally:
+        vectors.unpersist()
     sizes = km.summary.clusterSizes
     order = sorted(range(len(sizes)), key=lambda c: (-sizes[c], c))
     return ThemeModel(vocab_terms, km, {c: t for t, c in enumerate(order)}), feats

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.session import broadcast_if_small
 
 DEFAULT_COUNTRY = "Ethiopia"
 DEFAULT_SOURCE = "google_play"
@@ -49,7 +48,7 @@ def bank_keys(banks: DataFrame) -> DataFrame:
 def attach_bank_id(df: DataFrame, banks: DataFrame, bank="bank") -> DataFrame:
     """Resolve each bank name to its key (inner join on the exact name)."""
     keys = bank_keys(banks).withColumnRenamed("name", bank)
-    return df.join(broadcast_if_small(keys), bank, "inner")
+    return df.join(keys, bank, "inner")
 
 
 def to_review_facts(df: DataFrame, banks: DataFrame, load_time: dt.datetime,
@@ -85,6 +84,7 @@ def row_problems(bank="bank") -> F.Column:
     """Why a scored review row cannot be loaded, or null when it can."""
     checks = [
         (F.col(bank).isNull(), "bank is null"),
+        (F.length(bank) > BANK_LIMITS["name"], "bank too long"),
         (F.col("review_text").isNull(), "review_text is null"),
         (F.length("sentiment_label") > REVIEW_LIMITS["sentiment_label"], "sentiment_label too long"),
         (F.length("source") > REVIEW_LIMITS["source"], "source too long"),
@@ -101,5 +101,5 @@ def split_load_units(df: DataFrame, unit="file_name") -> tuple[DataFrame, DataFr
                        .groupBy(unit)
                        .agg(F.count(F.lit(1)).alias("bad_rows"),
                             F.array_sort(F.collect_set("_problem")).alias("problems")))
-    accepted = df.join(broadcast_if_small(rejected.select(unit)), unit, "left_anti")
+    accepted = df.join(rejected.select(unit), unit, "left_anti")
     return accepted, rejected

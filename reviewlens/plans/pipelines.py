@@ -13,7 +13,6 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from reviewlens.operators import terms as tm
 from reviewlens.operators import themes as th
 from reviewlens.operators import warehouse as wh
 from reviewlens.sources import writers as wr
+from reviewlens.session import materialize
 from reviewlens.sources.readers import REQUIRED_FOR_SENTIMENT
 
 EXPORT_COLUMNS = ["bank", "rating", "review_date", "review_text", "review_id", "source"]
@@ -96,7 +96,6 @@ def analyze_themes(exports: DataFrame, stop_words: DataFrame, lemmas: DataFrame,
     model, feats = th.fit_themes(corpus, k=k, max_features=theme_features, seed=seed)
     themed = th.assign_themes(model, feats).drop("tokens", "terms")
     themed.write.mode("errorifexists").parquet(os.path.join(out_path, "themed_reviews"))
-    feats.unpersist()
     return ThemeResult(keywords, th.theme_terms(spark, model, 10),
                        spark.read.parquet(os.path.join(out_path, "themed_reviews")))
 
@@ -106,7 +105,6 @@ def insights_report(scored: DataFrame, lexicon: DataFrame, rules: DataFrame, out
     weights, recommendations and bias checks as tables under ``out_dir``,
     and return the findings (fired advice, best bank, flagged biases)."""
     spark = scored.sparkSession
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
 
     def save(df: DataFrame, name: str) -> DataFrame:
         path = os.path.join(out_dir, name)
@@ -120,7 +118,6 @@ def insights_report(scored: DataFrame, lexicon: DataFrame, rules: DataFrame, out
     save(ins.word_weights(top), "word_weights")
     recs = save(ins.recommendations(top, rules, sm.best_bank(scored)), "recommendations")
     flags = save(sm.bias_flags(scored), "bias_flags")
-    scored.unpersist()
     advice = recs.select(
         F.lit("recommendation").alias("kind"),
         F.coalesce(F.col("rule_id").cast("string"), F.lit("best_bank")).alias("item"),
@@ -142,9 +139,7 @@ def merge_reviews(existing_path: str, batch: DataFrame, catalog: DataFrame) -> D
     new = fresh.join(keys, fresh["bank"].eqNullSafe(keys["bank"])
                      & fresh["review_id"].eqNullSafe(keys["review_id"]), "left_anti")
     # Materialise before appending: the anti-join reads the table being appended to.
-    staged = existing_path.rstrip("/") + f"._merge_{uuid.uuid4().hex[:12]}"
-    new.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("append").parquet(existing_path)
+    materialize(new, "merge").write.mode("append").parquet(existing_path)
     return spark.read.parquet(existing_path)
 
 
@@ -180,10 +175,13 @@ def load_warehouse(scored: DataFrame, target: str, load_time: dt.datetime,
     db = wr.create_warehouse(spark, target)
     banks_table, reviews_table = f"{db}.banks", f"{db}.reviews"
     current = spark.table(banks_table)
-    if initial_banks is not None and current.isEmpty():
-        initial_banks.select(*current.columns).write.insertInto(banks_table)
+    if initial_banks is not None:
+        # Only what is missing, so a stop while these rows were written is made good.
+        missing = materialize(initial_banks.select(*current.columns).join(current.select("id"), "id", "left_anti"), "banks")
+        missing.select(*current.columns).write.insertInto(banks_table)
         current = spark.table(banks_table)
-    upserted = wh.upsert_banks(current, scored, load_time)
+    named = scored.filter(F.length("bank") <= wh.BANK_LIMITS["name"])
+    upserted = wh.upsert_banks(current, named, load_time)
     upserted.join(current.select("id"), "id", "left_anti").write.insertInto(banks_table)
     banks = spark.table(banks_table)
 
@@ -203,13 +201,13 @@ def load_warehouse(scored: DataFrame, target: str, load_time: dt.datetime,
 
 def warehouse_reviews(spark: SparkSession, target: str) -> DataFrame:
     """The warehouse review table, fixed columns only."""
-    db = wr.warehouse_database(target)
+    db = wr.warehouse_database(spark, target)
     return spark.table(f"{db}.reviews").select(*[c for c, _, _ in wr.WAREHOUSE_REVIEWS])
 
 
 def warehouse_banks(spark: SparkSession, target: str) -> DataFrame:
     """The warehouse bank table."""
-    return spark.table(f"{wr.warehouse_database(target)}.banks")
+    return spark.table(f"{wr.warehouse_database(spark, target)}.banks")
 
 
 def write_warehouse(banks: DataFrame, facts: DataFrame, target: str) -> DataFrame:

@@ -10,12 +10,17 @@ from reviewlens.operators import summary as sm
 from reviewlens.queries.common import table
 from reviewlens.queries.sentiment import BEST_BANK_SQL
 from reviewlens.queries.sql_parts import keyword_tokens_sql, polarity_cte
+from reviewlens.session import spread
 
 
 def _scored(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "scored_reviews")
 
 
+def _texts(spark: SparkSession, base: str) -> DataFrame:
+    return spread(_scored(spark, base))
+
+
 def rating_shares(spark: SparkSession, base: str) -> DataFrame:
     """Share of each star rating."""
     return sm.value_shares(_scored(spark, base), "rating").select("rating", "reviews", "share")
@@ -54,28 +59,28 @@ def sentiment_trend(spark: SparkSession, base: str) -> DataFrame:
 
 def word_counts(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences of every keyword token over all review texts."""
-    return sm.word_counts(_scored(spark, base))
+    return sm.word_counts(_texts(spark, base))
 
 
 def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
     """Approximate twenty most mentioned keyword tokens."""
-    return sm.approx_top_words(_scored(spark, base), 20)
+    return sm.approx_top_words(_texts(spark, base), 20)
 
 
 def drivers_and_pain_points(spark: SparkSession, base: str) -> DataFrame:
     """Top ten words of clearly positive and clearly negative reviews."""
-    return ins.drivers_and_pain_points(_scored(spark, base), table(spark, base, "lexicon"), 10)
+    return ins.drivers_and_pain_points(_texts(spark, base), table(spark, base, "lexicon"), 10)
 
 
 def drivers_and_pain_points_per_bank(spark: SparkSession, base: str) -> DataFrame:
     """Top ten driver and pain-point words of each bank."""
-    return ins.drivers_and_pain_points(_scored(spark, base), table(spark, base, "lexicon"), 10,
+    return ins.drivers_and_pain_points(_texts(spark, base), table(spark, base, "lexicon"), 10,
                                        by=("bank",))
 
 
 def word_weights(spark: SparkSession, base: str) -> DataFrame:
     """Word-cloud weight of each top driver and pain-point word."""
-    top = ins.drivers_and_pain_points(_scored(spark, base), table(spark, base, "lexicon"), 10)
+    top = ins.drivers_and_pain_points(_texts(spark, base), table(spark, base, "lexicon"), 10)
     return ins.word_weights(top)
 
 

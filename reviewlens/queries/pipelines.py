@@ -13,7 +13,7 @@ from reviewlens.queries.insights import BIAS_FLAGS_SQL, RECOMMENDATIONS_SQL
 from reviewlens.queries.sentiment import SUMMARY_AGGS_SQL
 from reviewlens.queries.sql_parts import WS_CHARS, polarity_cte
 from reviewlens.queries.common import raw_reviews, table
-from reviewlens.session import new_work_dir
+from reviewlens.session import new_work_dir, spread
 from reviewlens.sources import writers as wr
 
 
@@ -42,7 +42,7 @@ def write_scored_table(spark: SparkSession, base: str) -> DataFrame:
 def analyze_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Sentiment step over the exports: score, write, summarise."""
     out = new_work_dir(spark, "sentiment")
-    return pl.analyze_sentiment(table(spark, base, "review_exports"), table(spark, base, "lexicon"),
+    return pl.analyze_sentiment(spread(table(spark, base, "review_exports")), table(spark, base, "lexicon"),
                                 os.path.join(out, "scored"))
 
 
@@ -50,7 +50,7 @@ def analyze_themes(spark: SparkSession, base: str) -> DataFrame:
     """Theme step over the exports; returns the keyword ranking and each
     theme's top terms as one table (section 'keyword' or 'theme')."""
     out = new_work_dir(spark, "themes")
-    res = pl.analyze_themes(table(spark, base, "review_exports"), table(spark, base, "stop_words"),
+    res = pl.analyze_themes(spread(table(spark, base, "review_exports")), table(spark, base, "stop_words"),
                             table(spark, base, "lemmas"), out)
     keywords = res.keywords.select(F.lit("keyword").alias("section"), F.lit(None).cast("int").alias("theme"),
                                    "rank", "term", F.col("score").alias("weight"))
@@ -61,7 +61,7 @@ def analyze_themes(spark: SparkSession, base: str) -> DataFrame:
 def insights_report(spark: SparkSession, base: str) -> DataFrame:
     """Insight step over scored reviews; returns the findings."""
     out = new_work_dir(spark, "insights")
-    return pl.insights_report(table(spark, base, "scored_reviews"), table(spark, base, "lexicon"),
+    return pl.insights_report(spread(table(spark, base, "scored_reviews")), table(spark, base, "lexicon"),
                               table(spark, base, "advice_rules"), out)
 
 

@@ -12,13 +12,14 @@ from reviewlens.operators.models import lexicon_model_loader
 from reviewlens.queries.cleaning import PREPARE_EXPORT_SQL
 from reviewlens.queries.common import per_record, raw_reviews, table
 from reviewlens.queries.sql_parts import polarity_cte
+from reviewlens.session import spread
 
 SUMMARY_COLUMNS = ["bank", "rating", "review_count", "mean_sentiment", "std_sentiment",
                    "min_sentiment", "max_sentiment", "percent_positive"]
 
 
 def _raw_text(spark: SparkSession, base: str) -> DataFrame:
-    return raw_reviews(spark, base).select("ingest_seq", "content")
+    return spread(raw_reviews(spark, base).select("ingest_seq", "content"))
 
 
 def sentiment_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -3,7 +3,6 @@ vocabularies, TF-IDF keywords and themes."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from reviewlens.operators import themes as th
 from reviewlens.queries.common import records, table
 from reviewlens.queries.sql_parts import (WS_RE, content_cte, keyword_tokens_sql, normalized_sql,
                                           terms_cte, tfidf_cte)
+from reviewlens.session import materialize, spread
 
 
 def normalize_text(spark: SparkSession, base: str) -> DataFrame:
@@ -64,7 +64,7 @@ def vocabulary(spark: SparkSession, base: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, base: str) -> DataFrame:
     """TF-IDF weight of each vocabulary term in each record."""
-    corpus = _record_corpus(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    corpus = materialize(_record_corpus(spark, base), "corpus")
     vocab = tm.vocabulary(corpus, 100)
     return tm.tfidf_weights(corpus, vocab, ["ingest_seq"])
 
@@ -72,7 +72,7 @@ def tfidf_weights(spark: SparkSession, base: str) -> DataFrame:
 def export_corpus(spark: SparkSession, base: str, extra=()) -> DataFrame:
     """Exported reviews as documents: every row one document, cleaned and
     lemmatised, blank ones dropped, with terms and a row key."""
-    exports = table(spark, base, "review_exports").withColumn("doc_id", F.monotonically_increasing_id())
+    exports = spread(table(spark, base, "review_exports")).withColumn("doc_id", F.monotonically_increasing_id())
     cleaned = tm.clean_text(exports.select("doc_id", *extra, F.coalesce("review_text", F.lit("")).alias("text")),
                             table(spark, base, "stop_words"), table(spark, base, "lemmas"), text="text")
     return tm.with_terms(tm.drop_empty_text(cleaned))
@@ -80,14 +80,14 @@ def export_corpus(spark: SparkSession, base: str, extra=()) -> DataFrame:
 
 def top_keywords(spark: SparkSession, base: str) -> DataFrame:
     """The ten terms with the highest summed TF-IDF weight over the exports."""
-    corpus = export_corpus(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    corpus = export_corpus(spark, base)
     vocab = tm.vocabulary(corpus, 100)
     return tm.top_keywords(tm.tfidf_weights(corpus, vocab, ["doc_id"]), 10)
 
 
 def top_keywords_per_file(spark: SparkSession, base: str) -> DataFrame:
     """Top ten TF-IDF keywords of each export file as its own corpus."""
-    corpus = export_corpus(spark, base, extra=("file_name",)).persist(StorageLevel.MEMORY_AND_DISK)
+    corpus = export_corpus(spark, base, extra=("file_name",))
     vocab = tm.vocabulary(corpus, 100, by=["file_name"])
     weights = tm.tfidf_weights(corpus, vocab, ["doc_id"], by=["file_name"])
     return tm.top_keywords(weights, 10, by=["file_name"])

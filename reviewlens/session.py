@@ -1,4 +1,4 @@
-"""Session helpers: table loading, shared work folders and size-checked broadcasts."""
+"""Session helpers: table loading, shared work folders and intermediate tables."""
 
 from __future__ import annotations
 
@@ -6,13 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count of a table we are willing to broadcast to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def table_path(base: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside the folder ``base``."""
@@ -34,7 +28,7 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
-        return current.removeprefix("file:")
+        return current
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="reviewlens-")
@@ -48,35 +42,28 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
-
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when the table is proven small; else leave the
-    choice (shuffle join, or AQE's runtime conversion) to Spark.
-
-    The candidate is persisted and counted in full, so the count caches it
-    and the join that follows reads the cached rows instead of computing
-    them again.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept
+    For tables that several later steps read: they are computed once, their
+    true size is known to the optimizer, lineage ends here, and nothing stays
+    cached once a result has been used."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least the cluster's default parallelism before
-    CPU-heavy row work (tokenizing, scoring, model inference).
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread a freshly read table over at least the default parallelism
+    before CPU-heavy row work (tokenizing, scoring, model inference).
 
-    Large inputs already arrive in many file splits and pass through
-    unchanged; a small table stored as one file (one split) would otherwise
-    be processed by a single task.
+    Large tables already arrive in many file splits and pass through
+    unchanged; a small one stored as one file would otherwise be processed by
+    a single task. Call it on a scan, not on a plan with a shuffle: counting
+    the partitions of such a plan would run the shuffle.
     """
-    if df.isStreaming:
-        return df
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+    n = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n) if scan.rdd.getNumPartitions() < n else scan
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:

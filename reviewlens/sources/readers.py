@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,36 +36,49 @@ def _snake(name: str) -> str:
     return EXPORT_HEADERS.get(name, name)
 
 
-def _csv_header(spark: SparkSession, path: str, glob: str | None) -> list[str]:
-    """Column names of a folder of header CSV files (header line only)."""
-    reader = spark.read.options(**CSV_READ_OPTIONS)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.csv(path).columns
+def _csv_headers(spark: SparkSession, path: str, glob: str | None) -> dict[tuple[str, ...], list[str]]:
+    """The files of a folder and its subfolders by the column names of their
+    header line."""
+    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = reader.option("pathGlobFilter", glob) if glob else reader
+    lines = reader.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in lines.filter("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header")).collect():
+        names = tuple(next(csv.reader([row["header"].removeprefix("\ufeff")]), []))
+        found.setdefault(names, []).append(unquote(row["file"]))
+    return found
 
 
 def read_reviews_csv(spark: SparkSession, path: str, required=REQUIRED_FOR_SENTIMENT,
                      glob: str | None = "*.csv", schema: T.StructType | None = None) -> DataFrame:
     """Header CSV review files: display headers become snake_case names, every
     value stays text unless ``schema`` types it, and ``file_name`` is the file
-    each row came from. Fails when no file exists or a required column is
-    missing."""
+    each row came from.
+
+    Every file is read by its own header, and the files are stacked by column
+    name: a column that a file lacks is null in its rows. Fails when no file
+    exists or any file lacks a required column."""
     try:
-        header = _csv_header(spark, path, glob)
-    except Exception as err:
-        raise FileNotFoundError(f"no review files at {path}") from err
-    names = [_snake(h) for h in header]
-    missing = [c for c in required if c not in names]
-    if missing:
-        raise ValueError(f"review files at {path} lack required columns: {missing}")
+        headers = _csv_headers(spark, path, glob)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        headers = {}
+    if not headers:
+        raise FileNotFoundError(f"no review files at {path}")
     types = {f.name: f.dataType for f in (schema.fields if schema else [])}
-    fields = [T.StructField(h, types.get(_snake(h), T.StringType())) for h in header]
-    reader = spark.read.options(**CSV_READ_OPTIONS).schema(T.StructType(fields))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.csv(path)
-    return df.select(*[F.col(f"`{h}`").alias(_snake(h)) for h in header],
-                     F.col("_metadata.file_name").alias("file_name"))
+    parts = []
+    for header, files in sorted(headers.items()):
+        missing = [c for c in required if c not in map(_snake, header)]
+        if missing:
+            raise ValueError(f"{sorted(files)[0]} lacks required columns: {missing}")
+        fields = [T.StructField(h, types.get(_snake(h), T.StringType())) for h in header]
+        df = spark.read.options(**CSV_READ_OPTIONS).schema(T.StructType(fields)).csv(files)
+        parts.append(df.select(*[F.col(f"`{h}`").alias(_snake(h)) for h in header],
+                               F.col("_metadata.file_name").alias("file_name")))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def read_scored_dir(spark: SparkSession, path: str, suffix: str = "_cleaned.csv") -> DataFrame:

@@ -20,11 +20,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.operators import cleaning as cl
 from reviewlens.operators import summary as sm
 from reviewlens.schemas import RAW_REVIEW, SCORED_FILE_REVIEW
-from reviewlens.session import broadcast_if_small
 
 EXPORT_COLUMNS = ["bank", "rating", "review_date", "review_text", "review_id", "source"]
 
@@ -72,7 +72,9 @@ def _new_first_records(batch: DataFrame, out_dir: str, batch_id: int, keys) -> D
     spark = batch.sparkSession
     if not _exists(spark, out_dir):
         return first
-    seen = spark.read.parquet(out_dir).filter(F.col(BATCH) != batch_id).select(*keys).distinct()
+    # Declared, as batches without a new review leave a folder without files.
+    schema = T.StructType(batch.schema.fields).add(BATCH, "long")
+    seen = spark.read.schema(schema).parquet(out_dir).filter(F.col(BATCH) != batch_id).select(*keys).distinct()
     cond = None
     for k in keys:
         c = first[k].eqNullSafe(seen[k])
@@ -93,7 +95,7 @@ def start_first_records(spark: SparkSession, source_dir: str, out_dir: str, chec
     records = read_stream(spark, source_dir)
     if catalog is not None:
         cat = catalog.select("app_id", F.col("app_name").alias("_catalog_name")).dropDuplicates(["app_id"])
-        records = (records.drop("app_name").join(broadcast_if_small(cat), "app_id")
+        records = (records.drop("app_name").join(cat, "app_id")
                           .withColumnRenamed("_catalog_name", "app_name")
                           .select(*RAW_REVIEW.fieldNames()))
 
@@ -120,12 +122,12 @@ def start_ingest(spark: SparkSession, source_dir: str, catalog: DataFrame, out_d
 
 def ingested_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
     """Export rows of the first records collected so far."""
-    return export_rows(spark.read.parquet(out_dir).drop(BATCH))
+    return export_rows(spark.read.schema(RAW_REVIEW).parquet(out_dir))
 
 
 def daily_counts(spark: SparkSession, daily_dir: str) -> DataFrame:
     """Distinct reviews per app and review day collected so far."""
-    return (spark.read.parquet(daily_dir).groupBy("app_id", "review_day")
+    return (spark.read.schema("app_id string, review_day date, reviews long").parquet(daily_dir).groupBy("app_id", "review_day")
                  .agg(F.sum("reviews").cast("long").alias("reviews")))
 
 

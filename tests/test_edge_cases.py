@@ -303,8 +303,7 @@ def test_join_scoring_matches_inline_scoring(spark, data_root):
     lex = spark.read.parquet(os.path.join(base, "lexicon.parquet"))
     texts = spark.read.parquet(os.path.join(base, "store_reviews.parquet")).select("ingest_seq", "content").distinct()
     inline = se.Lexicon(lex).with_polarity(texts, F.col("content"))
-    joined = se.Lexicon(lex, max_inline_rows=0).with_polarity(texts, F.col("content"))
-    assert not se.Lexicon(lex, max_inline_rows=0).inline
+    joined = se.Lexicon(lex, by_join=True).with_polarity(texts, F.col("content"))
     a = {r.ingest_seq: round(r.polarity, 9) for r in inline.collect()}
     b = {r.ingest_seq: round(r.polarity, 9) for r in joined.collect()}
     assert a == b
@@ -319,7 +318,7 @@ def test_join_lemmas_match_inline_lemmas(spark, data_root):
     toks = tm.content_tokens(texts, stops)
     inline = {r.ingest_seq: (r.tokens, r.cleaned_text) for r in tm.lemmatize(toks, lemmas).collect()}
     joined = {r.ingest_seq: (r.tokens, r.cleaned_text)
-              for r in tm.lemmatize(toks, lemmas, max_inline_rows=0).collect()}
+              for r in tm.lemmatize(toks, lemmas, by_join=True).collect()}
     assert inline == joined
 
 
@@ -329,5 +328,20 @@ def test_join_stop_words_match_inline_stop_words(spark, data_root):
     stops = spark.read.parquet(os.path.join(base, "stop_words.parquet"))
     texts = spark.read.parquet(os.path.join(base, "store_reviews.parquet")).select("ingest_seq", "content").distinct()
     inline = {r.ingest_seq: r.tokens for r in tm.content_tokens(texts, stops).collect()}
-    joined = {r.ingest_seq: r.tokens for r in tm.content_tokens(texts, stops, max_inline_rows=0).collect()}
+    joined = {r.ingest_seq: r.tokens for r in tm.content_tokens(texts, stops, by_join=True).collect()}
     assert inline == joined
+
+
+def test_null_polarity_scores_alike_inline_and_by_join(spark):
+    lex = spark.createDataFrame([("good", "sentiment", 0.5, None), ("odd", "sentiment", None, None)],
+                                "word string, kind string, polarity double, intensity double")
+    texts = spark.createDataFrame([("odd",), ("good odd",)], "content string")
+    for by_join in (False, True):
+        scored = se.Lexicon(lex, by_join=by_join).with_polarity(texts, F.col("content")).collect()
+        assert {r.content: r.polarity for r in scored} == {"odd": 0.0, "good odd": 0.5}
+
+
+def test_model_scoring_leaves_large_integers_alone(spark):
+    df = spark.createDataFrame([(9007199254740993, "fine"), (None, None)], "n long, review_text string")
+    out = se.classify_with_model(df, lambda: lambda texts: (["POSITIVE"] * len(texts), [0.5] * len(texts)))
+    assert {r.n for r in out.collect()} == {9007199254740993, None}

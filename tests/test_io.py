@@ -51,11 +51,12 @@ def test_per_app_folders(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     counts = {r.folder: (r.bank, r.reviews) for r in wr.write_reviews_by_app(df, folder).collect()}
     assert counts == {"Bank__A": ("Bank, A", 2), "Bank_B": ("Bank B", 3)}
+    assert sorted(os.listdir(folder)) == ["Bank_B", "Bank__A"]
     back = rd.read_reviews_csv(spark, wr.app_folder(folder, "Bank_B"), required=("review_text",))
     assert sorted(r.review_id for r in back.collect()) == ["r3", "r4", "r5"]
     empty = tempfile.mkdtemp(prefix="apps-")
     wr.write_reviews_by_app(spark.createDataFrame([], SCHEMA), os.path.join(empty, "out"))
-    assert not [d for d in os.listdir(os.path.join(empty, "out")) if d.startswith("app=")]
+    assert not os.path.exists(os.path.join(empty, "out")) or not os.listdir(os.path.join(empty, "out"))
 
 
 def test_scored_dir_requires_files(spark):
@@ -81,3 +82,19 @@ def test_merge_is_idempotent(spark):
     twice = sorted(map(tuple, pl.merge_reviews(path, batch, catalog).collect()))
     assert once == twice
     assert {(r[4], r[3]) for r in once} == {("r1", "first"), ("r2", "second"), ("r3", "third")}
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    """Columns in another order keep their names, absent ones become null, and
+    any file without a required column is an error."""
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "a_reviews.csv").write_text('Bank/App Name,Rating,Review Text,Source\nA,5,"one, two",web\n')
+    (folder / "b_reviews.csv").write_text("Review Text,Rating,Bank/App Name\nthree,4,B\n")
+    rows = {r.file_name: r for r in rd.read_reviews_csv(spark, str(folder)).collect()}
+    a, b = rows["a_reviews.csv"], rows["b_reviews.csv"]
+    assert (a.bank, a.rating, a.review_text, a.source) == ("A", "5", "one, two", "web")
+    assert (b.bank, b.rating, b.review_text, b.source) == ("B", "4", "three", None)
+    (folder / "c_reviews.csv").write_text("Bank/App Name,Rating,Date,Source\nC,3,2025-01-01,web\n")
+    with pytest.raises(ValueError):
+        rd.read_reviews_csv(spark, str(folder))

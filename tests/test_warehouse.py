@@ -92,3 +92,34 @@ def test_write_warehouse_refuses_bad_rows(spark):
     out = pl.write_warehouse(upserted, facts.unionByName(long_label), target)
     assert out.count() == 4
     assert out.filter(F.col("id") == 999).count() == 0
+
+
+LOAD_SCRIPT = """
+import datetime as dt, sys
+from pyspark.sql import SparkSession
+from reviewlens.plans import pipelines as pl
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2").config("spark.checkpoint.dir", sys.argv[1] + "/work")
+         .config("spark.sql.warehouse.dir", sys.argv[1] + "/catalog").getOrCreate())
+rows = [("Bank A", "fine", 5, 0.9, "POSITIVE", None, "a.csv"), ("B" * 101, "fine", 5, 0.9, "POSITIVE", None, "b.csv")]
+scored = spark.createDataFrame(rows, "bank string, review_text string, rating int, sentiment_score double, "
+                               "sentiment_label string, source string, file_name string")
+pl.load_warehouse(scored, sys.argv[1] + "/warehouse", dt.datetime(2026, 1, 1))
+reviews = pl.warehouse_reviews(spark, sys.argv[1] + "/warehouse")
+print("FOUND", reviews.count(), reviews.select("id").distinct().count())
+"""
+
+
+def test_loads_from_separate_processes_add_up(tmp_path):
+    """A new session sees the rows of earlier ones and continues their ids; a
+    file with an over-long bank name is rejected without stopping the load."""
+    import subprocess
+    import sys
+
+    import reviewlens
+
+    root = os.path.dirname(os.path.dirname(reviewlens.__file__))
+    for expected in ("FOUND 1 1", "FOUND 2 2"):
+        run = subprocess.run([sys.executable, "-c", LOAD_SCRIPT, str(tmp_path)], capture_output=True, text=True,
+                             cwd=root, timeout=300)
+        assert expected in run.stdout, run.stderr[-2000:]
