@@ -29,6 +29,8 @@ RUN_BYTES = 24
 TRAINING_DOCUMENTS = 400
 TRAINING_WORDS = 60
 RUNS_AT_ONCE = 8192
+# Text read at once when labelling; more text repeats more of its words.
+BATCH_BYTES = 2 << 20
 
 
 def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -196,7 +198,7 @@ def identify_language(docs: DataFrame, model: ByteGru, key: str, text: str) -> D
     as is every text if the model knows no language.
     """
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in slices(batches, "_text"):
+        for part, data, offsets in slices(batches, "_text", BATCH_BYTES):
             starts, sizes, texts = runs(data, offsets)
             pooled = np.zeros((part.num_rows, len(model.languages)))
             if len(starts):
