@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import string
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,8 +20,12 @@ from reviewlens.session import new_work_dir
 # Sequences that one task fills. Hash groups of this size leave at most about
 # one part-filled sequence each, and keep a task's memory small.
 GROUP_SEQUENCES = 4096
-# Distinct words whose token ids a worker remembers in each of two generations.
-CACHED_WORDS = 120_000
+# Memory for words whose token ids a worker remembers, in each of two
+# generations: about 400,000 common words, or fewer long ones.
+CACHE_BYTES = 80 << 20
+# Punctuation that may close a word. An apostrophe may begin a contraction, and
+# ">" ends the tokenizer's special tokens.
+ENDINGS = "".join(set(string.punctuation) - set("'>"))
 
 
 def token_pieces(docs: DataFrame, key: str, text: str, capacity: int, end_id: int,
@@ -38,7 +45,7 @@ def token_pieces(docs: DataFrame, key: str, text: str, capacity: int, end_id: in
     kind = docs.schema[key].dataType.simpleString()
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(model.value)
+        words = word_ids(model.value)
         for batch in batches:
             for row in range(0, batch.num_rows, 64):
                 part = batch.slice(row, 64)
@@ -61,6 +68,12 @@ def token_pieces(docs: DataFrame, key: str, text: str, capacity: int, end_id: in
     return docs.select(key, F.col(text).cast("string").alias("_text")).mapInArrow(pieces, schema)
 
 
+@lru_cache(maxsize=1)
+def word_ids(model: str) -> WordIds:
+    """The tokenizer of this worker process, which keeps the words it knows from one task to the next."""
+    return WordIds(model)
+
+
 class WordIds:
     """Token ids of texts, word by word.
 
@@ -74,28 +87,51 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
-        self.recent: dict[str, bytes] = {"": b""}
+        self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.held = 0  # estimated bytes of the recent words
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         words = text.replace("\n", " ").split(" ")
         missing = set(words).difference(self.recent)
         if missing:
-            if len(self.recent) > CACHED_WORDS:
-                self.older, self.recent = self.recent, {}
+            if self.held > CACHE_BYTES:
+                self.older, self.recent, self.held = self.recent, {}, 0
                 missing = set(words)
-            new = []
+            parts = {word: stem_and_end(word) for word in missing if word not in self.older}
+            self.learn({part for pair in parts.values() for part in pair}.difference(self.recent))
             for word in missing:
-                known = self.older.get(word)
-                if known is None:
-                    new.append(word)
-                else:
-                    self.recent[word] = known
-            for word, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.recent[word] = np.array(ids.ids, "<u4").tobytes()
+                pair = parts.get(word)
+                self.recent[word] = self.older[word] if pair is None else self.recent[pair[0]] + self.recent[pair[1]]
+            self.held += sum(130 + 8 * len(word) for word in missing)
         return b"".join(map(self.recent.__getitem__, words))
 
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``, from the older generation if they are there."""
+        new = []
+        for word in words:
+            known = self.older.get(word)
+            if known is None:
+                new.append(word)
+            else:
+                self.recent[word] = known
+        for word, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.recent[word] = struct.pack(f"<{len(ids)}I", *ids.ids)
+        self.held += sum(130 + 8 * len(word) for word in words)
+
+
+def stem_and_end(word: str) -> tuple[str, str]:
+    """``word`` cut before its closing punctuation, where the tokenizer cuts too.
+
+    That holds after an ASCII letter or digit. A stem of ASCII letters alone is
+    lower-cased, as the tokenizer does, so that its spellings are encoded once.
+    """
+    stem = word.rstrip(ENDINGS)
+    if not (stem[-1:].isascii() and stem[-1:].isalnum()):
+        return word, ""
+    return stem.lower() if stem.isascii() and stem.isalpha() else stem, word[len(stem):]
+
 
 def best_fit_packing(pieces: DataFrame, key: str, capacity: int) -> DataFrame:
     """Assign pieces of at most ``capacity`` tokens to sequences.
