@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm import (
     byte_repeats, decontamination, jaccard_join, language_id, neighbours, packing, quality, sharding, warc, word_repeats)
-from reviewlens.session import new_work_dir, read_table
+from reviewlens.session import materialize, new_work_dir, read_table
 
 SHARDS = 16
 SEQUENCE_TOKENS = 4096
@@ -35,7 +35,8 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Archive all pages as WARC, read the archives back and report each capture."""
     folder = new_work_dir(spark, "warc")
     warc.write_warc(read_table(spark, base, "pages"), folder, "page_id", "url", "html", "2026-01-01T00:00:00Z")
-    captures = warc.assemble_captures(warc.read_warc(spark, folder, with_payload=False))
+    records = warc.read_warc(spark, folder, with_payload=False).drop("headers", "payload")
+    captures = warc.assemble_captures(materialize(records, "records"))  # the joins read the records several times
     page = r"^<urn:page:(-?\d+):response>$"
     return captures.select(
         F.regexp_extract(F.col("metadata")[0]["fields"], r"(?m)^page: (-?\d+)", 1).cast("long").alias("page_id"),
