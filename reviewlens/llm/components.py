@@ -13,9 +13,9 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` (columns ``a`` and ``b``) that is not itself the root.
 
     Alternates two steps that replace links by links to a node's smallest
-    neighbour until nothing changes, which takes a number of rounds that grows
-    with the logarithm of the longest chain. Each round is written to the
-    shared folder, so a lost executor costs one round at most.
+    neighbour until every component is a star, which takes a number of rounds
+    that grows with the logarithm of the longest chain. Each round is written
+    to the shared folder, so a lost executor costs one round at most.
     """
     spark = links.sparkSession
 
@@ -31,16 +31,19 @@ def components(links: DataFrame) -> DataFrame:
         moved = moved.filter("b > a") if larger_only else moved
         return moved.select(F.col("b").alias("a"), F.col("_m").alias("b"))
 
+    def unsettled(links: DataFrame) -> int:
+        """How many nodes link to several smaller ones, or to one that links on."""
+        ends = (links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+                .unionByName(links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+        return (ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+                .filter("up + down > 1 and up > 0").agg(F.count("*")).first()[0])
+
     links = store(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
-    state = None
-    while True:
+    while unsettled(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = stars(both, larger_only=True).filter("a <> b").distinct()
         large = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         own = large.groupBy("a").agg(F.min("b").alias("b"))
         links = store(stars(large, larger_only=False).unionByName(own).filter("a <> b")
                       .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = now
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

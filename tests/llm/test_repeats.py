@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from reviewlens.llm import byte_repeats, chunks, decontamination, jaccard_join, word_repeats
+from reviewlens.llm import byte_repeats, chunks, components, decontamination, jaccard_join, word_repeats
 
 A_TO_Z = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -68,6 +68,15 @@ def test_near_copies(spark, corpus, monkeypatch, n, percent, tree_sets):
     assert {k: (r.n_shingles, r.component_id) for k, r in found.items()} == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_components(spark):
+    chain = [(i, i + 1) for i in range(1, 12)]
+    links = [*chain, (12, 3), (20, 25), (25, 20), (21, 25), (30, 30), (41, 40), (42, 40)]
+    found = components.components(spark.createDataFrame(links, "a long, b long"))
+    assert {tuple(r) for r in found.collect()} == {
+        *((i, 1) for i in range(2, 13)), (21, 20), (25, 20), (41, 40), (42, 40)}
+    assert components.components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_benchmark_passages(spark, corpus):
     texts = rows(corpus)
     items = [("b", texts[0][20:200]), ("a", texts[0][20:200].upper()), ("short", "Two words"), ("none", "!!"), ("null", None)]
