@@ -166,8 +166,13 @@ def train_language_model(docs: DataFrame, key: str, text: str, lang: str,
     """Train on a bounded sample: ``documents`` per language, TRAINING_WORDS
     words of each. Rows without a language or text are ignored."""
     order = Window.partitionBy("_lang").orderBy(F.xxhash64("_key"), "_key")
-    chosen = (docs.filter(F.col(lang).isNotNull() & (F.length(text) > 0))
-              .select(F.col(key).alias("_key"), F.col(lang).alias("_lang"))
+    labelled = (docs.filter(F.col(lang).isNotNull() & (F.length(text) > 0))
+                .select(F.col(key).alias("_key"), F.col(lang).alias("_lang")))
+    # Only the lowest hashes are ranked, about twice as many as needed, so that
+    # a common language doesn't fill one task. There is one count per class.
+    counts = labelled.groupBy("_lang").agg(F.count("*").alias("_all"))
+    share = F.xxhash64("_key") / F.lit(2.0 ** 64) + 0.5
+    chosen = (labelled.join(F.broadcast(counts), "_lang").filter(share * F.col("_all") < 2 * documents).drop("_all")
               .withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= documents).drop("_n"))
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key")
 
