@@ -4,13 +4,14 @@ Every job keeps its progress and state in a checkpoint folder, so it can be
 stopped and started again (or run with ``availableNow`` as a series of
 incremental batch runs) without losing or repeating a record:
 
-* first-record collection: each micro-batch keeps its lowest-``ingest_seq``
-  record per (app, review id), drops the keys earlier batches already
-  emitted (an anti-join on the key columns of the output table), and writes
-  the rest into the output's partition for that batch id. A replayed batch
-  overwrites its own partition, so every review lands exactly once; records
-  of any lateness are accepted because nothing is evicted. Daily counts are
-  kept the same way, as per-batch increments;
+* first-record collection: a streaming aggregation keeps the lowest-``ingest_seq``
+  record per (app, review id) in a RocksDB state store, together with the times of
+  the first and last micro-batch that brought one. A review is new while the two
+  are equal, so a batch costs as much as the reviews it brings, however many came
+  before. New reviews go into the output's partition for that batch id; a replayed
+  batch overwrites its own partition, so every review lands exactly once. Records
+  of any lateness are accepted because nothing is evicted. Daily counts are kept
+  the same way, as per-batch increments;
 * running counts and summaries: streaming aggregations in complete mode,
   whose whole result is rewritten to the output folder by ``foreachBatch``,
   which makes a replayed batch harmless.
@@ -20,7 +21,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewlens.operators import cleaning as cl
 from reviewlens.operators import summary as sm
@@ -52,12 +52,8 @@ def _run(writer, available_now: bool = True):
 
 
 BATCH = "batch_id"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -66,20 +62,15 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
        .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
 
 
-def _new_first_records(batch: DataFrame, out_dir: str, batch_id: int, keys) -> DataFrame:
-    """The batch's first record per key, without keys earlier batches emitted."""
-    first = cl.dedupe_reviews(batch, keys=keys)
-    spark = batch.sparkSession
-    if not _exists(spark, out_dir):
-        return first
-    # Declared, as batches without a new review leave a folder without files.
-    schema = T.StructType(batch.schema.fields).add(BATCH, "long")
-    seen = spark.read.schema(schema).parquet(out_dir).filter(F.col(BATCH) != batch_id).select(*keys).distinct()
-    cond = None
-    for k in keys:
-        c = first[k].eqNullSafe(seen[k])
-        cond = c if cond is None else cond & c
-    return first.join(seen, cond, "left_anti")
+def _first_records(records: DataFrame, keys: list[str]) -> DataFrame:
+    """Streaming state per key: its first record and whether all its records so
+    far came in one micro-batch. ``current_timestamp`` is fixed for a batch, also
+    when it is replayed."""
+    others = [c for c in records.columns if c not in ("ingest_seq", *keys)]
+    state = records.withColumn("_batch", F.current_timestamp()).groupBy(*keys).agg(
+        F.min(F.struct("ingest_seq", *others)).alias("_first"),
+        (F.min("_batch") == F.max("_batch")).alias("_new"))
+    return state.select("_new", *(F.col(c) if c in keys else F.col("_first")[c].alias(c) for c in records.columns))
 
 
 def start_first_records(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -100,7 +91,7 @@ def start_first_records(spark: SparkSession, source_dir: str, out_dir: str, chec
                           .select(*RAW_REVIEW.fieldNames()))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = _new_first_records(batch, out_dir, batch_id, keys).persist()
+        new = batch.filter("_new").drop("_new").persist()
         _write_batch_partition(new, out_dir, batch_id)
         if daily_dir is not None:
             daily = (new.groupBy("app_id", F.to_date("at").alias("review_day"))
@@ -108,8 +99,14 @@ def start_first_records(spark: SparkSession, source_dir: str, out_dir: str, chec
             _write_batch_partition(daily, daily_dir, batch_id)
         new.unpersist()
 
-    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    return _run(writer, available_now)
+    writer = (_first_records(records, keys).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(process))
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings that it starts with
+    try:
+        return _run(writer, available_now)
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def start_ingest(spark: SparkSession, source_dir: str, catalog: DataFrame, out_dir: str,

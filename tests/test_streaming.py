@@ -38,6 +38,22 @@ def test_ingest_keeps_first_record_across_restarts(spark):
     assert got == [("r1", "first", 5, "Bank A"), ("r2", "other", 0, "Bank A"), ("r3", "late", 4, "Bank A")]
 
 
+def test_a_batch_without_new_reviews_writes_none_and_reads_no_earlier_output(spark):
+    source, out, ckpt, _, _ = _dirs()
+    t = dt.datetime(2025, 5, 1, 10)
+    record = ("r1", "once", 5.0, t, "A", "a", 1)
+    _raw(spark, [record, (None, "no id", 4.0, t, "A", "a", 2)]).write.mode("append").parquet(source)
+    sj.start_first_records(spark, source, out, ckpt)
+    # The next runs write elsewhere, so what came before is known from the state alone.
+    _raw(spark, [record, (None, "no id either", 3.0, t, "A", "a", 3), ("r2", "new", 2.0, t, "A", "a", 4)]) \
+        .write.mode("append").parquet(source)
+    sj.start_first_records(spark, source, out + "_second", ckpt)
+    assert [r.reviewId for r in spark.read.schema(RAW_REVIEW).parquet(out + "_second").collect()] == ["r2"]
+    _raw(spark, [record]).write.mode("append").parquet(source)
+    sj.start_first_records(spark, source, out + "_third", ckpt)
+    assert spark.read.schema(RAW_REVIEW).parquet(out + "_third").count() == 0
+
+
 def test_counts_and_daily_counts_survive_restart(spark):
     source, out, ckpt, first_dir, ckpt2 = _dirs()
     t = dt.datetime(2025, 5, 1, 10)
