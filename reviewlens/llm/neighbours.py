@@ -27,6 +27,8 @@ BLOCK_QUERIES = 2_000
 COLUMN_BLOCK = 16
 # Width of the test: larger abandons fewer candidates and misses fewer neighbours.
 SLACK = 2.1
+# Squared distance, as a share of the query's squared norm, that rounding in the rotation may feign.
+ROUNDING = 1e-12
 
 
 def usable_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
@@ -136,8 +138,9 @@ def scan(x: np.ndarray, turned: np.ndarray, v: np.ndarray, v_turned: np.ndarray,
     """Positions and exact distances of the k nearest rows of ``x`` found.
 
     ``turned`` holds the rotated vectors by dimension. The first block ranks
-    the candidates; the exact distances of the best few bound the rest."""
-    size = len(turned)
+    the candidates; the exact distances of the best few bound the rest, and
+    these few are never abandoned."""
+    size, noise = len(turned), ROUNDING * float(v_turned @ v_turned)
     alive = np.flatnonzero(allowed)
     partial = ((turned[:COLUMN_BLOCK, alive] - v_turned[:COLUMN_BLOCK, None]) ** 2).sum(0)
     if len(alive) > k:
@@ -145,11 +148,12 @@ def scan(x: np.ndarray, turned: np.ndarray, v: np.ndarray, v_turned: np.ndarray,
         bound = float(((x[first] - v) ** 2).sum(1).max())
         for done in range(COLUMN_BLOCK, size + COLUMN_BLOCK, COLUMN_BLOCK):
             seen = min(done, size)
-            keep = partial * (size / seen) <= bound * (1 + (SLACK / np.sqrt(seen) if seen < size else 1e-9)) ** 2
+            keep = partial * (size / seen) <= bound * (1 + (SLACK / np.sqrt(seen) if seen < size else 1e-9)) ** 2 + noise
             alive, partial = alive[keep], partial[keep]
             if done >= size:
                 break
             partial = partial + ((turned[done:done + COLUMN_BLOCK, alive] - v_turned[done:done + COLUMN_BLOCK, None]) ** 2).sum(0)
+        alive = np.union1d(alive, first)
     distance = np.sqrt(((x[alive] - v) ** 2).sum(1))
     best = np.argsort(distance, kind="stable")[:k]
     return alive[best], distance[best]

@@ -130,3 +130,16 @@ def test_neighbours(spark):
         assert np.allclose(own["score"], distance[own["id"]])
         right += len(set(own["id"]) & set(np.argsort(distance)[:5]))
     assert right >= 0.9 * 45
+
+
+def test_neighbours_among_equal_vectors(spark):
+    """Copies of a query are its nearest neighbours, however the rotation rounds."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 40))
+    x[::10] = x[0]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, v array<double>")
+    found = neighbours.nearest_neighbours(df, "id", "v", "id % 100 = 0", k=10, probe=1.0).toPandas()
+    for i in (0, 100, 200):
+        own = found[found["query_id"] == i].sort_values("rank")
+        assert own["id"].tolist() == [j for j in range(0, 300, 10) if j != i][:10]
+        assert (own["score"] == 0).all()
