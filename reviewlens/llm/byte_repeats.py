@@ -9,18 +9,27 @@ refinement: starting from the shards one after the other, each round deals the
 suffixes stably by the byte before them, which sorts them by one more byte
 without comparing suffixes. Neighbours' common prefixes then delimit the
 intervals of equal strings, whose first document keeps its copy.
+
+A chunk sends equal surroundings once. Documents that share a passage still
+differ around it, so a gram with very many occurrences sends each of its
+strings by itself, dealt by the whole string: then no bucket holds more than
+one entry per chunk for any of them.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewlens.llm import chunks
-from reviewlens.llm.hashing import minimizers, window_hashes
+from reviewlens.llm.arrow_text import text_bytes
+from reviewlens.llm.hashing import minimizers, mix, span_hashes, window_hashes
 
 GRAM = 16
 # Bytes whose hashes are worked out at once; small enough for a core's cache.
@@ -29,6 +38,10 @@ STRETCH = 1 << 17
 CHUNKS_PER_BUCKET = 4
 CHUNKS_PER_MERGE = 2
 PAD = 255  # never part of UTF-8
+# Occurrences from which on a gram's strings are dealt one by one; a merge takes
+# about 400 bytes for each. Batches of documents report grams that they hold this often.
+CROWD = 1 << 19
+REPORTED = 8
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
@@ -49,6 +62,22 @@ def anchors(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarr
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def crowded_grams(docs: DataFrame, text: str, width: int) -> np.ndarray:
+    """Sorted hashes of the anchor grams with at least CROWD occurrences, which
+    are few: at most one per CROWD bytes of text."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                data, offsets = text_bytes(batch.column(0))
+                found = anchors(data[offsets[0]:offsets[-1]], offsets - offsets[0], width)[0]
+                grams, times = np.unique(found, return_counts=True)
+                often = times >= REPORTED
+                yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(times[often])], names=["gram", "times"])
+
+    found = docs.select(text).mapInArrow(count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
+    return np.sort(np.array([r.gram for r in found.filter(F.col("times") >= CROWD).collect()], np.int64).view(np.uint64))
+
+
 def merge_shards(around: np.ndarray, ranks: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each anchor's strings also occur at a smaller rank.
 
@@ -108,6 +137,7 @@ def drop_repeated_bytes(docs: DataFrame, key: str, text: str, width: int = 50, c
         raise ValueError(f"width must exceed {GRAM}")
     placed, n = chunks.in_key_order(docs, key, text, carry)
     buckets, merges, reach = max(1, n // CHUNKS_PER_BUCKET), max(1, n // CHUNKS_PER_MERGE), width - GRAM
+    crowded, steps = crowded_grams(docs, text, width), np.arange(-reach, width)
 
     def send(table: pa.Table) -> pa.Table:
         _, _, data, offsets = chunks.texts(table)
@@ -119,30 +149,55 @@ def drop_repeated_bytes(docs: DataFrame, key: str, text: str, width: int = 50, c
         rank = ranks[owner]
         repeated = chunks.contains(chunks.received(told), hashes) | chunks.seen_earlier(hashes, rank) | chunks.seen_earlier(hashes, -rank)
         hashes, at, rank, low, high = (x[repeated] for x in (hashes, at, rank, low, high))
-        steps, rows = np.arange(-reach, width), []
+        # Each string of a crowded gram becomes an anchor with only that string.
+        apart = chunks.contains(crowded, hashes)
+        times = np.where(apart, high - low + 1, 1)
+        step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        hashes, at, rank, low, high, apart = (np.repeat(x, times) for x in (hashes, at, rank, low, high, apart))
+        low = low + step
+        high = np.where(apart, low, high)
+        content = mix(span_hashes(data, low, high + width) + (at - low).astype(np.uint64))
+        hashes = np.where(apart, content, hashes)
+        # Of equal surroundings, the first of the smallest rank speaks for all.
+        order = np.lexsort((rank, content))
+        new = _changes(content[order])[:len(order)]
+        head = np.empty(len(order), np.int64)
+        head[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        windows = np.lib.stride_tricks.sliding_window_view(np.pad(data, (reach, width)), reach + width)
+        chunk, known, rows = table.column("_chunk")[0].as_py(), np.zeros(len(at), bool), []
         for bucket, own in chunks.by_bucket(hashes, merges):
-            places = at[own, None] + steps
-            inside = (places >= low[own, None]) & (places < high[own, None] + width)
-            around = np.where(inside, data[np.clip(places, 0, len(data) - 1)], np.uint8(PAD))
-            rows.append((bucket, around.tobytes(), at[own].astype(np.int32).tobytes(), rank[own].astype(np.int32).tobytes()))
-        columns = list(zip(*rows)) or [(), (), (), ()]
-        return pa.table({"_bucket": pa.array(columns[0], pa.int32()),
-                         "_chunk": pa.array([table.column("_chunk")[0].as_py()] * len(rows), pa.int32()),
-                         **{name: pa.array(c, pa.binary()) for name, c in zip(("_around", "_at", "_rank"), columns[1:])}})
+            around = windows[at[own]]
+            around[(steps < (low - at)[own, None]) | (steps >= (high + width - at)[own, None])] = PAD
+            speaker = np.searchsorted(own, head[own])
+            sent = (head[own] == own) | (around != around[speaker]).any(1)  # equal hashes don't prove equal bytes
+            known[own] = ~sent & (rank[own] > rank[head[own]])
+            asks = ~known[own]
+            speaker = (np.cumsum(sent) - 1)[np.where(sent, np.arange(len(own)), speaker)]
+            rows.append((bucket, around[sent].tobytes(), rank[own[sent]].astype(np.int32).tobytes(),
+                         at[own[asks]].astype(np.int32).tobytes(), speaker[asks].astype(np.int32).tobytes()))
+        # What repeats an earlier document of this chunk needs no answer.
+        edges = np.diff(chunks.covered(len(data), low[known], high[known] + width).astype(np.int8), prepend=0, append=0)
+        rows.append((chunk % merges, None, None, *(np.flatnonzero(edges == e).astype(np.int32).tobytes() for e in (1, -1))))
+        columns = list(zip(*rows))
+        return pa.table({"_bucket": pa.array(columns[0], pa.int32()), "_chunk": pa.array([chunk] * len(rows), pa.int32()),
+                         **{name: pa.array(c, pa.binary()) for name, c in zip(("_around", "_rank", "_at", "_speaker"), columns[1:])}})
 
     def merge(table: pa.Table) -> pa.Table:
-        shards = table.column("_chunk").to_numpy().astype(np.int64)
-        at = [np.frombuffer(b, np.int32) for b in table.column("_at").to_pylist()]
-        shard = np.repeat(shards, [len(a) for a in at])
-        at = np.concatenate(at)
-        ranks = (shard << 32) + np.frombuffer(b"".join(table.column("_rank").to_pylist()), np.int32)
-        around = np.frombuffer(b"".join(table.column("_around").to_pylist()), np.uint8).reshape(-1, reach + width)
-        least, most = merge_shards(np.ascontiguousarray(around.T), ranks, width)
-        hit = most >= 0
-        out = []
-        for s in np.unique(shard[hit]):
-            own = hit & (shard == s)
-            out.append((s, (at[own] - most[own]).astype(np.int32).tobytes(), (at[own] - least[own] + width).astype(np.int32).tobytes()))
+        asked = pc.is_valid(table.column("_around"))
+        known, table = table.filter(pc.invert(asked)), table.filter(asked)
+        out = list(zip(*(known.column(c).to_pylist() for c in ("_chunk", "_at", "_speaker"))))
+        if len(table):
+            shards = table.column("_chunk").to_numpy().astype(np.int64)
+            rank, at, speaker = ([np.frombuffer(b, np.int32) for b in table.column(c).to_pylist()] for c in ("_rank", "_at", "_speaker"))
+            sizes = np.array([len(r) for r in rank])
+            ranks = (np.repeat(shards, sizes) << 32) + np.concatenate(rank)
+            around = np.frombuffer(b"".join(table.column("_around").to_pylist()), np.uint8).reshape(-1, reach + width)
+            least, most = merge_shards(np.ascontiguousarray(around.T), ranks, width)
+            for shard, base, a, s in zip(shards, np.cumsum(sizes) - sizes, at, speaker):
+                low, high = least[base + s], most[base + s]
+                hit = high >= 0
+                if hit.any():
+                    out.append((shard, (a - high)[hit].astype(np.int32).tobytes(), (a - low + width)[hit].astype(np.int32).tobytes()))
         columns = list(zip(*out)) or [(), (), ()]
         return pa.table({"_chunk": pa.array(columns[0], pa.int32()), "_starts": pa.array(columns[1], pa.binary()),
                          "_ends": pa.array(columns[2], pa.binary())})
@@ -166,7 +221,7 @@ def drop_repeated_bytes(docs: DataFrame, key: str, text: str, width: int = 50, c
 
     told = chunks.shared_hashes(placed.groupBy("_chunk").applyInArrow(send, chunks.SENT), later_only=False)
     sent = placed.groupBy("_chunk").cogroup(told.select("_chunk", "_hashes").groupBy("_chunk")).applyInArrow(
-        surroundings, "_bucket int, _chunk int, _around binary, _at binary, _rank binary")
+        surroundings, "_bucket int, _chunk int, _around binary, _rank binary, _at binary, _speaker binary")
     spans = sent.groupBy("_bucket").applyInArrow(merge, "_chunk int, _starts binary, _ends binary")
     schema = "_key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     if carry:

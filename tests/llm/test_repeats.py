@@ -1,8 +1,10 @@
 """Repeated passages, near copies and benchmark passages against brute force."""
 
 import hashlib
+import random
 import re
-from collections import defaultdict
+import uuid
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -41,7 +43,10 @@ def test_repeated_words(spark, corpus):
         assert found[key].kept_text.encode() == b" ".join(kept)
 
 
-def test_repeated_bytes(spark, corpus):
+@pytest.mark.parametrize("crowd", [1 << 19, 2])
+def test_repeated_bytes(spark, corpus, monkeypatch, crowd):
+    monkeypatch.setattr(byte_repeats, "CROWD", crowd, raising=False)
+    monkeypatch.setattr(byte_repeats, "REPORTED", 1, raising=False)
     found = {r._key: r for r in byte_repeats.drop_repeated_bytes(corpus, "doc_id", "text", width=50, carry=corpus.columns).collect()}
     seen = set()
     for key, text in rows(corpus).items():
@@ -51,6 +56,31 @@ def test_repeated_bytes(spark, corpus):
         assert found[key].row.text == text
 
 
+def test_passage_of_all_documents_fills_no_merge(spark, monkeypatch, tmp_path):
+    """Each chunk sends what its documents share once, and made-up text around
+    it, which differs in every document, is spread over the merges."""
+    rng = random.Random(6)
+    own = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(60))
+    passage = own() + own()
+    docs = spark.createDataFrame([(i, own() + passage + own()) for i in range(400)], "doc_id long, text string")
+    merge = byte_repeats.merge_shards
+
+    def noted(around, ranks, width):
+        most = max(Counter(a.tobytes() for a in around.T).values())
+        (tmp_path / uuid.uuid4().hex).write_text(f"{around.shape[1]} {most} {len(set(ranks >> 32))}")
+        return merge(around, ranks, width)
+
+    monkeypatch.setattr(byte_repeats, "merge_shards", noted)
+    monkeypatch.setattr(byte_repeats, "CROWD", 100, raising=False)
+    monkeypatch.setattr(byte_repeats, "REPORTED", 1, raising=False)
+    found = byte_repeats.drop_repeated_bytes(docs, "doc_id", "text", width=50).collect()
+    assert sorted(r.n_removed >= 120 for r in found) == [False] + [True] * 399
+    merges = [[int(x) for x in f.read_text().split()] for f in tmp_path.iterdir()]
+    assert all(most <= shards for _, most, shards in merges)
+    sizes = [size for size, _, _ in merges]
+    assert max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
 @pytest.mark.parametrize("n, percent, tree_sets", [(3, 90, 4000), (5, 80, 2)])
 def test_near_copies(spark, corpus, monkeypatch, n, percent, tree_sets):
     monkeypatch.setattr(jaccard_join, "TREE_SETS", tree_sets)
