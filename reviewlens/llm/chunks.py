@@ -90,10 +90,11 @@ def send(chunk: int, hashes: np.ndarray, buckets: int) -> pa.Table:
                      "_hashes": pa.array([p for _, p in parts], pa.binary())})
 
 
-def shared_hashes(sent: DataFrame, later_only: bool) -> DataFrame:
+def shared_hashes(sent: DataFrame, later_only: bool, sources: bool = False) -> DataFrame:
     """``_chunk``, ``_hashes`` and ``_spread``: of each chunk's hashes, those
     that an earlier chunk has too, or with ``later_only`` false, that any other
-    has; and for each the bit length of the number of chunks that have it."""
+    has; and for each the bit length of the number of chunks that have it.
+    With ``sources``, ``_source`` has the last chunk before that has it, or -1."""
     def meet(table: pa.Table) -> pa.Table:
         chunks = table.column("_chunk").to_numpy()
         parts = [unpack(p) for p in table.column("_hashes").to_pylist()]
@@ -106,14 +107,16 @@ def shared_hashes(sent: DataFrame, later_only: bool) -> DataFrame:
         told = again if later_only else again | np.concatenate((again[1:], [False]))
         first = np.flatnonzero(~again)
         spread = np.frexp(np.diff(np.append(first, len(hashes))))[1].astype(np.uint8)[np.cumsum(~again) - 1]
+        source = np.where(again, np.roll(origin, 1), -1).astype(np.int32)[told] if sources else None
         hashes, origin, spread = hashes[told], origin[told], spread[told]
         order = np.argsort(origin, kind="stable")
         found, first = np.unique(origin[order], return_index=True)
         cut = lambda x: np.split(x[order], first[1:])[:len(found)]
         return pa.table({"_chunk": pa.array(found, pa.int32()), "_hashes": pa.array([pack(h) for h in cut(hashes)], pa.binary()),
-                         "_spread": pa.array([s.tobytes() for s in cut(spread)], pa.binary())})
+                         "_spread": pa.array([s.tobytes() for s in cut(spread)], pa.binary()),
+                         **({"_source": pa.array([s.tobytes() for s in cut(source)], pa.binary())} if sources else {})})
 
-    return sent.groupBy("_bucket").applyInArrow(meet, "_chunk int, _hashes binary, _spread binary")
+    return sent.groupBy("_bucket").applyInArrow(meet, "_chunk int, _hashes binary, _spread binary" + ", _source binary" * sources)
 
 
 def received(table: pa.Table) -> np.ndarray:

@@ -6,6 +6,7 @@ import re
 import uuid
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from reviewlens.llm import byte_repeats, chunks, components, decontamination, jaccard_join, word_repeats
@@ -43,6 +44,15 @@ def test_repeated_words(spark, corpus):
         assert found[key].kept_text.encode() == b" ".join(kept)
 
 
+def test_equal_hashes_of_different_words(spark, monkeypatch):
+    """Made-up texts whose runs all hash alike: only equal words are removed."""
+    monkeypatch.setattr(word_repeats, "window_hashes", lambda values, width: np.zeros(max(len(values) - width + 1, 0), np.uint64))
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(60))
+    docs = spark.createDataFrame([(i, text(min(i, 38))) for i in range(40)], "doc_id long, text string")
+    found = word_repeats.drop_repeated_words(docs, "doc_id", "text", k=13).collect()
+    assert {r._key: r.n_removed for r in found} == {i: 60 * (i == 39) for i in range(40)}
+
+
 @pytest.mark.parametrize("crowd", [1 << 19, 2])
 def test_repeated_bytes(spark, corpus, monkeypatch, crowd):
     monkeypatch.setattr(byte_repeats, "CROWD", crowd, raising=False)
