@@ -4,10 +4,9 @@ A repeated string of ``width`` bytes is found through its anchor, a short gram
 that its content selects, so only suffixes at anchors are sorted: a sparse
 suffix array. Chunks of documents are the shards. A chunk sends the
 surroundings of each anchor gram that another document also has to a hash
-bucket. There the shards' Burrows-Wheeler columns are merged by interleave
-refinement: starting from the shards one after the other, each round deals the
-suffixes stably by the byte before them, which sorts them by one more byte
-without comparing suffixes. Neighbours' common prefixes then delimit the
+bucket. There the suffixes of all chunks are sorted together, one stable pass
+per byte, first from the gram on and then by each byte before it, so no two
+suffixes are compared. Neighbours' common prefixes then delimit the
 intervals of equal strings, whose first document keeps its copy.
 
 A chunk sends equal surroundings once. Documents that share a passage still
