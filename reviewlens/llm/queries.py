@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm import (
-    byte_repeats, decontamination, jaccard_join, language_id, neighbours, packing, quality, sharding, warc, word_repeats)
+    byte_repeats, decontamination, jaccard_join, language_id, neighbours, packing, quality, sharding, token_counts,
+    warc, word_repeats)
 from reviewlens.session import materialize, new_work_dir, read_table
 
 SHARDS = 16
@@ -52,6 +53,13 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     return packing.best_fit_packing(pieces, "doc_id", SEQUENCE_TOKENS)
 
 
+def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Count the tokens of every document, and tell which ones exceed a sequence."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = token_counts.token_counts(read_table(spark, base, "documents"), "doc_id", "text", model)
+    return found.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Score the quality of every document with a model that learnt from the
     labelled documents outside the held-out third."""
