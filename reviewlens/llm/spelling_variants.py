@@ -5,9 +5,9 @@ the same letters. Seen as a binary vector with a place for the first, second,
 ... occurrence of each letter, their Hamming distance is at most two. The
 places are dealt to ``PARTS`` parts, of which at most two differ, so the words
 agree on all places of at least one choice of ``PARTS - 2`` parts. They agree
-on their first or last letters too, as one change can't touch both ends. Each
-word thus gets one exact signature for each choice and end; an equi-join on
-the signatures finds all candidates, whose distance is then checked.
+on their first or second half too, as one change can't touch both. Each word
+thus gets one exact signature for each choice and half; an equi-join on the
+signatures finds all candidates, whose distance is then checked.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from reviewlens.llm.arrow_text import slices
 from reviewlens.llm.hashing import mix, span_hashes
 from reviewlens.session import materialize
 
-PARTS = 5
+PARTS = 4
 COUNTED_WORDS = 200_000  # distinct words that a task counts before it passes them on
 
 
@@ -54,9 +54,10 @@ def word_counts(docs: DataFrame, text: str, min_letters: int = 7) -> DataFrame:
     return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def signatures(words: DataFrame, end: int) -> DataFrame:
-    """``word`` and ``n`` once for each signature ``_sign``. ``end`` is the
-    number of letters at either end that a signature includes."""
+def signatures(words: DataFrame) -> DataFrame:
+    """``word`` and ``n`` once for each signature ``_sign``. Half a word means
+    half the letters of the shorter of two words, so that words of an even
+    length, which may be the longer one, have two sizes of halves."""
     choices = list(combinations(range(PARTS), PARTS - 2))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,22 +74,25 @@ def signatures(words: DataFrame, end: int) -> DataFrame:
             part = (place % np.uint64(PARTS)).astype(np.int64)
             sums = np.zeros((len(lengths), PARTS), np.uint64)
             np.add.at(sums, (word[order], part), mix(place))
-            ends = (span_hashes(letters, bounds[:-1], bounds[:-1] + end), ~span_hashes(letters, bounds[1:] - end, bounds[1:]))
+            halves = []
+            for longer, chosen in ((0, np.arange(len(lengths))), (1, np.flatnonzero(lengths % 2 == 0))):
+                begin, end, half = bounds[chosen], bounds[chosen + 1], (lengths[chosen] - longer) // 2
+                halves += [(chosen, span_hashes(letters, begin, begin + half)), (chosen, ~span_hashes(letters, end - half, end))]
             for number, choice in enumerate(choices):
                 letters_of_choice = mix(sums[:, choice].sum(axis=1, dtype=np.uint64) + np.uint64(number))
-                for letters_of_end in ends:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(mix(letters_of_choice + letters_of_end).view(np.int64)), batch.column(0), batch.column(1)],
-                        names=["_sign", "word", "n"])
+                for chosen, half in halves:
+                    sign = pa.array(mix(letters_of_choice[chosen] + half).view(np.int64))
+                    yield pa.RecordBatch.from_arrays([sign, *(column.take(pa.array(chosen)) for column in batch.columns)],
+                                                     names=["_sign", "word", "n"])
 
     return words.select("word", "n").mapInArrow(sign, "_sign long, word string, n long")
 
 
-def spelling_variants(words: DataFrame, min_letters: int = 7, ratio: int = 10) -> DataFrame:
+def spelling_variants(words: DataFrame, ratio: int = 10) -> DataFrame:
     """The word that each word is probably a misspelling of.
 
-    ``words`` has distinct words of at least ``min_letters`` letters in
-    ``word`` and their occurrences in ``n``. Words are near when they differ by
+    ``words`` has distinct words in ``word`` and their occurrences in ``n``.
+    Words are near when they differ by
     exactly one inserted, deleted or replaced letter. Returned per word:
 
     * ``form``: its near word with the most occurrences (ties: the smallest by
@@ -99,7 +103,7 @@ def spelling_variants(words: DataFrame, min_letters: int = 7, ratio: int = 10) -
     An empty table has an empty result.
     """
     words = materialize(words.select("word", "n"), "words")
-    signed = signatures(words, (min_letters - 1) // 2)
+    signed = signatures(words)
     near = (signed.alias("a").join(signed.alias("b"), F.expr(
                 "a._sign = b._sign and a.word < b.word and levenshtein(a.word, b.word, 1) = 1"))
             .select(F.col("a.word").alias("word"), F.col("a.n").alias("n"), F.col("b.word").alias("other"), F.col("b.n").alias("other_n"))
