@@ -7,7 +7,7 @@ import os
 import pytest
 
 import oracle
-from reviewlens.queries import cleaning, insights, pipelines, sentiment, text, warehouse
+from reviewlens.queries import cleaning, insights, pipelines, sentiment, text, trends, warehouse
 
 CASES = [
     (sentiment.sentiment_summary, sentiment.SENTIMENT_SUMMARY_SQL),
@@ -64,6 +64,9 @@ CASES = [
     (pipelines.write_scored_table, pipelines.WRITE_SCORED_TABLE_SQL),
     (pipelines.analyze_sentiment, pipelines.ANALYZE_SENTIMENT_SQL),
     (pipelines.insights_report, pipelines.INSIGHTS_REPORT_SQL),
+    (trends.review_history, trends.REVIEW_HISTORY_SQL),
+    (trends.release_ratings, trends.RELEASE_RATINGS_SQL),
+    (trends.monthly_sentiment, trends.MONTHLY_SENTIMENT_SQL),
 ]
 
 
