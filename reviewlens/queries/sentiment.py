@@ -3,21 +3,28 @@ model inference and sentiment summaries."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.operators import cleaning as cl
 from reviewlens.operators import sentiment as se
 from reviewlens.operators import summary as sm
-from reviewlens.operators.models import lexicon_model_loader
+from reviewlens.operators.models import classify_with_trained, network_loader, train_classifier
 from reviewlens.queries.cleaning import PREPARE_EXPORT_SQL
 from reviewlens.queries.common import per_record, raw_reviews, table
 from reviewlens.queries.sql_parts import polarity_cte
-from reviewlens.session import spread
+from reviewlens.session import materialize, new_work_dir, spread
 
 SUMMARY_COLUMNS = ["bank", "rating", "review_count", "mean_sentiment", "std_sentiment",
                    "min_sentiment", "max_sentiment", "percent_positive"]
 
 
+# Reviews from this day on test a classifier; older ones train it.
+HELD_OUT_FROM = dt.date(2025, 7, 1)
+
+
 def _raw_text(spark: SparkSession, base: str) -> DataFrame:
     return spread(raw_reviews(spark, base).select("ingest_seq", "content"))
 
@@ -76,13 +83,25 @@ def raw_to_sentiment_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def model_sentiment_inference(spark: SparkSession, base: str) -> DataFrame:
-    """Every exported review scored by a pluggable classifier in Arrow batches
-    on the executors; here the bundled bag-of-words model built from the
-    lexicon stands in for a pretrained network."""
-    exports = table(spark, base, "review_exports")
-    loader = lexicon_model_loader(table(spark, base, "lexicon"))
-    scored = se.classify_with_model(exports, loader, text="review_text", batch_size=32)
-    return se.signed_sentiment(scored)
+    """Every exported review scored by the stored network, in batches on the executors."""
+    exports = spread(table(spark, base, "review_exports"))
+    loader = network_loader(table(spark, base, "sentiment_model"))
+    return se.signed_sentiment(se.classify_with_model(exports, loader, text="review_text", batch_size=1024))
+
+
+def train_sentiment_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Learn sentiment from the star ratings of older reviews, save the model,
+    load it again and test it on the reviews from ``HELD_OUT_FROM`` on."""
+    raw = raw_reviews(spark, base).select("app_id", "reviewId", "ingest_seq", "content", "score", "at")
+    score = F.col("score")
+    labelled = materialize(
+        cl.clean_reviews(raw).withColumn("label", F.when(score.isin(4, 5), se.POSITIVE).when(score.isin(1, 2), se.NEGATIVE))
+        .filter("label is not null"), "labelled")
+    held_out = F.col("at") >= F.lit(HELD_OUT_FROM)
+    path = new_work_dir(spark, "classifier")
+    train_classifier(labelled.filter(~held_out), path)
+    return classify_with_trained(labelled.filter(held_out), path).select(
+        "app_id", "reviewId", "label", "prediction", "confidence")
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
