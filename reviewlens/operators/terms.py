@@ -8,6 +8,9 @@ what they must: term counts and document frequencies, partially aggregated.
 from __future__ import annotations
 
 from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, IDF, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,16 +129,42 @@ def vocabulary(docs: DataFrame, max_features: int = 100, by=(), terms="terms") -
                .select(*by, "rank", "term", "occurrences"))
 
 
+def tfidf_features(docs: DataFrame, vocab_terms: list, terms="terms", out="features") -> DataFrame:
+    """Sparse L2-normalised TF-IDF vectors over a fixed vocabulary.
+
+    Counting (CountVectorizer), document frequencies (one tree aggregation in
+    IDF) and scaling run in MLlib on sparse vectors; the idf is
+    ln((1 + N) / (1 + df)) + 1, MLlib's smoothed idf plus one.
+    """
+    counts = CountVectorizerModel.from_vocabulary(vocab_terms, inputCol=terms, outputCol="_counts")
+    counted = counts.transform(docs)
+    idf_model = IDF(inputCol="_counts", outputCol="_unused").fit(counted)
+    scale = Vectors.dense([v + 1.0 for v in idf_model.idf.toArray()])
+    weighted = ElementwiseProduct(scalingVec=scale, inputCol="_counts", outputCol="_raw").transform(counted)
+    return (Normalizer(p=2.0, inputCol="_raw", outputCol=out).transform(weighted)
+            .drop("_counts", "_raw"))
+
+
 def tfidf_weights(docs: DataFrame, vocab: DataFrame, keys, by=(), terms="terms") -> DataFrame:
     """L2-normalised TF-IDF weight of each vocabulary term in each document.
 
     idf(t) = ln((1 + N) / (1 + df(t))) + 1, where N counts every document of
     the corpus, also those without a vocabulary term. A document is one row,
     so its counts, weights and norm are worked out inside that row; only
-    document frequencies are shuffled, as partial counts. ``docs`` is read
-    more than once, so pass a stored table.
+    document frequencies are shuffled, as partial counts. A single corpus is
+    counted into sparse vectors over its vocabulary, corpora within ``by``
+    against the vocabulary of each. ``docs`` is read more than once, so pass a
+    stored table.
     """
     keys, by = list(keys), list(by)
+    if not by:
+        listed = [r["term"] for r in vocab.select("term").collect()]
+        if not listed:
+            return docs.select(*keys, F.lit("").alias("term"), F.lit(0.0).alias("weight")).limit(0)
+        weights = vector_to_array("_features")
+        return (tfidf_features(docs.select(*keys, terms), listed, terms, "_features")
+                .select(*keys, F.posexplode(weights).alias("_at", "weight")).filter("weight > 0")
+                .select(*keys, F.array(*map(F.lit, listed))[F.col("_at")].alias("term"), "weight"))
 
     def per_corpus(rows: DataFrame, small: DataFrame, column: str) -> DataFrame:
         """Add a corpus's one value to each of its documents."""

@@ -6,12 +6,10 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, IDF, Normalizer
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators.terms import vocabulary
+from reviewlens.operators.terms import tfidf_features, vocabulary
 from reviewlens.session import collect_bounded
 
 
@@ -24,22 +22,6 @@ class ThemeModel:
     theme_of_cluster: dict
 
 
-def tfidf_features(docs: DataFrame, vocab_terms: list, terms="terms", out="features") -> DataFrame:
-    """Sparse L2-normalised TF-IDF vectors over a fixed vocabulary.
-
-    Counting (CountVectorizer), document frequencies (one tree aggregation in
-    IDF) and scaling run in MLlib on sparse vectors; the idf is
-    ln((1 + N) / (1 + df)) + 1, MLlib's smoothed idf plus one.
-    """
-    counts = CountVectorizerModel.from_vocabulary(vocab_terms, inputCol=terms, outputCol="_counts")
-    counted = counts.transform(docs)
-    idf_model = IDF(inputCol="_counts", outputCol="_unused").fit(counted)
-    scale = Vectors.dense([v + 1.0 for v in idf_model.idf.toArray()])
-    weighted = ElementwiseProduct(scalingVec=scale, inputCol="_counts", outputCol="_raw").transform(counted)
-    return (Normalizer(p=2.0, inputCol="_raw", outputCol=out).transform(weighted)
-            .drop("_counts", "_raw"))
-
-
 def fit_themes(docs: DataFrame, k: int = 5, max_features: int = 500, seed: int = 42,
                max_iter: int = 300, terms="terms") -> tuple[ThemeModel, DataFrame]:
     """Fit Euclidean k-means on TF-IDF vectors of the ``max_features`` most

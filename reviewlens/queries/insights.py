@@ -10,7 +10,7 @@ from reviewlens.operators import summary as sm
 from reviewlens.queries.common import table
 from reviewlens.queries.sentiment import BEST_BANK_SQL
 from reviewlens.queries.sql_parts import keyword_tokens_sql, polarity_cte
-from reviewlens.session import spread
+from reviewlens.session import materialize, spread
 
 
 def _scored(spark: SparkSession, base: str) -> DataFrame:
@@ -86,9 +86,9 @@ def word_weights(spark: SparkSession, base: str) -> DataFrame:
 
 def recommendations(spark: SparkSession, base: str) -> DataFrame:
     """Advice lines from top words and the best-rated bank."""
-    scored = _scored(spark, base)
-    top = ins.drivers_and_pain_points(scored, table(spark, base, "lexicon"), 10)
-    return ins.recommendations(top, table(spark, base, "advice_rules"), sm.best_bank(scored))
+    # Stored first: a join with the rules would otherwise filter, and so score, the texts twice.
+    top = materialize(ins.drivers_and_pain_points(_texts(spark, base), table(spark, base, "lexicon"), 10), "top-words")
+    return ins.recommendations(top, table(spark, base, "advice_rules"), sm.best_bank(_scored(spark, base)))
 
 
 def bias_flags(spark: SparkSession, base: str) -> DataFrame:
