@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15  # any odd number; its powers have inverses modulo 2**64
+STRETCH = 1 << 18  # values whose hashes are worked out at once; the powers that workers keep are about as many
 _POWERS = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -20,7 +21,18 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of ``values[start:end]`` for each pair of bounds; equal contents
-    hash equally wherever they lie."""
+    hash equally wherever they lie. Spans are taken by stretches of their
+    starts, so that memory stays small beside long ``values``."""
+    if len(values) > 2 * STRETCH:
+        out, part = np.empty(len(starts), np.uint64), starts // STRETCH
+        for p in np.unique(part):
+            own, base = part == p, int(p) * STRETCH
+            out[own] = _span_hashes(values[base:int(ends[own].max())], starts[own] - base, ends[own] - base)
+        return out
+    return _span_hashes(values, starts, ends)
+
+
+def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     up, down = _powers(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[:-1], out=total[1:])
@@ -29,8 +41,12 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of every window of ``width`` consecutive values."""
-    starts = np.arange(max(len(values) - width + 1, 0))
-    return span_hashes(values, starts, starts + width)
+    out = np.empty(max(len(values) - width + 1, 0), np.uint64)
+    for begin in range(0, len(out), STRETCH):
+        part = values[begin:begin + STRETCH + width - 1]
+        starts = np.arange(len(part) - width + 1)
+        out[begin:begin + STRETCH] = _span_hashes(part, starts, starts + width)
+    return out
 
 
 def mix(h: np.ndarray) -> np.ndarray:

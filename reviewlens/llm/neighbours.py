@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 SAMPLE_VECTORS = 20_000
 VECTORS_PER_LIST = 500
 MOST_LISTS = 1000
+# Sampled queries whose true neighbours say how many lists to visit.
+TESTED_QUERIES = 200
 # Rows of a list, and queries to it, that one task compares.
 BLOCK_VECTORS = 20_000
 BLOCK_QUERIES = 2_000
@@ -63,12 +65,30 @@ def nearest(x: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
     return np.argsort(distance, axis=1, kind="stable")[:, :n]
 
 
-def nearest_neighbours(df: DataFrame, key: str, vector: str, query: str, k: int = 10, probe: float = 0.5) -> DataFrame:
+def lists_for_recall(sample: np.ndarray, centres: np.ndarray, k: int, recall: float) -> int:
+    """How many of its nearest lists a query has to visit so that they hold the
+    share ``recall`` of the ``k`` nearest vectors, measured for TESTED_QUERIES
+    of the sample. In a thinner sample neighbours lie further apart than in the
+    table, so the number errs on the safe side."""
+    own = nearest(sample, centres, 1)[:, 0]
+    needed = []
+    for i in range(min(TESTED_QUERIES, len(sample))):
+        distance = ((sample - sample[i]) ** 2).sum(1)
+        distance[i] = np.inf
+        place = np.empty(len(centres), np.int64)
+        place[nearest(sample[i:i + 1], centres, len(centres))[0]] = np.arange(len(centres))
+        needed.append(place[own[np.argsort(distance, kind="stable")[:min(k, len(sample) - 1)]]])
+    visits = np.sort(np.concatenate(needed))
+    return int(visits[min(int(np.ceil(recall * len(visits))), len(visits)) - 1]) + 1
+
+
+def nearest_neighbours(df: DataFrame, key: str, vector: str, query: str, k: int = 10, recall: float = 0.98) -> DataFrame:
     """The ``k`` nearest found rows of each row that matches the SQL condition
     ``query``: ``query_id``, ``rank`` (from 1), ``key``, ``score`` (Euclidean).
 
-    ``probe`` is the share of the lists that a query visits; it goes on to
-    further lists until these hold ``k`` candidates. Every row is in one list.
+    A query visits as many of its nearest lists as hold the share ``recall`` of
+    the true neighbours of sampled queries, and goes on to further lists until
+    these hold ``k`` candidates. Every row is in one list.
     Ties go to the smaller key. ``key`` must be unique.
     """
     spark = df.sparkSession
@@ -91,7 +111,7 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, query: str, k: int
     sizes = np.zeros(lists, np.int64)
     for found in listed.groupBy("_list").count().collect():  # at most MOST_LISTS rows
         sizes[found["_list"]] = found["count"]
-    least = max(1, round(probe * lists))
+    least = lists_for_recall(sample, centres, k, recall)
 
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -82,7 +82,7 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth embedding, against all others."""
     return neighbours.nearest_neighbours(
-        read_table(spark, base, "embeddings"), "vec_id", "embedding", "vec_id % 100 = 0", k=10, probe=0.7)
+        read_table(spark, base, "embeddings"), "vec_id", "embedding", "vec_id % 100 = 0", k=10)
 
 
 def documents_without_repeated_words(spark: SparkSession, base: str) -> DataFrame:

@@ -121,7 +121,7 @@ def test_neighbours(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
     odd = [(900, None), (901, [0.0] * 40), (902, [float("nan")] * 40), (903, [1.0]), (904, [None] * 40)]
     df = spark.createDataFrame(rows + odd, "id long, v array<double>")
-    found = neighbours.nearest_neighbours(df, "id", "v", "id % 100 = 0", k=5, probe=1.0).toPandas()
+    found = neighbours.nearest_neighbours(df, "id", "v", "id % 100 = 0", k=5, recall=1.0).toPandas()
     right = 0
     for i in range(0, 900, 100):
         distance = np.sqrt(((x - x[i]) ** 2).sum(1))
@@ -132,13 +132,29 @@ def test_neighbours(spark):
     assert right >= 0.9 * 45
 
 
+def test_neighbour_job_finds_nine_of_ten(spark):
+    """The job at its own settings against all distances."""
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows = neighbours.usable_vectors(spark.read.parquet(f"{base}/embeddings.parquet"), "vec_id", "embedding").orderBy("vec_id").collect()
+    keys, x = np.array([r.vec_id for r in rows]), np.array([r._v for r in rows])
+    found = queries.embedding_neighbours(spark, base).toPandas()
+    right = total = 0
+    for at in np.flatnonzero(keys % 100 == 0):
+        distance = np.sqrt(((x - x[at]) ** 2).sum(1))
+        distance[at] = np.inf
+        nearest = keys[np.argsort(distance, kind="stable")[:10]]
+        right += len(set(nearest) & set(found[found["query_id"] == keys[at]]["vec_id"]))
+        total += len(nearest)
+    assert total and right >= 0.9 * total
+
+
 def test_neighbours_among_equal_vectors(spark):
     """Copies of a query are its nearest neighbours, however the rotation rounds."""
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 40))
     x[::10] = x[0]
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, v array<double>")
-    found = neighbours.nearest_neighbours(df, "id", "v", "id % 100 = 0", k=10, probe=1.0).toPandas()
+    found = neighbours.nearest_neighbours(df, "id", "v", "id % 100 = 0", k=10, recall=1.0).toPandas()
     for i in (0, 100, 200):
         own = found[found["query_id"] == i].sort_values("rank")
         assert own["id"].tolist() == [j for j in range(0, 300, 10) if j != i][:10]
