@@ -21,9 +21,9 @@ from reviewlens.session import new_work_dir
 # one part-filled sequence each, and keep a task's memory small.
 GROUP_SEQUENCES = 4096
 # Memory for words whose token ids a worker remembers, in each of two
-# generations: about 150,000 common words, or fewer long ones. Workers keep it
+# generations: about 250,000 common words, or fewer long ones. Workers keep it
 # when they turn to other tasks, so it has to be small.
-CACHE_BYTES = 32 << 20
+CACHE_BYTES = 48 << 20
 # Punctuation that may close a word. An apostrophe may begin a contraction, and
 # ">" ends the tokenizer's special tokens.
 ENDINGS = "".join(set(string.punctuation) - set("'>"))
