@@ -252,3 +252,18 @@ def approx_top_words(df: DataFrame, k: int = 20, text="review_text",
     top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(max_items_tracked)})").alias("top"))
     return top.select(F.inline("top")).select(
         F.col("item").alias("word"), F.col("count").cast("long").alias("mentions_estimate"))
+
+
+def bank_theme_sentiment(scored: DataFrame, themes: DataFrame) -> DataFrame:
+    """Reviews, their share of the bank's, mean score and positive share per
+    bank and theme.
+
+    ``themes`` gives a ``theme`` to each ``review_id`` once; reviews without one
+    form the null theme. Scores are joined after the text is gone, and counted
+    per bank and theme before they are shuffled."""
+    narrow = scored.select("bank", "review_id", "sentiment_score", "sentiment_label")
+    groups = (narrow.join(themes.select("review_id", "theme"), "review_id", "left").groupBy("bank", "theme").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("sentiment_score").alias("mean_sentiment"),
+        (100 * F.count_if(F.col("sentiment_label") == "POSITIVE") / F.count(F.lit(1))).alias("percent_positive")))
+    share = F.col("reviews") / F.sum("reviews").over(Window.partitionBy("bank"))
+    return groups.select("bank", "theme", "reviews", share.alias("share"), "mean_sentiment", "percent_positive")

@@ -51,6 +51,15 @@ def attach_bank_id(df: DataFrame, banks: DataFrame, bank="bank") -> DataFrame:
     return df.join(keys, bank, "inner")
 
 
+def merged_bank_ids(banks: DataFrame) -> DataFrame:
+    """``id`` and ``kept_id`` of every bank: the smallest id among the banks whose
+    names have the same letters and digits, whatever their case and what stands
+    between them. A name without any is like no other."""
+    letters = F.regexp_replace(F.lower("name"), r"[^\p{L}\p{Nd}]", "")
+    kept = Window.partitionBy(F.when(letters != "", letters).otherwise(F.concat(F.lit(" "), F.col("id").cast("string"))))
+    return banks.select("id", F.min("id").over(kept).alias("kept_id"))
+
+
 def to_review_facts(df: DataFrame, banks: DataFrame, load_time: dt.datetime,
                     id_base: int | F.Column = 0) -> DataFrame:
     """Warehouse review fact rows for reviews with a known bank.

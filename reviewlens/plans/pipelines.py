@@ -229,3 +229,29 @@ def write_warehouse(banks: DataFrame, facts: DataFrame, target: str) -> DataFram
     (ok_facts.select(*[c for c, _, _ in wr.WAREHOUSE_REVIEWS], F.lit(load_id).alias("load_id"))
              .write.insertInto(f"{db}.reviews"))
     return warehouse_reviews(spark, target)
+
+
+def merge_duplicate_banks(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Merge the banks of a stored warehouse that spell the same name differently.
+
+    ``source`` holds the Parquet tables ``banks`` and ``reviews``; both are
+    written anew to ``target``, the banks without the merged rows and the
+    reviews with the ids of the banks that stay. ``source`` stays as it is, so a
+    run that was stopped is repeated with a new ``target``, and merging the
+    result again changes nothing. Returns one row per remaining bank:
+    ``bank_id``, ``name``, ``merged_rows`` and ``reviews``.
+    """
+    banks, reviews = (spark.read.parquet(os.path.join(source, name)) for name in ("banks", "reviews"))
+    ids = materialize(wh.merged_bank_ids(banks), "bank-ids")
+    moved = reviews.join(ids.withColumnRenamed("id", "bank_id"), "bank_id", "left")
+    new_id = F.coalesce("kept_id", "bank_id").alias("bank_id")
+    moved.select(*[new_id if c == "bank_id" else F.col(c) for c in reviews.columns]).write.parquet(os.path.join(target, "reviews"))
+    gone = ids.filter("id <> kept_id")
+    banks.join(gone, "id", "left_anti").select(*banks.columns).write.parquet(os.path.join(target, "banks"))
+
+    merged = gone.groupBy(F.col("kept_id").alias("id")).agg(F.count(F.lit(1)).alias("merged_rows"))
+    counts = (spark.read.parquet(os.path.join(target, "reviews")).groupBy(F.col("bank_id").alias("id"))
+              .agg(F.count(F.lit(1)).alias("reviews")))
+    return (spark.read.parquet(os.path.join(target, "banks")).join(merged, "id", "left").join(counts, "id", "left")
+            .select(F.col("id").alias("bank_id"), "name", F.coalesce("merged_rows", F.lit(0)).alias("merged_rows"),
+                    F.coalesce("reviews", F.lit(0)).alias("reviews")))

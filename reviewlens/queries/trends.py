@@ -1,4 +1,4 @@
-"""Named jobs for change over time: review edits, releases, months and
+"""Named jobs for trends: review edits, releases, months, themes per bank and
 bootstrap bands of the sentiment trend."""
 
 from __future__ import annotations
@@ -6,9 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import cleaning as cl
+from reviewlens.operators import sentiment as se
+from reviewlens.operators import summary as sm
 from reviewlens.operators import trends as tr
 from reviewlens.queries.cleaning import DEDUPE_REVIEWS_SQL
 from reviewlens.queries.common import raw_reviews, table
+from reviewlens.queries.sql_parts import polarity_cte
+from reviewlens.session import spread
 
 
 def review_history(spark: SparkSession, base: str) -> DataFrame:
@@ -33,6 +37,13 @@ def sentiment_bootstrap_band(spark: SparkSession, base: str) -> DataFrame:
     return tr.sentiment_bootstrap_band(table(spark, base, "scored_reviews"))
 
 
+def bank_theme_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """What each bank's users write about, and how they feel about it."""
+    exports = cl.bank_from_filename(spread(table(spark, base, "review_exports")))
+    scored = se.score_reviews(exports, table(spark, base, "lexicon"))
+    return sm.bank_theme_sentiment(scored, table(spark, base, "review_themes"))
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 
 REVIEW_HISTORY_SQL = """
@@ -69,3 +80,18 @@ filled AS (
            100.0 * count(*) FILTER (WHERE k.sentiment_label = 'POSITIVE') / nullif(count(k.bank), 0) AS percent_positive
     FROM months m LEFT JOIN kept k ON k.bank = m.bank AND k.month = m.month GROUP BY m.bank, m.month)
 SELECT *, lag(mean_sentiment) OVER (PARTITION BY bank ORDER BY month) AS previous_mean FROM filled"""
+
+BANK_THEME_SENTIMENT_SQL = f"""
+WITH exports AS MATERIALIZED (
+    SELECT row_number() OVER () AS rid, review_id, review_text,
+           coalesce(bank, CASE WHEN strpos(file_name, '_reviews_') > 0 THEN split_part(file_name, '_reviews_', 1)
+                               WHEN suffix(file_name, '_reviews.csv') THEN left(file_name, length(file_name) - 12)
+                               ELSE file_name END) AS bank
+    FROM review_exports),
+{polarity_cte("exports", "rid", "review_text")},
+scored AS (
+    SELECT e.bank, t.theme, CASE WHEN p.polarity >= 0 THEN 1 ELSE -1 END * (0.5 + abs(p.polarity) / 2) AS score
+    FROM exports e JOIN polarity p ON p.k = e.rid LEFT JOIN review_themes t ON t.review_id = e.review_id)
+SELECT bank, theme, count(*) AS reviews, count(*) / sum(count(*)) OVER (PARTITION BY bank) AS share,
+       avg(score) AS mean_sentiment, 100.0 * count(*) FILTER (WHERE score > 0) / count(*) AS percent_positive
+FROM scored GROUP BY bank, theme"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from functools import reduce
 from urllib.parse import unquote
 
@@ -47,7 +48,8 @@ def _csv_headers(spark: SparkSession, path: str, glob: str | None) -> dict[tuple
     found: dict[tuple[str, ...], list[str]] = {}
     for row in lines.filter("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header")).collect():
         names = tuple(next(csv.reader([row["header"].removeprefix("\ufeff")]), []))
-        found.setdefault(names, []).append(unquote(row["file"]))
+        # A found path is a name, not a pattern.
+        found.setdefault(names, []).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(row["file"])))
     return found
 
 

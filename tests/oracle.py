@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["store_reviews", "app_catalog", "review_exports", "scored_reviews", "banks", "lexicon",
-          "lemmas", "stop_words", "advice_rules"]
+          "lemmas", "stop_words", "advice_rules", "review_themes"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -98,3 +98,10 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (folder / "c_reviews.csv").write_text("Bank/App Name,Rating,Date,Source\nC,3,2025-01-01,web\n")
     with pytest.raises(ValueError):
         rd.read_reviews_csv(spark, str(folder))
+
+
+def test_file_names_are_no_patterns(spark, tmp_path):
+    for name in ("a{1}[x]_cleaned.csv", "b*?_cleaned.csv", "c\\d_cleaned.csv", "e%20f_cleaned.csv"):
+        (tmp_path / name).write_text(f"bank,rating\n{name[0]},5\n")
+    found = rd.read_scored_dir(spark, str(tmp_path)).select("bank", "rating").collect()
+    assert sorted(map(tuple, found)) == [("a", 5), ("b", 5), ("c", 5), ("e", 5)]

@@ -67,6 +67,7 @@ CASES = [
     (trends.review_history, trends.REVIEW_HISTORY_SQL),
     (trends.release_ratings, trends.RELEASE_RATINGS_SQL),
     (trends.monthly_sentiment, trends.MONTHLY_SENTIMENT_SQL),
+    (trends.bank_theme_sentiment, trends.BANK_THEME_SENTIMENT_SQL),
 ]
 
 

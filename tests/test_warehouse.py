@@ -123,3 +123,19 @@ def test_loads_from_separate_processes_add_up(tmp_path):
         run = subprocess.run([sys.executable, "-c", LOAD_SCRIPT, str(tmp_path)], capture_output=True, text=True,
                              cwd=root, timeout=300)
         assert expected in run.stdout, run.stderr[-2000:]
+
+
+def test_duplicate_banks_are_merged_without_losing_reviews(spark, tmp_path):
+    names = ["Lake Bank", "LAKE_BANK", "lake bank ", "Lake Bank 2", "--", "..", "ÉTÉ Bank", "été bank"]
+    banks = spark.createDataFrame([(10 * i + 3, n, "ET", None, LOAD, None) for i, n in enumerate(names)], BANKS)
+    reviews = spark.createDataFrame([(10 * (i % 8) + 3, f"r{i}") for i in range(40)] + [(13, "r0"), (13, None)], "bank_id long, review_id string")
+    folders = [str(tmp_path / str(i)) for i in range(3)]
+    banks.write.parquet(f"{folders[0]}/banks")
+    reviews.write.parquet(f"{folders[0]}/reviews")
+    found = {r.name: (r.bank_id, r.merged_rows, r.reviews) for r in pl.merge_duplicate_banks(spark, *folders[:2]).collect()}
+    assert found == {"Lake Bank": (3, 2, 17), "Lake Bank 2": (33, 0, 5), "--": (43, 0, 5), "..": (53, 0, 5), "ÉTÉ Bank": (63, 1, 10)}
+    moved = spark.read.parquet(f"{folders[1]}/reviews")
+    assert sorted(r.review_id or "" for r in moved.collect()) == sorted(r.review_id or "" for r in reviews.collect())
+    again = {r.name: (r.bank_id, r.merged_rows, r.reviews) for r in pl.merge_duplicate_banks(spark, *folders[1:]).collect()}
+    assert again == {name: (bank_id, 0, n) for name, (bank_id, _, n) in found.items()}
+    assert sorted(map(str, spark.read.parquet(f"{folders[2]}/reviews").collect())) == sorted(map(str, moved.collect()))
