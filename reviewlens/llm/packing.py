@@ -21,16 +21,15 @@ from reviewlens.session import new_work_dir
 # one part-filled sequence each, and keep a task's memory small.
 GROUP_SEQUENCES = 4096
 # Memory for words whose token ids a worker remembers, in each of two
-# generations: about 250,000 common words, or fewer long ones. Workers keep it
-# when they turn to other tasks, so it has to be small.
-CACHE_BYTES = 48 << 20
+# generations: about 400,000 common words, or fewer long ones.
+CACHE_BYTES = 80 << 20
 # Punctuation that may close a word. An apostrophe may begin a contraction, and
 # ">" ends the tokenizer's special tokens.
 ENDINGS = "".join(set(string.punctuation) - set("'>"))
 
 
 def token_pieces(docs: DataFrame, key: str, text: str, capacity: int, end_id: int,
-                 tokenizer_path: str, with_ids: bool = False) -> DataFrame:
+                 tokenizer_path: str, with_ids: bool = False, cache_bytes: int = CACHE_BYTES) -> DataFrame:
     """Tokenise ``text`` and cut what exceeds ``capacity`` tokens.
 
     Each document is its token ids followed by ``end_id``; a null text is an
@@ -38,7 +37,9 @@ def token_pieces(docs: DataFrame, key: str, text: str, capacity: int, end_id: in
     per piece: ``key``, ``piece`` (from 0), ``start`` (ids of the document
     before it), ``length``, ``ids_crc32`` over the little-endian unsigned
     32-bit ids and, with ``with_ids``, the ids themselves. The tokenizer file
-    is read once by the driver and shipped to the tasks.
+    is read once by the driver and shipped to the tasks. Workers keep the words
+    that they know, up to ``cache_bytes`` twice, when they turn to other work:
+    more saves time, less leaves memory to the steps around this one.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -46,7 +47,7 @@ def token_pieces(docs: DataFrame, key: str, text: str, capacity: int, end_id: in
     kind = docs.schema[key].dataType.simpleString()
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(model.value)
+        words = word_ids(model.value, cache_bytes)
         for batch in batches:
             for row in range(0, batch.num_rows, 64):
                 part = batch.slice(row, 64)
@@ -70,9 +71,9 @@ def token_pieces(docs: DataFrame, key: str, text: str, capacity: int, end_id: in
 
 
 @lru_cache(maxsize=1)
-def word_ids(model: str) -> WordIds:
+def word_ids(model: str, cache_bytes: int) -> WordIds:
     """The tokenizer of this worker process, which keeps the words it knows from one task to the next."""
-    return WordIds(model)
+    return WordIds(model, cache_bytes)
 
 
 class WordIds:
@@ -83,13 +84,14 @@ class WordIds:
     recent words saves most of the work, as few words make up most of a text.
     """
 
-    def __init__(self, model: str):
+    def __init__(self, model: str, cache_bytes: int = CACHE_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.cache_bytes = cache_bytes
         self.held = 0  # estimated bytes of the recent words
 
     def encode(self, text: str) -> bytes:
@@ -97,7 +99,7 @@ class WordIds:
         words = text.replace("\n", " ").split(" ")
         missing = set(words).difference(self.recent)
         if missing:
-            if self.held > CACHE_BYTES:
+            if self.held > self.cache_bytes:
                 self.older, self.recent, self.held = self.recent, {}, 0
                 missing = set(words)
             parts = {word: stem_and_end(word) for word in missing if word not in self.older}

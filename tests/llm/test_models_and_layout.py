@@ -86,13 +86,12 @@ def test_packing_keeps_every_token(spark, corpus):
     assert filled.ngroups <= 1.05 * placed["length"].sum() / 64 + 1
 
 
-def test_word_by_word_ids_equal_those_of_whole_texts(monkeypatch):
+def test_word_by_word_ids_equal_those_of_whole_texts():
     from tokenizers import Tokenizer
 
-    monkeypatch.setattr(packing, "CACHE_BYTES", 2000)  # forget words often
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         model = file.read()
-    words, whole = packing.WordIds(model), Tokenizer.from_str(model)
+    words, whole = packing.WordIds(model, cache_bytes=2000), Tokenizer.from_str(model)
     # Made up for the test: contractions, combining marks, special tokens and closing punctuation.
     parts = ["Word", "don't", "'LL", "\u0130.", "e\u0301,", "=\u0338", "<|endoftext|>", "<|ENDOFTEXT|>", '"', ".", "!?", "9", " ", "\n", "\u00a0", ">"]
     rng = np.random.default_rng(5)
