@@ -21,6 +21,8 @@ from reviewlens.session import new_work_dir, read_table
 PASSAGE_BYTES = 100
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+# The other stages' workers have filled much of an executor's memory already.
+WORD_CACHE = 32 << 20
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +63,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.token_pieces(docs, "doc_id", "text", SEQUENCE_TOKENS, END_OF_DOCUMENT, tokenizer)
+    pieces = packing.token_pieces(docs, "doc_id", "text", SEQUENCE_TOKENS, END_OF_DOCUMENT, tokenizer, cache_bytes=WORD_CACHE)
     return packing.best_fit_packing(pieces, "doc_id", SEQUENCE_TOKENS)
 
 
