@@ -20,6 +20,7 @@ from reviewlens.session import new_work_dir
 # Sequences that one task fills. Hash groups of this size leave at most about
 # one part-filled sequence each, and keep a task's memory small.
 GROUP_SEQUENCES = 4096
+GROUP_PIECES = 2_000_000  # so that a table of mostly empty texts doesn't fill a task either
 # Memory for words whose token ids a worker remembers, in each of two
 # generations: about 400,000 common words, or fewer long ones.
 CACHE_BYTES = 80 << 20
@@ -150,8 +151,8 @@ def best_fit_packing(pieces: DataFrame, key: str, capacity: int) -> DataFrame:
     work = new_work_dir(spark, "pieces")
     pieces.write.parquet(work)
     pieces = spark.read.parquet(work)
-    tokens = pieces.agg(F.sum("length")).first()[0] or 0
-    groups = max(1, round(tokens / capacity / GROUP_SEQUENCES))
+    tokens, rows = pieces.agg(F.coalesce(F.sum("length"), F.lit(0)), F.count(F.lit(1))).first()
+    groups = max(1, round(tokens / capacity / GROUP_SEQUENCES), -(-rows // GROUP_PIECES))
     placed = pieces.select(
         F.pmod(F.xxhash64(key, "piece"), F.lit(groups)).alias("_group"), *pieces.columns)
 

@@ -86,6 +86,14 @@ def test_packing_keeps_every_token(spark, corpus):
     assert filled.ngroups <= 1.05 * placed["length"].sum() / 64 + 1
 
 
+def test_many_empty_texts_fill_several_packing_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    pieces = spark.range(950).selectExpr("id doc_id", "0 piece", "0L start", "1L length", "0L ids_crc32")
+    placed = packing.best_fit_packing(pieces, "doc_id", 64).toPandas()
+    assert sorted(placed["doc_id"]) == list(range(950)) and placed.groupby("sequence_id")["length"].sum().max() <= 64
+    assert (placed["sequence_id"] // (1 << 32)).nunique() == 10
+
+
 def test_word_by_word_ids_equal_those_of_whole_texts():
     from tokenizers import Tokenizer
 
