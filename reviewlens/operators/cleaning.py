@@ -122,3 +122,28 @@ def bank_from_filename(df: DataFrame, bank="bank", file_col="file_name") -> Data
 def coerce_rating(df: DataFrame, column="rating") -> DataFrame:
     """Text ratings to integers: decimal numbers truncated, anything else 0."""
     return df.withColumn(column, tx.coerce_rating(column))
+
+
+def bank_of_file_group(exports: DataFrame, bank="bank", file_col="file_name") -> DataFrame:
+    """Fill a null bank with the one that other files of the same name prefix
+    mostly hold (ties: the smallest), or else with the prefix itself."""
+    named = bank_from_filename(exports, "_name", file_col)
+    usual = (named.filter(F.col(bank).isNotNull()).groupBy("_name", bank).agg(F.count(F.lit(1)).alias("_rows"))
+             .groupBy("_name").agg(F.min(F.struct(-F.col("_rows"), bank))[bank].alias("_usual")))
+    return (named.join(usual, "_name", "left").withColumn(bank, F.coalesce(bank, "_usual", "_name"))
+            .select(*exports.columns))
+
+
+def newest_versions(exports: DataFrame, keys=("bank", "review_id"), file_col="file_name") -> DataFrame:
+    """One row per review from overlapping export files, with typed values.
+
+    The row comes whole from the newest file by the time stamp in its name;
+    files without one are the oldest. Within a file the latest
+    ``review_date`` wins, then the greatest text, rating, source and file name;
+    null loses to any value. Dates that can't be read become null.
+    """
+    day = F.when(F.col("review_date").rlike(r"\A\d{4}-\d{2}-\d{2}\z"), F.col("review_date").try_cast("date"))
+    newest = [F.regexp_extract(file_col, r"\d{8}_\d{6}", 0), F.col("_day"), *map(F.col, ("review_text", "rating", "source", file_col))]
+    order = Window.partitionBy(*keys).orderBy(*[c.desc_nulls_last() for c in newest])
+    first = exports.withColumn("_day", day).withColumn("_place", F.row_number().over(order)).filter("_place = 1")
+    return coerce_rating(first.withColumn("review_date", F.col("_day")).select(*exports.columns))

@@ -267,3 +267,42 @@ def bank_theme_sentiment(scored: DataFrame, themes: DataFrame) -> DataFrame:
         (100 * F.count_if(F.col("sentiment_label") == "POSITIVE") / F.count(F.lit(1))).alias("percent_positive")))
     share = F.col("reviews") / F.sum("reviews").over(Window.partitionBy("bank"))
     return groups.select("bank", "theme", "reviews", share.alias("share"), "mean_sentiment", "percent_positive")
+
+
+def scorer_agreement(scored: DataFrame, scorers: dict[str, tuple[str, str]], by="bank", rating="rating") -> DataFrame:
+    """How well sentiment scorers agree with star ratings, per bank and over
+    all reviews (null bank).
+
+    ``scorers`` maps each scorer's name to its label and score column. Reviews
+    of four or five stars are good, of one or two bad; others are left out.
+    ``accuracy`` is the share of reviews whose label fits, ``ranking`` the share
+    of pairs of a good and a bad review in which the good one has the higher
+    score (to nine decimals, equal scores count half). Pairs are counted from
+    running totals of a distributed sort, so no task holds a whole bank.
+    """
+    spark = scored.sparkSession
+    good = F.col(rating) >= 4
+    verdicts = scored.filter(F.col(rating).isin(1, 2, 4, 5)).select(by, good.alias("_good"), F.explode(F.array(*[
+        F.struct(F.lit(name).alias("scorer"), F.col(label).eqNullSafe(POSITIVE).alias("positive"), F.round(score, 9).alias("score"))
+        for name, (label, score) in scorers.items()])).alias("_v"))
+    counts = verdicts.groupBy(by, "_v.scorer", "_v.score").agg(
+        F.count_if("_good").alias("_goods"), F.count_if(~F.col("_good")).alias("_bads"),
+        F.count_if(F.col("_good") == F.col("_v.positive")).alias("_right"))
+    overall, own = F.struct(F.lit(None).cast("string").alias(by), "scorer"), F.struct(by, "scorer")
+    grouped = (counts.withColumn("_group", F.explode(F.when(F.col(by).isNull(), F.array(overall)).otherwise(F.array(overall, own))))
+               .groupBy("_group", "score").agg(*[F.sum(c).alias(c) for c in ("_goods", "_bads", "_right")]))
+
+    # Written once, so that totals and rows see the same partitions.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(grouped.repartitionByRange(parts, "_group", "score").withColumn("_part", F.spark_partition_id()), "score-ranges")
+    earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_group", "_part").agg(F.sum("_bads").alias("_bads"))
+               .select("_group", "_part", F.coalesce(F.sum("_bads").over(earlier), F.lit(0)).alias("_offset")))
+    lower = Window.partitionBy("_group", "_part").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("_offset") + F.coalesce(F.sum("_bads").over(lower), F.lit(0))
+    won = F.col("_goods") * (below + F.col("_bads") / 2)
+    reviews, pairs = F.sum(F.col("_goods") + F.col("_bads")), F.sum("_goods").cast("double") * F.sum("_bads")
+    return (ranged.join(offsets, ["_group", "_part"]).withColumn("_won", won).groupBy("_group")
+            .agg(reviews.alias("reviews"), (F.sum("_right") / reviews).alias("accuracy"),
+                 (F.sum("_won") / F.nullif(pairs, F.lit(0.0))).alias("ranking"))
+            .select("_group.*", "reviews", "accuracy", "ranking"))

@@ -129,8 +129,10 @@ def vocabulary(docs: DataFrame, max_features: int = 100, by=(), terms="terms") -
                .select(*by, "rank", "term", "occurrences"))
 
 
-def tfidf_features(docs: DataFrame, vocab_terms: list, terms="terms", out="features") -> DataFrame:
-    """Sparse L2-normalised TF-IDF vectors over a fixed vocabulary.
+def tfidf_features(docs: DataFrame, vocab_terms: list, terms="terms", out="features",
+                   corpus: DataFrame | None = None) -> DataFrame:
+    """Sparse L2-normalised TF-IDF vectors over a fixed vocabulary. Document
+    frequencies come from ``corpus``, by default from ``docs`` themselves.
 
     Counting (CountVectorizer), document frequencies (one tree aggregation in
     IDF) and scaling run in MLlib on sparse vectors; the idf is
@@ -138,7 +140,7 @@ def tfidf_features(docs: DataFrame, vocab_terms: list, terms="terms", out="featu
     """
     counts = CountVectorizerModel.from_vocabulary(vocab_terms, inputCol=terms, outputCol="_counts")
     counted = counts.transform(docs)
-    idf_model = IDF(inputCol="_counts", outputCol="_unused").fit(counted)
+    idf_model = IDF(inputCol="_counts", outputCol="_unused").fit(counted if corpus is None else counts.transform(corpus))
     scale = Vectors.dense([v + 1.0 for v in idf_model.idf.toArray()])
     weighted = ElementwiseProduct(scalingVec=scale, inputCol="_counts", outputCol="_raw").transform(counted)
     return (Normalizer(p=2.0, inputCol="_raw", outputCol=out).transform(weighted)

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators.terms import tfidf_features, vocabulary
 from reviewlens.session import collect_bounded
 
+# Themes whose centres are compared with each new document.
+MAX_THEMES = 10_000
+
 
 @dataclass
 class ThemeModel:
@@ -68,3 +75,34 @@ def theme_terms(spark: SparkSession, model: ThemeModel, n: int = 10) -> DataFram
             ranked = sorted(zip(model.vocabulary, center.tolist()), key=lambda tw: (-tw[1], tw[0]))
             rows += [(theme, rank + 1, term, float(w)) for rank, (term, w) in enumerate(ranked[:n])]
     return spark.createDataFrame(rows, "theme int, rank int, term string, weight double")
+
+
+def nearest_themes(docs: DataFrame, themes: DataFrame, max_features: int = 500, key="review_id", terms="terms") -> DataFrame:
+    """The nearest existing theme of each document that has none yet.
+
+    ``themes`` holds the ``theme`` of each document of earlier runs by ``key``.
+    Vocabulary, document frequencies and theme centres come from those
+    documents alone, so new ones don't move a theme or each other. Returns the
+    new documents with ``theme`` (ties: the lower number) and ``distance``, both
+    null when no earlier document is left. ``docs`` is read more than once, so
+    pass a stored table.
+    """
+    placed = docs.join(themes.select(key, "theme"), key, "left")
+    old, new = placed.filter("theme IS NOT NULL"), placed.filter("theme IS NULL").drop("theme")
+    listed = [r["term"] for r in collect_bounded(vocabulary(old, max_features, terms=terms).orderBy("rank"), max_features, "vocabulary")]
+    if not listed:
+        return new.withColumns({"theme": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
+    means = (tfidf_features(old, listed, terms).groupBy("theme").agg(Summarizer.mean(F.col("features")).alias("centre"))
+             .orderBy("theme"))
+    rows = collect_bounded(means, MAX_THEMES, "themes")
+    numbers, centres = np.array([r["theme"] for r in rows]), np.array([r["centre"].toArray() for r in rows])
+
+    @F.pandas_udf("theme int, distance double")
+    def nearest(weights: pd.Series) -> pd.DataFrame:
+        vectors = np.array(weights.tolist()).reshape(-1, centres.shape[1])
+        distances = np.stack([np.sqrt(((vectors - centre) ** 2).sum(axis=1)) for centre in centres], axis=1)
+        best = distances.round(12).argmin(axis=1)
+        return pd.DataFrame({"theme": numbers[best], "distance": distances[np.arange(len(best)), best]})
+
+    return (tfidf_features(new, listed, terms, corpus=old).withColumn("_nearest", nearest(vector_to_array("features")))
+            .select(*new.columns, "_nearest.*"))

@@ -1,5 +1,5 @@
-"""How reviews change: edits of a review, ratings per release, sentiment per
-month, and bootstrap bands of mean sentiment."""
+"""How reviews change: edits of a review, ratings per release and after a
+reply, new complaints, sentiment per month, and bootstrap bands of mean sentiment."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.functions import text as tx
+
 # A release as three whole numbers in ASCII digits.
 RELEASE_PATTERN = r"\A[0-9]+\.[0-9]+\.[0-9]+\z"
 
@@ -56,6 +58,55 @@ def release_ratings(reviews: DataFrame, release="reviewCreatedVersion", rating="
                               F.lag("mean_score").over(in_order).alias("previous_mean_score"))
 
 
+def rising_complaints(reviews: DataFrame, days: int = 90, n: int = 10, text="content", rating="score", at="at") -> DataFrame:
+    """The ``n`` words per app whose share among its bad reviews rose most.
+
+    ``reviews`` are cleaned: one row per review, whole-number ratings and
+    calendar days. Reviews of one or two stars from the last ``days`` days of
+    the whole table are compared with all earlier ones; a review counts once
+    for each of its words. Apps without complaints in both spans are left out.
+    """
+    latest = reviews.agg(F.max(at)).scalar()
+    complaints = (reviews.filter(F.col(rating).isin(1, 2))
+                  .withColumn("_recent", F.col(at) > F.date_sub(latest, days)))
+    counts = [F.count_if("_recent"), F.count_if(~F.col("_recent"))]
+    totals = complaints.groupBy("app_id").agg(counts[0].alias("_recent_all"), counts[1].alias("_earlier_all"))
+    words = (complaints.select("app_id", "_recent", F.explode(F.array_distinct(tx.keyword_tokens(text))).alias("word"))
+             .groupBy("app_id", "word").agg(counts[0].alias("recent_reviews"), counts[1].alias("_earlier")))
+    shares = (words.join(totals.filter("_recent_all > 0 AND _earlier_all > 0"), "app_id")
+              .withColumn("recent_share", F.col("recent_reviews") / F.col("_recent_all"))
+              .withColumn("earlier_share", F.col("_earlier") / F.col("_earlier_all"))
+              .withColumn("rise", F.round(F.col("recent_share") - F.col("earlier_share"), 9)))
+    most = Window.partitionBy("app_id").orderBy(F.col("rise").desc(), "word")
+    return (shares.filter("rise > 0").withColumn("rank", F.row_number().over(most)).filter(F.col("rank") <= n)
+            .select("app_id", "rank", "word", "recent_reviews", "recent_share", "earlier_share", "rise"))
+
+
+def reply_effect(records: DataFrame, keys=("app_id", "reviewId"), order="ingest_seq", rating="score") -> DataFrame:
+    """How ratings changed after a developer's reply, per app, beside the
+    changes of edited reviews that got none.
+
+    ``records`` are all fetched records, whose first column of ``keys`` names
+    the app. An answered review is compared by its last records up to and
+    after its first reply, an unanswered one by its first and last record.
+    Reviews without both ratings count in ``reviews`` alone; records with a
+    null in ``keys`` are left out.
+    """
+    keys = list(keys)
+    known = records.dropna(subset=keys).select(*keys, order, "at", "repliedAt", rating)
+    replies = known.filter(F.col("repliedAt").isNotNull()).groupBy(*keys).agg(F.min("repliedAt").alias("_replied"))
+    by_review = known.join(replies, keys, "left").groupBy(*keys).agg(
+        F.max("_replied").isNotNull().alias("answered"), (F.min(order) < F.max(order)).alias("_edited"),
+        F.min_by(rating, order).alias("_first"), F.max_by(rating, order).alias("_last"),
+        F.max_by(rating, F.when(F.col("at") <= F.col("_replied"), F.col(order))).alias("_before"),
+        F.max_by(rating, F.when(F.col("at") > F.col("_replied"), F.col(order))).alias("_after"))
+    change = (F.when(F.col("answered"), F.col("_after") - F.col("_before"))
+              .when(F.col("_edited"), F.col("_last") - F.col("_first")))
+    return by_review.withColumn("_change", change).groupBy(keys[0], "answered").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count("_change").alias("compared"), F.avg("_change").alias("mean_change"),
+        F.avg((F.col("_change") > 0).cast("double")).alias("raised_share"))
+
+
 def monthly_sentiment(scored: DataFrame, score="sentiment_score", label="sentiment_label") -> DataFrame:
     """Reviews, mean score and positive share per bank and calendar month.
 

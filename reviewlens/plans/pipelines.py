@@ -51,6 +51,13 @@ def ingest(raw: DataFrame, catalog: DataFrame, out_dir: str, cap: int | None = 4
     return rows
 
 
+def consolidate_exports(exports: DataFrame, out_path: str) -> DataFrame:
+    """Write the newest version of each review of many overlapping export files
+    as one table at ``out_path``, and return it."""
+    cl.newest_versions(cl.bank_of_file_group(exports)).write.mode("errorifexists").parquet(out_path)
+    return exports.sparkSession.read.parquet(out_path)
+
+
 def check_columns(df: DataFrame, required=REQUIRED_FOR_SENTIMENT) -> None:
     """Fail when a required review column is missing."""
     missing = [c for c in required if c not in df.columns]

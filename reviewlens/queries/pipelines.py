@@ -24,6 +24,11 @@ def ingest_reviews(spark: SparkSession, base: str) -> DataFrame:
     return pl.ingest(raw_reviews(spark, base), table(spark, base, "app_catalog"), out, cap=400)
 
 
+def consolidate_exports(spark: SparkSession, base: str) -> DataFrame:
+    """The newest version of each exported review, as one clean table."""
+    return pl.consolidate_exports(table(spark, base, "review_exports"), os.path.join(new_work_dir(spark, "exports"), "reviews"))
+
+
 def write_reviews_by_app(spark: SparkSession, base: str) -> DataFrame:
     """The collection step's rows written as one folder per app; returns
     each folder with its bank and row count."""
@@ -120,3 +125,18 @@ SELECT 'recommendation' AS kind, coalesce(CAST(rule_id AS VARCHAR), 'best_bank')
 FROM ({RECOMMENDATIONS_SQL})
 UNION ALL
 SELECT 'bias', "check", CAST(NULL AS VARCHAR) FROM ({BIAS_FLAGS_SQL}) WHERE flagged"""
+
+CONSOLIDATE_EXPORTS_SQL = r"""
+WITH named AS (
+    SELECT *, CASE WHEN strpos(file_name, '_reviews_') > 0 THEN split_part(file_name, '_reviews_', 1)
+                   ELSE regexp_replace(file_name, '_reviews\.csv$', '') END AS name FROM review_exports),
+usual AS (
+    SELECT DISTINCT ON (name) name, bank AS usual
+    FROM (SELECT name, bank, count(*) AS n FROM named WHERE bank IS NOT NULL GROUP BY name, bank) ORDER BY name, n DESC, bank),
+filled AS (SELECT n.* REPLACE (coalesce(bank, usual, n.name) AS bank) FROM named n LEFT JOIN usual u ON u.name = n.name)
+SELECT bank, coalesce(CAST(trunc(TRY_CAST(trim(rating) AS DOUBLE)) AS INTEGER), 0) AS rating, TRY_CAST(review_date AS DATE) AS review_date,
+       review_text, review_id, source, file_name
+FROM filled
+QUALIFY row_number() OVER (PARTITION BY bank, review_id ORDER BY regexp_extract(file_name, '\d{8}_\d{6}') DESC,
+    TRY_CAST(review_date AS DATE) DESC NULLS LAST, review_text DESC NULLS LAST, filled.rating DESC NULLS LAST,
+    source DESC NULLS LAST, file_name DESC) = 1"""

@@ -104,6 +104,15 @@ def train_sentiment_classifier(spark: SparkSession, base: str) -> DataFrame:
         "app_id", "reviewId", "label", "prediction", "confidence")
 
 
+def compare_sentiment_scorers(spark: SparkSession, base: str) -> DataFrame:
+    """How far the stored classifier results and the lexicon scorer agree with
+    the stars, per bank."""
+    stored = table(spark, base, "scored_reviews").filter("sentiment_score IS NOT NULL AND sentiment_label IS NOT NULL").select(
+        "bank", "rating", "review_text", F.col("sentiment_label").alias("stored_label"), F.col("sentiment_score").alias("stored_score"))
+    both = se.score_reviews(spread(stored), table(spark, base, "lexicon"))
+    return sm.scorer_agreement(both, {"classifier": ("stored_label", "stored_score"), "lexicon": ("sentiment_label", "sentiment_score")})
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 
 SUMMARY_AGGS_SQL = """
@@ -166,3 +175,25 @@ scored AS (
 )
 SELECT bank, rating, {SUMMARY_AGGS_SQL}
 FROM scored WHERE bank IS NOT NULL GROUP BY bank, rating"""
+
+COMPARE_SENTIMENT_SCORERS_SQL = f"""
+WITH rated AS MATERIALIZED (
+    SELECT row_number() OVER () AS rid, bank, rating >= 4 AS good, review_text, sentiment_label, sentiment_score
+    FROM scored_reviews WHERE rating IN (1, 2, 4, 5) AND sentiment_score IS NOT NULL AND sentiment_label IS NOT NULL),
+{polarity_cte("rated", "rid", "review_text")},
+verdicts AS (
+    SELECT bank, good, 'classifier' AS scorer, sentiment_label = 'POSITIVE' AS positive, round(sentiment_score, 9) AS score FROM rated
+    UNION ALL
+    SELECT bank, good, 'lexicon', polarity >= 0, round(CASE WHEN polarity >= 0 THEN 1 ELSE -1 END * (0.5 + abs(polarity) / 2), 9)
+    FROM rated JOIN polarity ON k = rid),
+grouped AS (SELECT true AS overall, * REPLACE (NULL AS bank) FROM verdicts UNION ALL SELECT false, * FROM verdicts WHERE bank IS NOT NULL),
+counts AS (
+    SELECT overall, bank, scorer, score, count(*) AS n, count(*) FILTER (WHERE good) AS goods, count(*) FILTER (WHERE NOT good) AS bads,
+           count(*) FILTER (WHERE good = positive) AS fits
+    FROM grouped GROUP BY ALL),
+pairs AS (
+    SELECT *, goods * (coalesce(sum(bads) OVER (PARTITION BY overall, bank, scorer ORDER BY score
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + bads / 2) AS won FROM counts)
+SELECT bank, scorer, CAST(sum(n) AS BIGINT) AS reviews, sum(fits) / sum(n) AS accuracy,
+       sum(won) / nullif(CAST(sum(goods) AS DOUBLE) * sum(bads), 0) AS ranking
+FROM pairs GROUP BY overall, bank, scorer"""

@@ -116,6 +116,12 @@ def theme_terms(spark: SparkSession, base: str) -> DataFrame:
     return th.theme_terms(spark, model, 10)
 
 
+def theme_new_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """The nearest existing theme of each exported review that has none yet."""
+    corpus = export_corpus(spark, base, extra=("review_id", "file_name"))
+    return th.nearest_themes(corpus, table(spark, base, "review_themes")).select("review_id", "file_name", "theme", "distance")
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 
 _RECORDS = "(SELECT DISTINCT ingest_seq, content FROM store_reviews)"
@@ -184,3 +190,27 @@ WHERE rank <= 10"""
 THEME_VOCABULARY_SQL = f"""
 {_EXPORT_DOCS}, {tfidf_cte(features=500)}
 SELECT CAST(rank AS INTEGER) AS rank, term, occurrences FROM vocab"""
+
+THEME_NEW_REVIEWS_SQL = f"""
+{_EXPORT_DOCS}, {terms_cte()},
+docs AS MATERIALIZED (
+    SELECT l.k, e.review_id, e.file_name, t.theme FROM lemmatized l JOIN exports e ON e.rid = l.k
+    LEFT JOIN review_themes t ON t.review_id = e.review_id WHERE cleaned_text <> ''),
+counts AS MATERIALIZED (SELECT k, term, theme IS NOT NULL AS old, count(*) AS tf FROM terms JOIN docs USING (k) GROUP BY ALL),
+vocab AS (SELECT term, count(*) AS df FROM counts WHERE old GROUP BY term ORDER BY sum(tf) DESC, term LIMIT 500),
+raw AS (
+    SELECT k, term, tf * (ln((1 + (SELECT count(*) FROM docs WHERE theme IS NOT NULL)) / (1 + df)) + 1) AS w
+    FROM counts JOIN vocab USING (term)),
+weights AS MATERIALIZED (SELECT k, term, w / sqrt(sum(w * w) OVER (PARTITION BY k)) AS w FROM raw),
+sizes AS (SELECT theme, count(*) AS n FROM docs WHERE theme IS NOT NULL GROUP BY theme),
+centres AS MATERIALIZED (
+    SELECT theme, term, sum(w) / any_value(n) AS c FROM weights JOIN docs USING (k) JOIN sizes USING (theme) GROUP BY theme, term),
+lengths AS (SELECT theme, coalesce(sum(c * c), 0) AS cc FROM sizes LEFT JOIN centres USING (theme) GROUP BY theme),
+shared AS (SELECT k, c.theme, sum(w * c) AS wc FROM weights JOIN centres c USING (term) GROUP BY ALL),
+own AS (SELECT k, sum(w * w) AS ww FROM weights GROUP BY k),
+distances AS (
+    SELECT d.k, l.theme, sqrt(greatest(coalesce(ww, 0) + cc - 2 * coalesce(wc, 0), 0)) AS distance
+    FROM docs d CROSS JOIN lengths l LEFT JOIN own ON own.k = d.k LEFT JOIN shared s ON s.k = d.k AND s.theme = l.theme
+    WHERE d.theme IS NULL),
+nearest AS (SELECT k, theme, distance FROM distances QUALIFY row_number() OVER (PARTITION BY k ORDER BY round(distance, 12), theme) = 1)
+SELECT review_id, file_name, n.theme, distance FROM docs d LEFT JOIN nearest n ON n.k = d.k WHERE d.theme IS NULL"""

@@ -1,5 +1,5 @@
-"""Named jobs for trends: review edits, releases, months, themes per bank and
-bootstrap bands of the sentiment trend."""
+"""Named jobs for trends: review edits, replies, releases, new complaints,
+months, themes per bank and bootstrap bands of the sentiment trend."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from reviewlens.operators import cleaning as cl
 from reviewlens.operators import sentiment as se
 from reviewlens.operators import summary as sm
 from reviewlens.operators import trends as tr
-from reviewlens.queries.cleaning import DEDUPE_REVIEWS_SQL
+from reviewlens.queries.cleaning import CLEAN_REVIEWS_SQL, DEDUPE_REVIEWS_SQL
 from reviewlens.queries.common import raw_reviews, table
-from reviewlens.queries.sql_parts import polarity_cte
+from reviewlens.queries.sql_parts import keyword_tokens_sql, polarity_cte
 from reviewlens.session import spread
 
 
@@ -27,6 +27,17 @@ def release_ratings(spark: SparkSession, base: str) -> DataFrame:
     return tr.release_ratings(cl.dedupe_reviews(reviews))
 
 
+def rising_complaints(spark: SparkSession, base: str) -> DataFrame:
+    """What each app's users newly complain about."""
+    reviews = raw_reviews(spark, base).select("app_id", "reviewId", "ingest_seq", "content", "score", "at")
+    return tr.rising_complaints(cl.clean_reviews(reviews))
+
+
+def reply_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Whether developer replies win users back."""
+    return tr.reply_effect(raw_reviews(spark, base))
+
+
 def monthly_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Sentiment per bank and calendar month, without gaps."""
     return tr.monthly_sentiment(table(spark, base, "scored_reviews"))
@@ -95,3 +106,33 @@ scored AS (
 SELECT bank, theme, count(*) AS reviews, count(*) / sum(count(*)) OVER (PARTITION BY bank) AS share,
        avg(score) AS mean_sentiment, 100.0 * count(*) FILTER (WHERE score > 0) / count(*) AS percent_positive
 FROM scored GROUP BY bank, theme"""
+
+RISING_COMPLAINTS_SQL = f"""
+WITH cleaned AS MATERIALIZED ({CLEAN_REVIEWS_SQL}),
+bad AS (SELECT app_id, "reviewId" AS id, content, "at" > (SELECT max("at") FROM cleaned) - 90 AS recent FROM cleaned WHERE score IN (1, 2)),
+totals AS (SELECT app_id, count(*) FILTER (WHERE recent) AS r, count(*) FILTER (WHERE NOT recent) AS e FROM bad GROUP BY app_id),
+words AS (
+    SELECT app_id, word, count(*) FILTER (WHERE recent) AS r, count(*) FILTER (WHERE NOT recent) AS e
+    FROM (SELECT app_id, recent, unnest(list_distinct({keyword_tokens_sql("content")})) AS word FROM bad) GROUP BY app_id, word),
+shares AS (
+    SELECT w.app_id, word, w.r AS recent_reviews, w.r / t.r AS recent_share, w.e / t.e AS earlier_share,
+           round(w.r / t.r - w.e / t.e, 9) AS rise
+    FROM words w JOIN totals t ON t.app_id = w.app_id WHERE t.r > 0 AND t.e > 0)
+SELECT app_id, CAST(row_number() OVER w AS INTEGER) AS rank, word, recent_reviews, recent_share, earlier_share, rise
+FROM shares WHERE rise > 0 WINDOW w AS (PARTITION BY app_id ORDER BY rise DESC, word) QUALIFY rank <= 10"""
+
+REPLY_EFFECT_SQL = """
+WITH recs AS (
+    SELECT DISTINCT app_id, "reviewId" AS id, ingest_seq, "at", "repliedAt" AS replied, score FROM store_reviews WHERE "reviewId" IS NOT NULL),
+marked AS (SELECT *, min(replied) OVER (PARTITION BY app_id, id) AS reply FROM recs),
+sides AS (
+    SELECT app_id, id, reply IS NOT NULL AS answered,
+           list(score ORDER BY ingest_seq DESC) FILTER (WHERE reply IS NULL OR "at" <= reply) AS up_to,
+           list(score ORDER BY ingest_seq DESC) FILTER (WHERE "at" > reply) AS later
+    FROM marked GROUP BY app_id, id, reply),
+changes AS (
+    SELECT app_id, answered, CASE WHEN answered THEN later[1] - up_to[1] WHEN len(up_to) > 1 THEN up_to[1] - up_to[-1] END AS change
+    FROM sides)
+SELECT app_id, answered, count(*) AS reviews, count(change) AS compared, avg(change) AS mean_change,
+       avg(CASE WHEN change > 0 THEN 1.0 WHEN change IS NOT NULL THEN 0.0 END) AS raised_share
+FROM changes GROUP BY app_id, answered"""

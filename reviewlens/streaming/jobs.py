@@ -12,6 +12,9 @@ incremental batch runs) without losing or repeating a record:
   batch overwrites its own partition, so every review lands exactly once. Records
   of any lateness are accepted because nothing is evicted. Daily counts are kept
   the same way, as per-batch increments;
+* current ratings: per-review state holds the newest record's number and rating.
+  A batch writes how it changed each app's totals, so an edit takes its
+  review's earlier rating back, whatever order records arrive in;
 * running counts and summaries: streaming aggregations in complete mode,
   whose whole result is rewritten to the output folder by ``foreachBatch``,
   which makes a replayed batch harmless.
@@ -19,8 +22,12 @@ incremental batch runs) without losing or repeating a record:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewlens.operators import cleaning as cl
 from reviewlens.operators import summary as sm
@@ -56,6 +63,16 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _run_with_large_state(writer, spark: SparkSession, available_now: bool):
+    """Run with state on disk; a query keeps the settings that it starts with."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return _run(writer, available_now)
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as the partition of ``batch_id``, replacing it if present."""
     (df.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
@@ -101,12 +118,7 @@ def start_first_records(spark: SparkSession, source_dir: str, out_dir: str, chec
 
     writer = (_first_records(records, keys).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(process))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings that it starts with
-    try:
-        return _run(writer, available_now)
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    return _run_with_large_state(writer, spark, available_now)
 
 
 def start_ingest(spark: SparkSession, source_dir: str, catalog: DataFrame, out_dir: str,
@@ -158,3 +170,47 @@ def start_sentiment_summary(spark: SparkSession, source_dir: str, out_dir: str,
     writer = (summary.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
                      .foreachBatch(_overwrite_each_batch(out_dir)))
     return _run(writer, available_now)
+
+
+def _rating_change(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a review's new records change in its app's totals."""
+    known, before = state.get if state.exists else (None, None)
+    newest, now = known, before
+    for records in batches:
+        row = records.loc[records["ingest_seq"].idxmax()]
+        if newest is None or row["ingest_seq"] > newest:
+            newest, now = int(row["ingest_seq"]), None if pd.isna(row["score"]) else float(row["score"])
+    if newest == known:
+        return
+    state.update((newest, now))
+    if now != before:
+        yield pd.DataFrame({"app_id": [_key[0]], "reviews": [(now is not None) - (before is not None)],
+                            "total": [(now or 0.0) - (before or 0.0)], "one_star": [(now == 1) - (before == 1)]})
+
+
+RATING_CHANGES = "app_id string, reviews long, total double, one_star long"
+
+
+def start_current_ratings(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                          available_now: bool = True):
+    """Follow each review's newest rating; read the apps' figures with
+    :func:`current_ratings`. Each batch writes its changes per app into its own
+    partition, which a replay replaces. Records without a review id are left out."""
+    changes = (read_stream(spark, source_dir).filter("reviewId IS NOT NULL").select("app_id", "reviewId", "ingest_seq", "score")
+               .groupBy("app_id", "reviewId").applyInPandasWithState(
+                   _rating_change, RATING_CHANGES, "ingest_seq long, score double", "update", GroupStateTimeout.NoTimeout))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy("app_id").agg(*[F.sum(c).alias(c) for c in ("reviews", "total", "one_star")])
+        _write_batch_partition(totals, out_dir, batch_id)
+
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(process)
+    return _run_with_large_state(writer, spark, available_now)
+
+
+def current_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rated reviews, mean score and share of one-star ratings per app, as of now."""
+    totals = (spark.read.schema(RATING_CHANGES).parquet(out_dir).groupBy("app_id")
+              .agg(*[F.sum(c).alias(c) for c in ("reviews", "total", "one_star")]).filter("reviews > 0"))
+    return totals.select("app_id", "reviews", (F.col("total") / F.col("reviews")).alias("mean_score"),
+                         (F.col("one_star") / F.col("reviews")).alias("one_star_share"))

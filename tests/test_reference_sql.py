@@ -68,6 +68,11 @@ CASES = [
     (trends.release_ratings, trends.RELEASE_RATINGS_SQL),
     (trends.monthly_sentiment, trends.MONTHLY_SENTIMENT_SQL),
     (trends.bank_theme_sentiment, trends.BANK_THEME_SENTIMENT_SQL),
+    (trends.rising_complaints, trends.RISING_COMPLAINTS_SQL),
+    (trends.reply_effect, trends.REPLY_EFFECT_SQL),
+    (pipelines.consolidate_exports, pipelines.CONSOLIDATE_EXPORTS_SQL),
+    (sentiment.compare_sentiment_scorers, sentiment.COMPARE_SENTIMENT_SCORERS_SQL),
+    (text.theme_new_reviews, text.THEME_NEW_REVIEWS_SQL),
 ]
 
 

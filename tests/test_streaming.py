@@ -87,3 +87,20 @@ def test_lexicon_scoring_runs_on_a_stream(spark):
     q.awaitTermination()
     got = {r.reviewId: round(r.sentiment_score, 6) for r in spark.read.parquet(out).collect()}
     assert got == {"r1": 0.825, "r2": -0.625}
+
+
+def test_current_ratings_follow_edits_in_any_order(spark):
+    source, out, ckpt, _, _ = _dirs()
+    t = dt.datetime(2025, 5, 1, 10)
+    arrivals = [
+        [("r1", "a", 5.0, t, "A", "a", 10), ("r1", "a", 5.0, t, "A", "a", 10), ("r2", "b", 1.0, t, "A", "a", 2), (None, "no id", 1.0, t, "A", "a", 3)],
+        [("r1", "older", 1.0, t, "A", "a", 1), ("r2", "edit", 3.0, t, "A", "a", 7), ("r2", "between", 4.0, t, "A", "a", 5), ("r3", "b", 1.0, t, "B", "b", 4)],
+        [("r3", "rating withdrawn", None, t, "B", "b", 8), ("r4", "c", 1.0, t, "A", "a", 9)],
+        [("r3", "rated again", 2.0, t, "B", "b", 11)]]
+    expected = [{"a": (2, 3.0, 0.5)}, {"a": (2, 4.0, 0.0), "b": (1, 1.0, 1.0)}, {"a": (3, 3.0, 1 / 3)},
+                {"a": (3, 3.0, 1 / 3), "b": (1, 2.0, 0.0)}]
+    for rows, figures in zip(arrivals, expected):
+        _raw(spark, rows).write.mode("append").parquet(source)
+        for _ in range(2):  # a run without new files changes nothing
+            sj.start_current_ratings(spark, source, out, ckpt)
+        assert {r.app_id: tuple(r)[1:] for r in sj.current_ratings(spark, out).collect()} == figures

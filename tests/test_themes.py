@@ -52,3 +52,15 @@ def test_every_document_gets_its_nearest_centroid(spark):
         v = r.features.toArray()
         nearest = int(np.argmin([np.linalg.norm(v - c) for c in centers]))
         assert nearest == r._cluster
+
+
+def test_new_documents_join_the_nearest_existing_theme(spark):
+    docs = _docs(spark, ["login password", "password login reset", "loan interest", "loan rate interest", "reset password", "interest rate loans",
+                         "unknown words"]).withColumn("review_id", F.concat(F.lit("r"), "doc_id"))
+    themes = spark.createDataFrame([("r0", 7), ("r1", 7), ("r2", 3), ("r3", 3), ("gone", 9)], "review_id string, theme int")
+    found = {r.doc_id: (r.theme, r.distance) for r in th.nearest_themes(docs, themes).collect()}
+    assert {doc: theme for doc, (theme, _) in found.items() if doc < 6} == {4: 7, 5: 3}
+    assert found.keys() == {4, 5, 6} and all(0 < distance <= 2 for _, distance in found.values())
+    alone = {r.doc_id: r.theme for r in th.nearest_themes(docs.filter("doc_id <> 6"), themes).collect()}
+    assert alone == {4: 7, 5: 3}
+    assert {(r.theme, r.distance) for r in th.nearest_themes(docs, themes.limit(0)).collect()} == {(None, None)}

@@ -63,3 +63,24 @@ def test_bootstrap_band(spark):
             means = rng.choice(values, (20000, n)).mean(axis=1)
             for beyond, at_least in ((means < low - 1e-9, means <= low + 1e-9), (means > high + 1e-9, means >= high - 1e-9)):
                 assert beyond.mean() <= 0.06 and at_least.mean() >= 0.005
+
+
+def test_complaints_that_rose(spark):
+    day = dt.date
+    rows = [("x", "Crash crash login", 1, day(2025, 6, 30)), ("x", "crash", 2, day(2025, 4, 2)), ("x", "login slow", 1, day(2025, 4, 1)),
+            ("x", "", 1, day(2025, 1, 1)), ("x", "crash", 5, day(2025, 1, 1)), ("y", "crash", 1, day(2025, 6, 1)), ("z", "slow", 0, day(2025, 6, 1))]
+    reviews = spark.createDataFrame(rows, "app_id string, content string, score int, at date")
+    assert [tuple(r) for r in trends.rising_complaints(reviews).collect()] == [("x", 1, "crash", 2, 1.0, 0.0, 1.0)]
+    assert trends.rising_complaints(reviews.limit(0)).count() == 0
+
+
+def test_replies_are_compared_with_edits(spark):
+    t = [dt.datetime(2025, 1, d) for d in range(1, 9)]
+    rows = [("x", "answered", 1, t[0], None, 1.0), ("x", "answered", 2, t[2], t[2], 2.0), ("x", "answered", 3, t[4], t[6], 5.0),
+            ("x", "answered", 3, t[4], t[6], 5.0), ("x", "no later record", 4, t[0], t[1], 1.0), ("x", "edited", 5, t[0], None, 4.0),
+            ("x", "edited", 6, t[1], None, 3.0), ("x", "fetched once", 7, t[1], None, 3.0), ("x", "fetched once", 7, t[1], None, 3.0),
+            ("x", "unrated", 8, t[1], None, None), ("x", "unrated", 9, t[1], None, 3.0), ("x", None, 10, t[1], None, 3.0),
+            ("y", "alone", 11, t[1], None, 3.0)]
+    records = spark.createDataFrame(rows, "app_id string, reviewId string, ingest_seq long, at timestamp_ntz, repliedAt timestamp_ntz, score double")
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in trends.reply_effect(records).collect()}
+    assert found == {("x", True): (2, 1, 3.0, 1.0), ("x", False): (3, 1, -1.0, 0.0), ("y", False): (1, 0, None, None)}
