@@ -23,6 +23,8 @@ from reviewlens.llm.arrow_text import text_bytes
 
 # Text that one task holds at a time.
 CHUNK_BYTES = 4 << 20
+# Places in a chunk's text by which its bounds are chosen.
+MARKS = 64
 LAST_KEY = np.iinfo(np.int64).max
 
 
@@ -31,14 +33,22 @@ def in_key_order(docs: DataFrame, key: str, text: str, carry: list[str] | None =
     """``_chunk``, ``_key`` and ``_text`` per document, and the number of chunks.
 
     ``key`` is an integer column. Equal keys share a chunk; null keys come
-    last. The columns ``carry`` travel along in the struct ``_row``."""
+    last. The columns ``carry`` travel along in the struct ``_row``.
+
+    Chunks hold about equally many bytes: their bounds are quantiles of keys
+    that count once for every ``chunk_bytes / MARKS`` bytes of text, where a hash
+    of the key decides on the rest. So few keys are ranked, and stretches of
+    long documents get as many chunks as their text needs."""
     chunk_bytes = chunk_bytes or CHUNK_BYTES
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(int(LAST_KEY))).alias("_key"), F.col(text).alias("_text"),
                        *([F.struct(*carry).alias("_row")] if carry else []))
     columns = ["_key", "_text", *(["_row"] if carry else [])]
     total = rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     n = -(-total // chunk_bytes)
-    cuts = sorted(set(rows.approxQuantile("_key", [i / n for i in range(1, n)], 0.2 / n))) if n > 1 else []
+    marks = F.coalesce(F.octet_length("_text"), F.lit(0)) * (MARKS / chunk_bytes) + F.pmod(F.xxhash64("_key"), F.lit(1 << 20)) / (1 << 20)
+    marked = rows.select("_key", F.floor(marks).cast("int").alias("_marks")).filter("_marks > 0").select(
+        "_key", F.explode(F.array_repeat(F.lit(0), F.col("_marks"))))
+    cuts = sorted(set(marked.approxQuantile("_key", [i / n for i in range(1, n)], 0.1 / n))) if n > 1 else []
     if not cuts:
         return rows.select(F.lit(0).alias("_chunk"), *columns), 1
     place = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_at", outputCol="_place")

@@ -150,3 +150,15 @@ def test_empty_table(spark, corpus):
     assert word_repeats.drop_repeated_words(none, "doc_id", "text").count() == 0
     assert byte_repeats.drop_repeated_bytes(none, "doc_id", "text").count() == 0
     assert jaccard_join.near_copies(none, "doc_id", "text").count() == 0
+
+
+def test_chunks_hold_about_equally_many_bytes(spark):
+    """Made-up texts of which the last hold nearly all bytes."""
+    docs = spark.createDataFrame([(i, "x" * (20 if i < 2000 else 1000)) for i in range(2400)] + [(None, "null key"), (5, None)], "doc_id long, text string")
+    placed, n = chunks.in_key_order(docs, "doc_id", "text", chunk_bytes=20_000)
+    held, last = defaultdict(int), {}
+    for row in placed.orderBy("_chunk", "_key").collect():
+        assert row._chunk == 0 or row._key > last[row._chunk - 1]
+        held[row._chunk] += len(row._text or "")
+        last[row._chunk] = row._key
+    assert sorted(held) == list(range(n)) and n == 23 and max(held.values()) < 2 * 20_000
