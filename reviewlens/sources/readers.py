@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
@@ -24,6 +25,9 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"
 # character that cannot occur in text), so "" stays empty text.
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "mode": "FAILFAST"}
 
+# Files whose header lines are fetched at a time.
+HEADER_THREADS = 16
+
 REQUIRED_FOR_SENTIMENT = ("review_text", "rating")
 REQUIRED_FOR_THEMES = ("review_text",)
 
@@ -37,19 +41,32 @@ def _snake(name: str) -> str:
     return EXPORT_HEADERS.get(name, name)
 
 
+def _first_line(spark: SparkSession, uri: str) -> str | None:
+    """The first line of a text file, compressed or not; None for an empty one.
+    Only the start of the file is read, from any file system that Spark reads."""
+    java, hadoop, conf = spark._jvm.java, spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    path = hadoop.fs.Path(java.net.URI(uri))
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        plain = codec.createInputStream(stream) if codec else stream
+        return java.io.BufferedReader(java.io.InputStreamReader(plain, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def _csv_headers(spark: SparkSession, path: str, glob: str | None) -> dict[tuple[str, ...], list[str]]:
     """The files of a folder and its subfolders by the column names of their
     header line."""
     reader = spark.read.option("recursiveFileLookup", "true")
-    reader = reader.option("pathGlobFilter", glob) if glob else reader
-    lines = reader.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("line"))
+    files = (reader.option("pathGlobFilter", glob) if glob else reader).text(path).inputFiles()
     found: dict[tuple[str, ...], list[str]] = {}
-    for row in lines.filter("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header")).collect():
-        names = tuple(next(csv.reader([row["header"].removeprefix("\ufeff")]), []))
-        # A found path is a name, not a pattern.
-        found.setdefault(names, []).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(row["file"])))
+    with ThreadPoolExecutor(HEADER_THREADS) as pool:
+        for file, line in zip(files, pool.map(lambda file: _first_line(spark, file), files)):
+            if line is not None:
+                names = tuple(next(csv.reader([line.removeprefix("\ufeff")]), []))
+                # A found path is a name, not a pattern.
+                found.setdefault(names, []).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)))
     return found
 
 

@@ -92,12 +92,14 @@ def _first_records(records: DataFrame, keys: list[str]) -> DataFrame:
 
 def start_first_records(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                         catalog: DataFrame | None = None, daily_dir: str | None = None,
+                        columns: tuple[str, ...] | None = None,
                         keys=("app_id", "reviewId"), available_now: bool = True):
     """Stream first records per (app, review id) into ``out_dir``.
 
     With a ``catalog`` only catalogued apps are kept and named from it. With
     a ``daily_dir`` each batch also writes its new reviews per app and review
-    day there, so :func:`daily_counts` can sum them.
+    day there, so :func:`daily_counts` can sum them. State and output hold the
+    record's ``columns`` beside its keys and ``ingest_seq``, by default all.
     """
     keys = list(keys)
     records = read_stream(spark, source_dir)
@@ -106,6 +108,8 @@ def start_first_records(spark: SparkSession, source_dir: str, out_dir: str, chec
         records = (records.drop("app_name").join(cat, "app_id")
                           .withColumnRenamed("_catalog_name", "app_name")
                           .select(*RAW_REVIEW.fieldNames()))
+    if columns is not None:
+        records = records.select(*keys, "ingest_seq", *columns)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = batch.filter("_new").drop("_new").persist()
@@ -126,7 +130,7 @@ def start_ingest(spark: SparkSession, source_dir: str, catalog: DataFrame, out_d
     """Continuous collection: catalogued apps only, first record per review,
     written exactly once; read the export rows with :func:`ingested_reviews`."""
     return start_first_records(spark, source_dir, out_dir, checkpoint, catalog=catalog,
-                               available_now=available_now)
+                               columns=("app_name", "score", "at", "content"), available_now=available_now)
 
 
 def ingested_reviews(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 texts are made up for the test."""
 
 import datetime as dt
+import gzip
 import os
 import tempfile
 
@@ -105,3 +106,11 @@ def test_file_names_are_no_patterns(spark, tmp_path):
         (tmp_path / name).write_text(f"bank,rating\n{name[0]},5\n")
     found = rd.read_scored_dir(spark, str(tmp_path)).select("bank", "rating").collect()
     assert sorted(map(tuple, found)) == [("a", 5), ("b", 5), ("c", 5), ("e", 5)]
+
+
+def test_headers_of_compressed_empty_and_marked_files(spark, tmp_path):
+    (tmp_path / "a_cleaned.csv").write_bytes("\ufeffbank,rating\r\na,5\r\n".encode())
+    (tmp_path / "b_cleaned.csv").write_text("")
+    (tmp_path / "c_cleaned.csv.gz").write_bytes(gzip.compress(b'"rating","bank"\n4,c\n'))
+    found = rd.read_reviews_csv(spark, str(tmp_path), required=("bank",), glob="*_cleaned.csv*").select("bank", "rating").collect()
+    assert sorted(map(tuple, found)) == [("a", "5"), ("c", "4")]

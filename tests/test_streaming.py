@@ -65,11 +65,12 @@ def test_counts_and_daily_counts_survive_restart(spark):
     for batch in (batch1, batch2):
         batch.write.mode("append").parquet(source)
         sj.start_review_counts(spark, source, counts_out, ckpt)
-        sj.start_first_records(spark, source, first_dir, ckpt2, daily_dir=out)
+        sj.start_first_records(spark, source, first_dir, ckpt2, daily_dir=out, columns=("at",))
     counts = {r.app_name: r.reviews for r in spark.read.parquet(counts_out).collect()}
     assert counts == {"A": 4, "B": 1, None: 5}
     daily = {(r.app_id, str(r.review_day)): r.reviews for r in sj.daily_counts(spark, out).collect()}
     assert daily == {("a", "2025-05-01"): 1, ("b", "2025-05-01"): 1, ("a", "2024-02-02"): 1}
+    assert spark.read.parquet(first_dir).columns == ["app_id", "reviewId", "ingest_seq", "at", "batch_id"]
 
 
 def test_lexicon_scoring_runs_on_a_stream(spark):
