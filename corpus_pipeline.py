@@ -21,7 +21,8 @@ from reviewlens.session import new_work_dir, read_table
 PASSAGE_BYTES = 100
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-# The other stages' workers have filled much of an executor's memory already.
+# Packing shares the executors with the other stages, so its tasks know fewer
+# words and leave none in memory.
 WORD_CACHE = 32 << 20
 
 
@@ -44,12 +45,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages that a document with a smaller id holds already. Documents
     of which nothing but white space is left go; texts that were blank before
     stay as they are."""
-    found = byte_repeats.drop_repeated_bytes(docs, "doc_id", "text", PASSAGE_BYTES, carry=docs.columns)
+    found = byte_repeats.drop_repeated_bytes(docs, "doc_id", "text", PASSAGE_BYTES, carry=[c for c in docs.columns if c != "text"])
     cut = F.col("n_removed") > 0
-    new = {"text": F.when(cut, F.col("kept_text")).otherwise(F.col("row.text")),
+    new = {"text": F.col("kept_text"),
            "n_chars": F.when(cut, F.length("kept_text").cast("long")).otherwise(F.col("row.n_chars"))}
     return (found.filter(~cut | F.col("kept_text").rlike(r"\S"))
-            .select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns)))
+            .select(*((new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns)))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.token_pieces(docs, "doc_id", "text", SEQUENCE_TOKENS, END_OF_DOCUMENT, tokenizer, cache_bytes=WORD_CACHE)
+    pieces = packing.token_pieces(docs, "doc_id", "text", SEQUENCE_TOKENS, END_OF_DOCUMENT, tokenizer,
+                                  cache_bytes=WORD_CACHE, keep_words=False)
     return packing.best_fit_packing(pieces, "doc_id", SEQUENCE_TOKENS)
 
 

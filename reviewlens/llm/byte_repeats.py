@@ -128,9 +128,10 @@ def drop_repeated_bytes(docs: DataFrame, key: str, text: str, width: int = 50, c
 
     Returns per document ``_key``, ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal removed runs) and ``kept_sha256``. Given columns to ``carry``, it
-    returns these too, as the struct ``row``, and ``kept_text``, in which
-    characters that a cut left incomplete are dropped. A null text is empty.
-    Documents with equal keys don't remove from each other.
+    returns these too, as the struct ``row``, and ``kept_text``: the text as it
+    was where nothing is removed, else without characters that a cut left
+    incomplete. So ``carry`` needn't hold the text. A null text is empty, but
+    its ``kept_text`` is null. Documents with equal keys don't remove from each other.
     """
     if width <= GRAM:
         raise ValueError(f"width must exceed {GRAM}")
@@ -214,8 +215,9 @@ def drop_repeated_bytes(docs: DataFrame, key: str, text: str, width: int = 50, c
         out = {"_key": keys, "n_bytes": np.diff(offsets), "n_removed": total(gone), "n_spans": total(begins),
                "kept_sha256": pa.array([hashlib.sha256(b).hexdigest() for b in bodies])}
         if carry:
-            out |= {"kept_text": pa.array([b.decode("utf-8", "ignore") for b in bodies], pa.string()),
-                    "row": chunks.ordered(table).column("_row")}
+            table, cut = chunks.ordered(table), out["n_removed"] > 0
+            texts = pa.array([b.decode("utf-8", "ignore") if c else None for b, c in zip(bodies, cut)], pa.string())
+            out |= {"kept_text": pc.if_else(pa.array(cut), texts, table.column("_text").cast(pa.string())), "row": table.column("_row")}
         return pa.table(out)
 
     told = chunks.shared_hashes(placed.groupBy("_chunk").applyInArrow(send, chunks.SENT), later_only=False)

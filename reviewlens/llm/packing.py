@@ -30,7 +30,8 @@ ENDINGS = "".join(set(string.punctuation) - set("'>"))
 
 
 def token_pieces(docs: DataFrame, key: str, text: str, capacity: int, end_id: int,
-                 tokenizer_path: str, with_ids: bool = False, cache_bytes: int = CACHE_BYTES) -> DataFrame:
+                 tokenizer_path: str, with_ids: bool = False, cache_bytes: int = CACHE_BYTES,
+                 keep_words: bool = True) -> DataFrame:
     """Tokenise ``text`` and cut what exceeds ``capacity`` tokens.
 
     Each document is its token ids followed by ``end_id``; a null text is an
@@ -38,9 +39,10 @@ def token_pieces(docs: DataFrame, key: str, text: str, capacity: int, end_id: in
     per piece: ``key``, ``piece`` (from 0), ``start`` (ids of the document
     before it), ``length``, ``ids_crc32`` over the little-endian unsigned
     32-bit ids and, with ``with_ids``, the ids themselves. The tokenizer file
-    is read once by the driver and shipped to the tasks. Workers keep the words
-    that they know, up to ``cache_bytes`` twice, when they turn to other work:
-    more saves time, less leaves memory to the steps around this one.
+    is read once by the driver and shipped to the tasks. Workers remember words,
+    up to ``cache_bytes`` twice. With ``keep_words`` they still do when they turn
+    to other work, which saves time; without, each task begins anew and leaves
+    the memory to the steps that follow.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -48,7 +50,7 @@ def token_pieces(docs: DataFrame, key: str, text: str, capacity: int, end_id: in
     kind = docs.schema[key].dataType.simpleString()
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(model.value, cache_bytes)
+        words = (word_ids if keep_words else WordIds)(model.value, cache_bytes)
         for batch in batches:
             for row in range(0, batch.num_rows, 64):
                 part = batch.slice(row, 64)

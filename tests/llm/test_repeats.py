@@ -66,6 +66,14 @@ def test_repeated_bytes(spark, corpus, monkeypatch, crowd):
         assert found[key].row.text == text
 
 
+def test_texts_without_repeats_return_as_they_were(spark):
+    """So callers needn't carry the text beside itself. The texts are made up."""
+    texts = {1: "a passage of twenty-eight by" * 3, 2: None, 3: "", 4: "of its own", 5: "new " + "a passage of twenty-eight by" * 3}
+    docs = spark.createDataFrame([(k, t, k * 10) for k, t in texts.items()], "doc_id long, text string, n int")
+    found = byte_repeats.drop_repeated_bytes(docs, "doc_id", "text", width=50, carry=["n"]).collect()
+    assert {r._key: (r.kept_text, r.row.n) for r in found} == {k: (t if k < 5 else "new ", k * 10) for k, t in texts.items()}
+
+
 def test_passage_of_all_documents_fills_no_merge(spark, monkeypatch, tmp_path):
     """Each chunk sends what its documents share once, and made-up text around
     it, which differs in every document, is spread over the merges."""
