@@ -12,7 +12,7 @@ incremental batch runs) without losing or repeating a record:
   batch overwrites its own partition, so every review lands exactly once. Records
   of any lateness are accepted because nothing is evicted. Daily counts are kept
   the same way, as per-batch increments;
-* current ratings: per-review state holds the newest record's number and rating.
+* current ratings: per-review state holds the numbers and ratings of its records.
   A batch writes how it changed each app's totals, so an edit takes its
   review's earlier rating back, whatever order records arrive in;
 * running counts and summaries: streaming aggregations in complete mode,
@@ -22,12 +22,8 @@ incremental batch runs) without losing or repeating a record:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewlens.operators import cleaning as cl
 from reviewlens.operators import summary as sm
@@ -176,23 +172,26 @@ def start_sentiment_summary(spark: SparkSession, source_dir: str, out_dir: str,
     return _run(writer, available_now)
 
 
-def _rating_change(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a review's new records change in its app's totals."""
-    known, before = state.get if state.exists else (None, None)
-    newest, now = known, before
-    for records in batches:
-        row = records.loc[records["ingest_seq"].idxmax()]
-        if newest is None or row["ingest_seq"] > newest:
-            newest, now = int(row["ingest_seq"]), None if pd.isna(row["score"]) else float(row["score"])
-    if newest == known:
-        return
-    state.update((newest, now))
-    if now != before:
-        yield pd.DataFrame({"app_id": [_key[0]], "reviews": [(now is not None) - (before is not None)],
-                            "total": [(now or 0.0) - (before or 0.0)], "one_star": [(now == 1) - (before == 1)]})
+RATING_CHANGES = "app_id string, reviews long, total double, one_star long"
 
 
-RATING_CHANGES = "app_id string, reviews long, total double, one_star long"
+def _rating_changes(records: DataFrame) -> DataFrame:
+    """What this batch's records change in their apps' totals, a row per review.
+
+    The state of a review holds the number, rating and batch of each of its
+    records, so its newest rating before this batch is known as well as the one now."""
+    batch = F.current_timestamp()  # fixed for a batch, also when it is replayed
+    seen = (records.select("app_id", "reviewId", F.struct("ingest_seq", F.when(~F.isnan("score"), F.col("score")).alias("score"),
+                                                          batch.alias("batch")).alias("_record"))
+            .groupBy("app_id", "reviewId").agg(F.collect_set("_record").alias("_seen")))
+    rated = seen.select("app_id", F.array_max("_seen")["score"].alias("now"),
+                        F.array_max(F.filter("_seen", lambda r: r["batch"] != batch))["score"].alias("before"))
+
+    def change(figure) -> Column:
+        return F.coalesce(figure(F.col("now")), F.lit(0)) - F.coalesce(figure(F.col("before")), F.lit(0))
+
+    return rated.select("app_id", change(lambda s: s.isNotNull().cast("long")).alias("reviews"), change(lambda s: s).alias("total"),
+                        change(lambda s: (s == 1).cast("long")).alias("one_star"))
 
 
 def start_current_ratings(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -200,9 +199,7 @@ def start_current_ratings(spark: SparkSession, source_dir: str, out_dir: str, ch
     """Follow each review's newest rating; read the apps' figures with
     :func:`current_ratings`. Each batch writes its changes per app into its own
     partition, which a replay replaces. Records without a review id are left out."""
-    changes = (read_stream(spark, source_dir).filter("reviewId IS NOT NULL").select("app_id", "reviewId", "ingest_seq", "score")
-               .groupBy("app_id", "reviewId").applyInPandasWithState(
-                   _rating_change, RATING_CHANGES, "ingest_seq long, score double", "update", GroupStateTimeout.NoTimeout))
+    changes = _rating_changes(read_stream(spark, source_dir).filter("reviewId IS NOT NULL"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         totals = batch.groupBy("app_id").agg(*[F.sum(c).alias(c) for c in ("reviews", "total", "one_star")])

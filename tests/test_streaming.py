@@ -105,3 +105,11 @@ def test_current_ratings_follow_edits_in_any_order(spark):
         for _ in range(2):  # a run without new files changes nothing
             sj.start_current_ratings(spark, source, out, ckpt)
         assert {r.app_id: tuple(r)[1:] for r in sj.current_ratings(spark, out).collect()} == figures
+
+
+def test_current_ratings_call_no_python_per_review(spark, capsys):
+    source, out, ckpt, _, _ = _dirs()
+    _raw(spark, [("r1", "a", 5.0, dt.datetime(2025, 5, 1), "A", "a", 1)]).write.parquet(source)
+    sj.start_current_ratings(spark, source, out, ckpt).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Python" not in plan and "Pandas" not in plan
