@@ -81,14 +81,20 @@ def lexicon_tokens(c) -> Column:
 
 
 def ngram_terms(tokens: Column) -> Column:
-    """Unigrams followed by bigrams (adjacent tokens joined by one space)."""
-    n = F.size(tokens)
-    bigrams = F.when(
-        n > 1,
-        F.zip_with(F.slice(tokens, 1, n - 1), F.slice(tokens, 2, n - 1),
-                   lambda a, b: F.concat(a, F.lit(" "), b)),
-    ).otherwise(F.array().cast("array<string>"))
-    return F.concat(tokens, bigrams)
+    """Unigrams followed by bigrams (adjacent tokens joined by one space).
+
+    ``tokens`` is named once, as the item of an array, and used many times
+    there; else Spark would work the tokens out anew for each use."""
+    def terms(t: Column) -> Column:
+        n = F.size(t)
+        bigrams = F.when(
+            n > 1,
+            F.zip_with(F.slice(t, 1, n - 1), F.slice(t, 2, n - 1),
+                       lambda a, b: F.concat(a, F.lit(" "), b)),
+        ).otherwise(F.array().cast("array<string>"))
+        return F.concat(t, bigrams)
+
+    return F.transform(F.array(tokens), terms)[0]
 
 
 def file_slug(c) -> Column:

@@ -114,7 +114,8 @@ def with_terms(df: DataFrame, tokens="tokens", out="terms") -> DataFrame:
 def ngram_counts(docs: DataFrame, keys, terms="terms") -> DataFrame:
     """One row per (document, term) with its count in the document."""
     keys = list(keys)
-    return (docs.select(*keys, F.explode(terms).alias("term"))
+    # A plain explode first tests its array for being empty, which works the terms out again.
+    return (docs.select(*keys, F.posexplode_outer(terms).alias("_at", "term")).filter("_at IS NOT NULL")
                 .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("count")))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions import text as tx
 from reviewlens.operators import terms as tm
 from reviewlens.operators import themes as th
-from reviewlens.queries.common import records, table
+from reviewlens.queries.common import raw_reviews, records, table
 from reviewlens.queries.sql_parts import (WS_RE, content_cte, keyword_tokens_sql, normalized_sql,
                                           terms_cte, tfidf_cte)
 from reviewlens.session import materialize, spread
@@ -31,8 +31,8 @@ def content_tokens(spark: SparkSession, base: str) -> DataFrame:
     return tm.content_tokens(recs, table(spark, base, "stop_words")).select("ingest_seq", "tokens")
 
 
-def _record_docs(spark: SparkSession, base: str) -> DataFrame:
-    recs = records(spark, base, "content")
+def _record_docs(spark: SparkSession, base: str, recs: DataFrame | None = None) -> DataFrame:
+    recs = records(spark, base, "content") if recs is None else recs
     return tm.clean_text(recs, table(spark, base, "stop_words"), table(spark, base, "lemmas"))
 
 
@@ -52,8 +52,12 @@ def _record_corpus(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ngram_terms(spark: SparkSession, base: str) -> DataFrame:
-    """Per record: counts of its unigram and bigram terms."""
-    docs = tm.with_terms(_record_docs(spark, base))
+    """Per record: counts of its unigram and bigram terms.
+
+    The texts are shuffled by record, so that neither collapsing copies nor
+    counting shuffles the terms, which are many times as large."""
+    recs = raw_reviews(spark, base).select("ingest_seq", "content").repartition("ingest_seq").distinct()
+    docs = tm.with_terms(_record_docs(spark, base, recs))
     return tm.ngram_counts(docs, ["ingest_seq"]).select("ingest_seq", "term", "count")
 
 

@@ -3,7 +3,7 @@
 import os
 
 from reviewlens.operators import cleaning as cl
-from reviewlens.queries import cleaning, sentiment
+from reviewlens.queries import cleaning, sentiment, text
 
 
 def _plan(df) -> str:
@@ -31,3 +31,14 @@ def test_summary_reads_only_the_columns_it_needs(spark, data_root):
 def test_scoring_pipeline_has_no_python_stage(spark, data_root):
     plan = _plan(sentiment.raw_to_sentiment_summary(spark, os.path.join(data_root, "sf0.001")))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_counting_terms_works_each_text_out_once(spark, data_root):
+    df = text.ngram_terms(spark, os.path.join(data_root, "sf0.001"))
+    spark.conf.set("spark.sql.maxPlanStringLength", 10_000_000)
+    try:
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxPlanStringLength")
+    assert plan.count("regexp_replace") == 1
+    assert _plan(df).count("Exchange hashpartitioning") == 1
