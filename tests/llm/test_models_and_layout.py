@@ -7,6 +7,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
 from reviewlens.llm import language_id, neighbours, packing, quality, queries, sharding, warc
 
@@ -108,6 +109,39 @@ def test_word_by_word_ids_equal_those_of_whole_texts():
         assert words.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
 
 
+def test_words_of_letters_need_only_the_merges():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        model = file.read()
+    words, whole = packing.WordIds(model), Tokenizer.from_str(model)
+
+    class Recorder:
+        """Notes what is left to the whole tokenizer."""
+        seen: list[str] = []
+
+        def encode_batch_fast(self, texts, **options):
+            self.seen += texts
+            return whole.encode_batch_fast(texts, **options)
+
+    words.tokenizer = Recorder()
+    # Made up for the test: words of Latin, Greek and Cyrillic letters, and some that hold more than letters.
+    letters = ["Stra\u00dfe", "\u00c9t\u00e9", "plain", "\u039f\u0394\u039f\u03a3", "\u041c\u0438\u0440", "\u01c4a\u0149"]
+    other = ["a\0b", "\0", "caf\u0065\u0301", "\u0130x", "\uac00\u11a8", "x1y", "it's"]
+    for text in [" ".join(letters), " ".join(letters + other), "\0 \0"]:
+        assert words.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+    handed_over = " ".join(Recorder.seen)
+    assert "it's" in handed_over and not any(word in handed_over for word in letters)
+
+
+def test_ids_of_many_texts_at_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = packing.WordIds(file.read(), cache_bytes=2000)
+    texts = ["skipped", "One two.", None, "", "two\none, one", "  ", "three"]
+    ids, offsets = words.encode_all(pa.array(texts)[1:])
+    assert [ids[i:j].tobytes() for i, j in zip(offsets[:-1], offsets[1:])] == [words.encode(text or "") for text in texts[1:]]
+
+
 def test_best_fit_takes_the_tightest_bin():
     lengths, capacity = [7, 6, 5, 4, 3, 3, 2], 10
     bins, offsets = packing.best_fit_decreasing(lengths, capacity)
